@@ -66,13 +66,8 @@ def attach_screening_levels(df: DataFrame, levels: DataFrame, scope: Sequence[st
 
     A set with two rows for one analyte repeats the result once per row.
     """
-    lv = levels.select(*scope, F.col("param_code").alias("_param"), "action_level", "action_level_unit")
-    cond = [df["cas_rn"] == lv["_param"]] + [df[c] == lv[c] for c in scope]
-    lv_side = F.broadcast(lv) if not scope else lv
-    out = df.join(lv_side, cond, "left").drop("_param")
-    for c in scope:
-        out = out.drop(lv[c])
-    return out
+    lv = levels.select(*scope, F.col("param_code").alias("cas_rn"), "action_level", "action_level_unit")
+    return df.join(F.broadcast(lv) if not scope else lv, [*scope, "cas_rn"], "left")
 
 
 def detected(c: str = "detect_flag") -> Column:

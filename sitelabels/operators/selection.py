@@ -181,8 +181,13 @@ def join_method_group(df: DataFrame, members: DataFrame, scope: Sequence[str] =
 
 
 def join_tasks(df: DataFrame, tasks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Keep rows of the numbered events and attach ``task_id``; NULL events drop out."""
-    return df.join(tasks.select(*scope, "facility_id", "task_code", "task_id"), [*scope, "facility_id", "task_code"])
+    """Keep rows of the numbered events and attach ``task_id``; NULL events drop out.
+
+    For a request batch the event table also carries ``request_id``: the
+    join is where a result meets every request that wants its event.
+    """
+    on = [c for c in (*scope, "facility_id", "task_code") if c in df.columns]
+    return df.join(tasks.select(*scope, "facility_id", "task_code", "task_id"), on)
 
 
 def expand_list(df: DataFrame, column: str, out: str) -> DataFrame:

@@ -496,7 +496,7 @@ def samples_missing_results(spark: SparkSession, source: str, spec: ReportSpec =
     t = _tables(spark, source)
     run = spec_run(t, spec)
     roster, long = R.report_details(t, run)
-    return missing_results(roster, long.filter(~F.col("is_placeholder")))
+    return missing_results(roster, long.filter(~F.col("is_placeholder"))).select(*R.ROSTER_COLUMNS)
 
 
 def order_labels(spark: SparkSession, source: str, spec: ReportSpec = GW_DETECTS_ONLY) -> DataFrame:
@@ -581,3 +581,19 @@ def depth_report(spark: SparkSession, source: str, spec: ReportSpec = SITE_AIR)
 
 def depth_report_legacy(spark: SparkSession, source: str, spec: ReportSpec = SITE_AIR) -> DataFrame:
     return R.depth_report(_tables(spark, source), spec.with_(legacy=True))
+
+
+# ---------------------------------------------------------------- request batch
+
+def requests_long_labels(spark: SparkSession, source: str) -> DataFrame:
+    from sitelabels.plans.batch import requests_long_labels as batch_long
+
+    return batch_long(_tables(spark, source))
+
+
+def report_batch(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Run every report request and store one label table per request."""
+    from sitelabels.plans.batch import report_batch as run_batch
+
+    target = target or f"{output_root(spark)}/labels/report_batch"
+    return run_batch(_tables(spark, source), target)

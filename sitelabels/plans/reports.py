@@ -141,9 +141,15 @@ def finish(cells: Cells, run: Run, k: int, legacy: bool) -> DataFrame:
     return flatten_slots(wide, header, k, legacy)
 
 
+def with_group_name(rows: DataFrame, run: Run) -> DataFrame:
+    """Attach the group name shown in the header (a request's own, for a batch)."""
+    if run.settings is not None and "_grp_name" not in rows.columns:
+        rows = rows.join(run.settings.select(*run.scope, "_grp_name"), list(run.scope))
+    return rows.withColumn("mth_grp_name", run.group_name)
+
+
 def _date_columns(run: Run, legacy: bool) -> dict[str, Column]:
     return {
-        "mth_grp_name": run.group_name,
         "sys_sample_code": cut("sys_sample_code") if legacy else F.col("sys_sample_code"),
         "_date": F.col("sample_date"),
         "sample_date": F.date_format("sample_date", "MM/dd/yyyy"),
@@ -179,7 +185,7 @@ def detects_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | No
     )
     rows = cells.unionByName(ph_cells)
     rows = rows.withColumn("_type_code", F.col("sample_type_code"))
-    rows = rows.withColumns(_date_columns(run, legacy)).withColumn("sample_type_code", type_label())
+    rows = with_group_name(rows, run).withColumns(_date_columns(run, legacy)).withColumn("sample_type_code", type_label())
     header = [
         *run.scope, "facility_id", "task_code", "mth_grp_name", "sys_sample_code", "sys_loc_code", "sample_type_code",
         "sample_date", "x_coord", "y_coord", "Units",
@@ -268,7 +274,8 @@ def fraction_cells(
         F.col("detected").alias("detect_flag"),
         "exceed_flag",
     )
-    cells = cells.withColumn("_type_code", F.col("sample_type_code")).withColumns(_date_columns(run, legacy))
+    cells = with_group_name(cells.withColumn("_type_code", F.col("sample_type_code")), run)
+    cells = cells.withColumns(_date_columns(run, legacy))
     cells = cells.withColumns({"sample_type_code": type_label(), "location_name": F.col("loc_name")})
     header = [
         *run.scope, "facility_id", "subfacility_name", "task_code", "mth_grp_name", "sys_sample_code", "sys_loc_code",
@@ -374,8 +381,8 @@ def detects_nds_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int
         F.when(ph, F.lit("")).otherwise(F.col("detect_flag")).alias("detect_flag"),
         "exceed_flag",
     )
-    cells = cells.withColumn("_type_code", F.col("sample_type_code")).withColumns(_date_columns(run, legacy))
-    cells = cells.withColumn("sample_type_code", type_label())
+    cells = with_group_name(cells.withColumn("_type_code", F.col("sample_type_code")), run)
+    cells = cells.withColumns(_date_columns(run, legacy)).withColumn("sample_type_code", type_label())
     header = [
         *run.scope, "facility_id", "task_code", "mth_grp_name", "sys_sample_code", "sys_loc_code", "sample_type_code",
         "sample_date", "Total_or_Dissolved", "x_coord", "y_coord", "Units",
@@ -433,9 +440,8 @@ def depth_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | None
         F.lit(False).alias("_ph"),
         F.col("chemical_name").alias("_count_name"),
     )
-    cells = cells.withColumns(
-        {"mth_grp_name": run.group_name, "_date": F.col("sample_date"),
-         "sample_date": F.date_format("sample_date", "MM/dd/yyyy")}
+    cells = with_group_name(cells, run).withColumns(
+        {"_date": F.col("sample_date"), "sample_date": F.date_format("sample_date", "MM/dd/yyyy")}
     )
     header = [
         *run.scope, "facility_id", "task_code", "mth_grp_name", "sys_loc_code", "sample_type_code", "sample_date",
