@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelabels.functions.text import bold, pad
+from sitelabels.sources.sinks import checkpoint_dir
 
 
 def location_widths(
@@ -78,6 +79,7 @@ def order_positions(df: DataFrame, order: Sequence[str], out: str = "position")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    checkpoint_dir(df.sparkSession)
     tagged = tagged.checkpoint(eager=True)
     tagged = tagged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))

@@ -24,7 +24,8 @@ from sitelabels.functions.text import (
 )
 from sitelabels.operators import joins as J
 from sitelabels.operators import selection as S
-from sitelabels.operators.layout import attach_location_widths, location_widths, order_positions
+from sitelabels.operators.layout import attach_location_widths, order_positions
+from sitelabels.operators.layout import location_widths as widths_of
 from sitelabels.operators.placeholders import collapse_nd_samples as collapse
 from sitelabels.operators.placeholders import samples_missing_results as missing_results
 from sitelabels.operators.screening import attach_screening_levels as attach_levels
@@ -343,9 +344,9 @@ def slot_count(spark: SparkSession, source: str) -> DataFrame:
     return count_slots(long, SLOT_GROUP, ["facility_id"])
 
 
-def location_widths_job(spark: SparkSession, source: str) -> DataFrame:
+def location_widths(spark: SparkSession, source: str) -> DataFrame:
     long = _detects_long(_tables(spark, source))
-    return location_widths(long, {"name_width": "chemical_name", "label_width": "result_label"})
+    return widths_of(long, {"name_width": "chemical_name", "label_width": "result_label"})
 
 
 def attach_location_width(spark: SparkSession, source: str) -> DataFrame:
@@ -355,7 +356,7 @@ def attach_location_width(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _with_name_width(long: DataFrame) -> DataFrame:
-    widths = location_widths(long, {"loc_width": "chemical_name"})
+    widths = widths_of(long, {"loc_width": "chemical_name"})
     return attach_location_widths(long, widths)
 
 
@@ -368,7 +369,7 @@ def pad_columns(spark: SparkSession, source: str) -> DataFrame:
 
 def mark_exceedances(spark: SparkSession, source: str) -> DataFrame:
     long = _detects_long(_tables(spark, source))
-    widths = location_widths(long, {"label_width": "result_label"})
+    widths = widths_of(long, {"label_width": "result_label"})
     rows = attach_location_widths(long, widths)
     return rows.select(
         "facility_id", "sys_sample_code", "sys_loc_code", "slot",

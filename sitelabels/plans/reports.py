@@ -121,6 +121,7 @@ class Cells:
     order: list[Column]
     extra_keys: list[str]
     long: DataFrame | None = None
+    legacy_sample_column: str | None = None
 
 
 def slot_width(cells: Cells, run: Run, max_slots: int | None) -> int:
@@ -136,8 +137,11 @@ def finish(cells: Cells, run: Run, k: int, legacy: bool) -> DataFrame:
     if cells.order:
         wide = wide.orderBy(*cells.order)
     header: list[Column | str] = list(cells.header)
-    if legacy and "sys_sample_code" in cells.header and "sys_loc_code" in cells.header and run.kind is None:
-        header = [F.col(c).alias("sys_loc_code") if c == "sys_sample_code" else F.col(c) for c in cells.header]
+    if legacy and cells.legacy_sample_column:
+        # The old layout named the sample code column after the location.
+        header = [
+            F.col(c).alias(cells.legacy_sample_column) if c == "sys_sample_code" else F.col(c) for c in cells.header
+        ]
     return flatten_slots(wide, header, k, legacy)
 
 
@@ -191,7 +195,7 @@ def detects_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | No
         "sample_date", "x_coord", "y_coord", "Units",
     ]
     count_keys = [*run.scope, "facility_id", "sys_sample_code", "sys_loc_code", "task_code", "_type_code"]
-    return Cells(rows, header, count_keys, "_count_name", [], ["_date"])
+    return Cells(rows, header, count_keys, "_count_name", [], ["_date"], legacy_sample_column="sys_loc_code")
 
 
 def detects_wide(t: Tables, run: Run, legacy: bool = False, max_slots: int | None = None) -> DataFrame:

@@ -8,24 +8,43 @@ publishes a task's files only when the job commits).
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_SETTING = "spark.sitelabels.outputDir"
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, made known to the context.
+
+    Read from the context or from ``spark.checkpoint.dir``. Only a
+    ``local`` session without the setting gets a fresh folder of its own;
+    on a cluster the setting must name a shared folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        configured = tempfile.mkdtemp(prefix="sitelabels-checkpoint-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
+
+
 def output_root(spark: SparkSession) -> str:
     """The shared folder label tables are written under.
 
-    ``spark.sitelabels.outputDir`` when set, else a ``sitelabels`` folder in
-    the cluster's ``spark.checkpoint.dir``.
+    ``spark.sitelabels.outputDir`` when set, else a ``sitelabels`` folder
+    beside the checkpoint data in the cluster's checkpoint folder.
     """
     root = spark.conf.get(OUTPUT_SETTING, None)
     if root:
         return root.rstrip("/")
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
-        raise RuntimeError(f"set {OUTPUT_SETTING} or spark.checkpoint.dir to a shared folder")
-    return f"{checkpoint.rstrip('/')}/sitelabels"
+    return f"{checkpoint_dir(spark).rstrip('/')}/sitelabels"
 
 
 def write_labels(df: DataFrame, target: str) -> DataFrame:
