@@ -72,27 +72,40 @@ def _cell(prefix: str = "") -> Column:
     return F.struct(*[F.col(f"{prefix}{f}").alias(f) for f in CELL_FIELDS])
 
 
-def pivot_slots(
+def collect_cells(
     long: DataFrame,
     keys: Sequence[str],
-    k: int | Column,
     slot: str = "slot",
     placeholder: str | None = None,
+    weight: Column | None = None,
 ) -> DataFrame:
-    """One row per ``keys`` with ``slots``: an array of exactly ``k`` cells.
+    """One row per label row: its cells, row count, highest slot and slot weight.
 
-    ``long`` carries the six text columns of :data:`CELL_FIELDS`. Slot i
-    takes the group's row with slot i; a missing slot is six ``''``. A NULL
-    field of a filled slot becomes ``''`` when the group has other rows and
-    stays NULL when its row is alone. Rows flagged by the ``placeholder``
-    column fill every slot with their own cell.
+    ``long`` carries the six text columns of :data:`CELL_FIELDS`. Rows
+    flagged by the ``placeholder`` column contribute a cell for every slot.
+    ``_w`` sums ``weight`` (1 per row by default), the row's share of K.
+    A hash aggregate; a label row holds the analytes of one sample, so a
+    collected list stays small whatever the data volume.
     """
     is_ph = F.col(placeholder) if placeholder else F.lit(False)
-    grouped = long.groupBy(*keys).agg(
+    w = weight if weight is not None else F.lit(1)
+    return long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.collect_list(F.when(~is_ph, F.struct(F.col(slot).alias("slot"), _cell().alias("cell")))).alias("_cells"),
         F.max(F.when(is_ph, _cell())).alias("_ph"),
+        F.max(F.when(~is_ph, F.col(slot))).alias("_top"),
+        F.sum(w).cast("long").alias("_w"),
     )
+
+
+def place_cells(grouped: DataFrame, keys: Sequence[str], k: int | Column) -> DataFrame:
+    """Place each label row's cells into an array of exactly ``k`` slots.
+
+    Slot i takes the row's cell with slot i; a missing slot is six ``''``
+    and a slot above ``k`` is not shown. A NULL field of a filled slot
+    becomes ``''`` when the label row has other rows and stays NULL when its
+    row is alone. A placeholder cell fills every slot.
+    """
     # K is projected as its own column first: it may be a scalar subquery,
     # which cannot sit inside the higher-order function below.
     grouped = grouped.withColumn("_k", (F.lit(k) if isinstance(k, int) else k).cast("int"))
@@ -112,6 +125,28 @@ def pivot_slots(
     return grouped.select(*keys, slots.cast(SLOT_TYPE).alias("slots"))
 
 
+def pivot_slots(
+    long: DataFrame,
+    keys: Sequence[str],
+    k: int | Column,
+    slot: str = "slot",
+    placeholder: str | None = None,
+) -> DataFrame:
+    """One row per ``keys`` with ``slots``: an array of exactly ``k`` cells."""
+    return place_cells(collect_cells(long, keys, slot, placeholder), keys, k)
+
+
+def count_width(grouped: DataFrame, count_keys: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+    """K per scope from collected label rows: the largest summed weight of one count group, at least 1."""
+    per_group = grouped.groupBy(*count_keys).agg(F.sum("_w").alias("_c"))
+    return per_group.groupBy(*scope).agg(F.greatest(F.max("_c"), F.lit(1)).cast("int").alias("k"))
+
+
+def top_width(grouped: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """K per scope from collected label rows: the highest slot, at least 1."""
+    return grouped.groupBy(*scope).agg(F.greatest(F.max("_top"), F.lit(1)).cast("int").alias("k"))
+
+
 def slot_column_names(i: int, legacy: bool = False) -> dict[str, str]:
     """Output column names of slot ``i``; the old layout has a space in two of them."""
     sep = "_ " if legacy else "_"

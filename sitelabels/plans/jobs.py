@@ -32,7 +32,7 @@ from sitelabels.operators.screening import attach_screening_levels as attach_lev
 from sitelabels.operators.screening import detected, exceeds
 from sitelabels.operators.screening import screening_levels as levels_of
 from sitelabels.operators.slots import number_slots as number
-from sitelabels.operators.slots import pivot_slots as pivot
+from sitelabels.operators.slots import collect_cells, place_cells, top_width
 from sitelabels.operators.slots import rank_depth_slots as dense_slots
 from sitelabels.operators.slots import slot_count as count_slots
 from sitelabels.operators.slots import unpivot_slots
@@ -40,7 +40,7 @@ from sitelabels.plans import reports as R
 from sitelabels.plans.checks import dimension_key_repeats, label_law_violations
 from sitelabels.plans.runs import base_rows, spec_run, view_rows
 from sitelabels.sources import tables as T
-from sitelabels.sources.sinks import output_root
+from sitelabels.sources.sinks import checkpoint_dir, output_root
 from sitelabels.sources.sinks import write_labels as store
 from sitelabels.spec import AIR_BTEX, GW_PAHS_DISSOLVED, GW_VOLATILES, ReportSpec
 
@@ -380,11 +380,11 @@ def mark_exceedances(spark: SparkSession, source: str) -> DataFrame:
 def pivot_slots(spark: SparkSession, source: str) -> DataFrame:
     """Long detects rows pivoted into one row per label with exactly K slots.
 
-    K, the largest slot, is a scalar subquery: no value passes through the
-    driver and the output schema does not depend on it.
+    Each label row's cells are collected once and checkpointed; K, the
+    largest slot, is then a scalar subquery over that small table, so the
+    output schema does not depend on it and no value passes the driver.
     """
     long = _detects_long(_tables(spark, source))
-    k = long.agg(F.greatest(F.max("slot"), F.lit(1)).cast("int")).scalar()
     cells = long.select(
         "facility_id", "task_code", "sys_sample_code", "sys_loc_code", "sample_type_code", "sample_date", "x_coord",
         "y_coord", F.col("converted_result_unit").alias("units"), "slot",
@@ -397,7 +397,10 @@ def pivot_slots(spark: SparkSession, source: str) -> DataFrame:
     )
     keys = ["facility_id", "task_code", "sys_sample_code", "sys_loc_code", "sample_type_code", "sample_date",
             "x_coord", "y_coord", "units"]
-    return pivot(cells, keys, k)
+    checkpoint_dir(spark)
+    grouped = collect_cells(cells, keys).checkpoint(eager=True)
+    k = top_width(grouped).select("k").scalar()
+    return place_cells(grouped, keys, k)
 
 
 def unpivot_labels(spark: SparkSession, source: str) -> DataFrame:

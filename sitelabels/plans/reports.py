@@ -21,24 +21,28 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelabels.functions.text import bold, cut, depth_label, plain_decimal
 from sitelabels.operators.joins import attach_coordinates
 from sitelabels.operators.layout import pad_labels
-from sitelabels.operators.placeholders import placeholder_status, samples_missing_results, samples_without_detects
+from sitelabels.operators.placeholders import placeholder_status
 from sitelabels.operators.selection import number_tasks, select_tasks
 from sitelabels.operators.slots import (
+    collect_cells,
+    count_width,
     flatten_slots,
     guard_slots,
     number_slots,
-    pivot_slots,
+    place_cells,
     rank_depth_slots,
-    slot_count,
+    top_width,
     widest,
 )
-from sitelabels.plans.runs import Run, base_rows, spec_run, spec_tasks, view_rows
+from sitelabels.sources.sinks import checkpoint_dir
+from sitelabels.operators.selection import fraction_kept
+from sitelabels.plans.runs import Run, base_rows, detect_filter, spec_run, spec_tasks, view_rows
 from sitelabels.sources.tables import Tables
 from sitelabels.spec import ReportSpec
 
@@ -63,10 +67,55 @@ DETECTS_SLOT_ORDER = (
 )
 
 
-def detects_long(t: Tables, run: Run) -> DataFrame:
+def sample_pass(rows: DataFrame, run: Run, flags: dict[str, Column]) -> DataFrame:
+    """Shuffle candidate rows once by sample and mark sample-level facts.
+
+    Each flag is true on every row of a sample ``(facility_id,
+    sys_sample_code)`` when any of its rows meets the condition. The slot
+    windows and label groupings that follow all key on the sample, so they
+    reuse this one shuffle; branches that filter above the window (detections,
+    placeholders, the roster) share it instead of re-reading the facts.
+    """
+    keys = [*run.scope, "facility_id", "sys_sample_code"]
+    w = Window.partitionBy(*keys)
+    out = rows.repartition(*keys)
+    return out.withColumns(
+        {name: F.max(F.when(cond, F.lit(1)).otherwise(F.lit(0))).over(w) == F.lit(1) for name, cond in flags.items()}
+    )
+
+
+def detects_pass(
+    t: Tables, run: Run, fraction: bool = False, with_alias: bool = False, check_unit: bool = True
+) -> DataFrame:
+    """Detections and non-detects of normal samples and duplicates, read once.
+
+    ``_in_fraction`` marks rows of the report's fraction (always true
+    without a fraction filter); ``_sample_detected`` marks samples with a
+    qualifying detection in it.
+    """
+    rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="exact", detects="both", with_alias=with_alias)
+    v = view_rows(t, run, rows, check_unit=check_unit)
+    v = v.withColumn("_in_fraction", fraction_kept(run.dissolved) if fraction else F.lit(True))
+    detection = (F.col("detect_flag") == F.lit("Y")) & F.col("_in_fraction")
+    return sample_pass(v, run, {"_sample_detected": detection})
+
+
+def pass_detections(rows: DataFrame) -> DataFrame:
+    return rows.filter((F.col("detect_flag") == F.lit("Y")) & F.col("_in_fraction"))
+
+
+def pass_nd_sources(rows: DataFrame, run: Run, fraction: bool = True) -> DataFrame:
+    """Non-detects of normal samples that may stand for an all-non-detect sample."""
+    cond = (F.col("detect_flag") == F.lit("N")) & (F.col("sample_type_code") == F.lit("N"))
+    if fraction:
+        cond = cond & F.col("_in_fraction")
+    return rows.filter(cond).withColumn("status", placeholder_status(run.hide_unvalidated))
+
+
+def detects_long(t: Tables, run: Run, rows: DataFrame | None = None) -> DataFrame:
     """Each qualifying detection, screened, labelled and numbered within its sample."""
-    rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="exact", detects="detects")
-    v = view_rows(t, run, rows).withColumn("_lname", F.lower("chemical_name"))
+    rows = rows if rows is not None else detects_pass(t, run)
+    v = pass_detections(rows).withColumn("_lname", F.lower("chemical_name"))
     v = number_slots(v, [*run.scope, *DETECTS_SLOT_KEYS], DETECTS_SLOT_ORDER)
     return v.drop("_lname")
 
@@ -83,28 +132,24 @@ PLACEHOLDER_COLUMNS = (
 )
 
 
-def nd_placeholder_sources(t: Tables, run: Run, fraction: bool = False) -> DataFrame:
+def nd_placeholder_sources(t: Tables, run: Run, rows: DataFrame | None = None) -> DataFrame:
     """Non-detect rows of normal samples that may stand for an all-non-detect sample."""
-    rows = base_rows(t, run, types=("N",), reportable_mode="exact", detects="nds", fraction=fraction)
-    v = view_rows(t, run, rows)
-    return v.withColumn("status", placeholder_status(run.hide_unvalidated))
+    rows = rows if rows is not None else detects_pass(t, run)
+    return pass_nd_sources(rows, run)
 
 
-def nd_placeholders(t: Tables, run: Run, fraction: bool = False, unit: str | Column = "--") -> DataFrame:
-    """Distinct placeholder rows (one per sample and status)."""
-    src = nd_placeholder_sources(t, run, fraction)
-    unit_col = F.lit(unit) if isinstance(unit, str) else unit
+def detects_placeholders(t: Tables, run: Run, rows: DataFrame | None = None) -> DataFrame:
+    """One placeholder row per all-non-detect normal sample (and status)."""
+    src = nd_placeholder_sources(t, run, rows).filter(
+        ~F.col("_sample_detected") & F.col("sys_sample_code").isNotNull()
+    )
     return (
         src.select(*run.scope, *PLACEHOLDER_COLUMNS)
         .distinct()
-        .withColumns({"converted_result_unit": unit_col, "is_placeholder": F.lit(True)})
+        .withColumns({"converted_result_unit": F.lit("--"), "is_placeholder": F.lit(True)})
     )
 
 
-def detects_placeholders(t: Tables, run: Run) -> DataFrame:
-    return samples_without_detects(nd_placeholders(t, run), detected_samples(t, run), run.scope)
-
-
 @dataclass
 class Cells:
     """A report's label cells before the pivot.
@@ -120,20 +165,46 @@ class Cells:
     count_name: str
     order: list[Column]
     extra_keys: list[str]
-    long: DataFrame | None = None
     legacy_sample_column: str | None = None
-
-
-def slot_width(cells: Cells, run: Run, max_slots: int | None) -> int:
-    """K: a caller's fixed count, else one small action over the counts."""
+    k_mode: str = "count"
+    weight: str | None = None
+
+    @property
+    def group_keys(self) -> list[str]:
+        keys = [*self.header, *self.extra_keys]
+        return keys + [c for c in self.count_keys if c not in keys]
+
+    def collect(self) -> DataFrame:
+        """One row per label row with its cells (see :func:`collect_cells`)."""
+        if self.weight:
+            weight = F.col(self.weight)
+        else:
+            weight = F.when(F.col(self.count_name).isNotNull(), F.lit(1)).otherwise(F.lit(0))
+        return collect_cells(self.rows, self.group_keys, placeholder="_ph", weight=weight)
+
+    def widths(self, grouped: DataFrame, scope) -> DataFrame:
+        """K per scope: summed counts per count group, or the highest slot."""
+        if self.k_mode == "top":
+            return top_width(grouped, scope)
+        return count_width(grouped, self.count_keys, scope)
+
+
+def finish(cells: Cells, run: Run, legacy: bool, max_slots: int | None = None) -> DataFrame:
+    """Pivot to K slots, order the label rows and spread the slots into columns.
+
+    The fact joins run once: each label row's cells are collected and
+    checkpointed to the cluster's checkpoint folder, K is read from that
+    small table (the one value that reaches the driver) and the slots are
+    placed from it. A caller-fixed ``max_slots`` skips the checkpoint.
+    """
+    grouped = cells.collect()
     if max_slots is not None:
-        return max_slots
-    return widest(slot_count(cells.rows, cells.count_keys, run.keys, name=cells.count_name))
-
-
-def finish(cells: Cells, run: Run, k: int, legacy: bool) -> DataFrame:
-    """Pivot to K slots, order the label rows and spread the slots into columns."""
-    wide = pivot_slots(cells.rows, [*cells.header, *cells.extra_keys], k, placeholder="_ph")
+        k = max_slots
+    else:
+        checkpoint_dir(grouped.sparkSession)
+        grouped = grouped.checkpoint(eager=True)
+        k = widest(cells.widths(grouped, ()))
+    wide = place_cells(grouped, cells.group_keys, k)
     if cells.order:
         wide = wide.orderBy(*cells.order)
     header: list[Column | str] = list(cells.header)
@@ -162,10 +233,11 @@ def _date_columns(run: Run, legacy: bool) -> dict[str, Column]:
 
 def detects_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | None = None) -> Cells:
     """R1: K counts detections only; names padded per location plus three."""
-    long = detects_long(t, run)
+    rows = detects_pass(t, run)
+    long = detects_long(t, run, rows)
     if max_slots is not None:
         long = guard_slots(long, max_slots)
-    ph = detects_placeholders(t, run)
+    ph = detects_placeholders(t, run, rows)
     padded = pad_labels(long, run.scope)
     base = [*run.scope, "facility_id", "task_code", "sys_sample_code", "sys_loc_code"]
     cells = padded.select(
@@ -200,7 +272,7 @@ def detects_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | No
 
 def detects_wide(t: Tables, run: Run, legacy: bool = False, max_slots: int | None = None) -> DataFrame:
     cells = detects_cells(t, run, legacy, max_slots)
-    return finish(cells, run, slot_width(cells, run, max_slots), legacy)
+    return finish(cells, run, legacy, max_slots)
 
 
 # ---------------------------------------------------------------- fraction (R2)
@@ -212,12 +284,17 @@ FRACTION_SLOT_ORDER = (
 )
 
 
-def fraction_long(t: Tables, run: Run) -> DataFrame:
+def fraction_pass(t: Tables, run: Run) -> DataFrame:
+    """The fraction report's candidate rows with aliases and area names, read once."""
+    rows = detects_pass(t, run, fraction=True, with_alias=True, check_unit=not run.legacy_levels)
+    return attach_area(t, rows)
+
+
+def fraction_long(t: Tables, run: Run, rows: DataFrame | None = None) -> DataFrame:
     """Detections of one fraction with aliases, area names and slots by stored name."""
-    rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="exact", detects="detects", fraction=True, with_alias=True)
-    v = view_rows(t, run, rows, check_unit=not run.legacy_levels)
+    rows = rows if rows is not None else fraction_pass(t, run)
+    v = pass_detections(rows)
     v = v.withColumns({"display_name": F.coalesce("parameter", "chemical_name"), "_lname": F.lower("chemical_name")})
-    v = attach_area(t, v)
     v = number_slots(v, [*run.scope, *FRACTION_SLOT_KEYS], FRACTION_SLOT_ORDER)
     return v.drop("_lname")
 
@@ -227,30 +304,32 @@ def attach_area(t: Tables, v: DataFrame) -> DataFrame:
     return v.join(sub, ["facility_id", "subfacility_code"], "left").withColumn("loc_name", cut("loc_name"))
 
 
-def fraction_placeholders(t: Tables, run: Run, legacy: bool = False, detected: DataFrame | None = None) -> DataFrame:
-    """``All ND`` rows of normal samples without a detection in the fraction."""
-    src = nd_placeholder_sources(t, run, fraction=not legacy)
-    src = attach_area(t, src)
-    ph = src.select(
+def fraction_placeholders(
+    t: Tables, run: Run, legacy: bool = False, rows: DataFrame | None = None, no_detected_set: bool = False
+) -> DataFrame:
+    """``All ND`` rows of normal samples without a detection in the fraction.
+
+    The old procedure read non-detects of every fraction (``legacy``) and,
+    with no event list, split a NULL list for its detected set, leaving it
+    empty (``no_detected_set``).
+    """
+    rows = rows if rows is not None else fraction_pass(t, run)
+    src = pass_nd_sources(rows, run, fraction=not legacy)
+    if not no_detected_set:
+        src = src.filter(~F.col("_sample_detected"))
+    return src.filter(F.col("sys_sample_code").isNotNull()).select(
         *run.scope, "facility_id", "subfacility_name", "task_code", "sys_sample_code", "sys_loc_code", "loc_name",
         "sample_type_code", "sample_date", "x_coord", "y_coord", "status",
     ).distinct()
-    if detected is None:
-        detected = detected_samples(t, run, fraction=True)
-    return samples_without_detects(ph, detected, run.scope)
 
 
 def fraction_cells(
     t: Tables, run: Run, legacy: bool = False, max_slots: int | None = None, no_task_list: bool = False
 ) -> Cells:
     """R2: names (aliases) and labels padded; K counts ``All ND`` rows too."""
-    long = fraction_long(t, run)
-    detected = detected_samples(t, run, fraction=True)
-    if legacy and no_task_list:
-        # The old procedure split a NULL event list for its detected set,
-        # which left the set empty.
-        detected = detected.limit(0)
-    ph = fraction_placeholders(t, run, legacy, detected)
+    rows = fraction_pass(t, run)
+    long = fraction_long(t, run, rows)
+    ph = fraction_placeholders(t, run, legacy, rows, no_detected_set=legacy and no_task_list)
     cols = [
         *run.scope, "facility_id", "subfacility_name", "task_code", "sys_sample_code", "sys_loc_code", "loc_name",
         "sample_type_code", "sample_date", "x_coord", "y_coord",
@@ -298,7 +377,7 @@ def fraction_wide(
     t: Tables, run: Run, legacy: bool = False, max_slots: int | None = None, no_task_list: bool = False
 ) -> DataFrame:
     cells = fraction_cells(t, run, legacy, max_slots, no_task_list)
-    return finish(cells, run, slot_width(cells, run, max_slots), legacy)
+    return finish(cells, run, legacy, max_slots)
 
 
 # ---------------------------------------------------------------- detects and non-detects (R3)
@@ -315,17 +394,26 @@ ROSTER_COLUMNS = (
 )
 
 
-def sample_roster(t: Tables, run: Run) -> DataFrame:
-    """Every eligible sample of the group, detected or not, with chosen coordinates."""
+def details_pass(t: Tables, run: Run) -> DataFrame:
+    """Eligible rows with a coordinate, read once; ``_is_detail`` marks long-table rows
+    and ``_sample_has_detail`` samples that have one."""
     rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="starts", detects=None)
-    rows = attach_coordinates(rows, t.coordinate, run.coord, "inner")
+    v = view_rows(t, run, rows, coords_how="inner")
+    is_detail = detect_filter("by_run", run)
+    v = v.withColumn("_is_detail", is_detail)
+    return sample_pass(v, run, {"_sample_has_detail": F.col("_is_detail")})
+
+
+def sample_roster(t: Tables, run: Run, rows: DataFrame | None = None) -> DataFrame:
+    """Every eligible sample of the group, detected or not, with chosen coordinates."""
+    rows = rows if rows is not None else details_pass(t, run)
     return rows.select(*run.scope, *ROSTER_COLUMNS).distinct()
 
 
-def details_rows(t: Tables, run: Run) -> DataFrame:
+def details_rows(t: Tables, run: Run, rows: DataFrame | None = None) -> DataFrame:
     """Detections (and non-detects unless detections only) with a coordinate, numbered."""
-    rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="starts", detects="by_run")
-    v = view_rows(t, run, rows, coords_how="inner").withColumn("_lname", F.lower("chemical_name"))
+    rows = rows if rows is not None else details_pass(t, run)
+    v = rows.filter(F.col("_is_detail")).withColumn("_lname", F.lower("chemical_name"))
     v = number_slots(v, [*run.scope, *DETAIL_SLOT_KEYS], DETAIL_SLOT_ORDER)
     return v.drop("_lname")
 
@@ -339,15 +427,17 @@ DETAILS_COLUMNS = (
 
 def report_details(t: Tables, run: Run, legacy: bool = False) -> tuple[DataFrame, DataFrame]:
     """The roster and the unpadded long table of the detects-and-non-detects report."""
-    roster = sample_roster(t, run)
-    rows = details_rows(t, run)
+    passed = details_pass(t, run)
+    roster = sample_roster(t, run, passed)
+    rows = details_rows(t, run, passed)
     detail = rows.select(
         *run.scope, "facility_id", "task_code", "sys_sample_code", "sys_loc_code", "sample_type_code", "fraction",
         "sample_date", "x_coord", "y_coord", "slot", "chemical_name", "result_label",
         F.col("converted_result").alias("result_value"), "action_level", F.col("detected").alias("detect_flag"),
         "exceed_flag", "converted_result_unit", F.lit(False).alias("is_placeholder"),
     )
-    missing = samples_missing_results(roster, detail, run.scope)
+    # Roster samples with no long-table row receive a placeholder.
+    missing = passed.filter(~F.col("_sample_has_detail")).select(*run.scope, *ROSTER_COLUMNS).distinct()
     if legacy:
         # The old placeholders took event, sample code, type and fraction
         # from the unmatched side, so all four are NULL.
@@ -403,7 +493,7 @@ def detects_nds_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int
 
 def detects_nds_wide(t: Tables, run: Run, legacy: bool = False, max_slots: int | None = None) -> DataFrame:
     cells = detects_nds_cells(t, run, legacy, max_slots)
-    return finish(cells, run, slot_width(cells, run, max_slots), legacy)
+    return finish(cells, run, legacy, max_slots)
 
 
 # ---------------------------------------------------------------- depth (R4)
@@ -418,9 +508,6 @@ def depth_long(t: Tables, run: Run) -> DataFrame:
     return rank_depth_slots(v, [*run.scope, *DEPTH_RANK_KEYS])
 
 
-DEPTH_ROW_KEYS = ("facility_id", "task_code", "sys_loc_code", "sample_type_code", "sample_date", "sample_depth")
-
-
 def depth_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | None = None) -> Cells:
     """R4: one row per location, date, type and depth; names and labels padded.
 
@@ -451,14 +538,21 @@ def depth_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | None
         *run.scope, "facility_id", "task_code", "mth_grp_name", "sys_loc_code", "sample_type_code", "sample_date",
         "x_coord", "y_coord", "Units", "sample_depth",
     ]
-    best = number_slots(
-        cells, [*header, "_date", "slot"],
-        [F.col("detect_flag").desc(), F.col("converted_result").desc_nulls_last(), "result_label", "screening_level",
-         "exceed_flag", "chem"],
-        out="_pick",
-    ).filter(F.col("_pick") == 1).drop("_pick", "converted_result")
-    # The old layout counted slots per date (rows, not distinct names) and
-    # silently dropped any slot above that count.
+    pick = Window.partitionBy(*header, "_date", "slot")
+    best = (
+        number_slots(
+            cells, [*header, "_date", "slot"],
+            [F.col("detect_flag").desc(), F.col("converted_result").desc_nulls_last(), "result_label",
+             "screening_level", "exceed_flag", "chem"],
+            out="_pick",
+        )
+        .withColumn("_w", F.count(F.lit(1)).over(pick))
+        .filter(F.col("_pick") == 1)
+        .drop("_pick", "converted_result")
+    )
+    # The old layout sized the table by the most result rows on one date
+    # and silently dropped any slot above that count; ``_w`` carries the
+    # rows each shown cell stands for.
     count_keys = [*run.scope, "facility_id", "task_code", "sys_loc_code", "sample_type_code", "_date", "sample_depth"]
     order_date = F.col("sample_date") if legacy else F.col("_date")
     order = [
@@ -466,26 +560,12 @@ def depth_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | None
         order_date.asc_nulls_first(),
         *[F.col(c).asc_nulls_first() for c in ("sample_type_code", "sample_depth", "task_code")],
     ]
-    cells_out = Cells(best, header, count_keys, "_count_name", order, ["_date"])
-    cells_out.long = long
-    return cells_out
-
-
-def depth_width(cells: Cells, run: Run, legacy: bool, max_slots: int | None) -> int:
-    """K is the highest slot; the old layout counted result rows per date instead."""
-    if max_slots is not None:
-        return max_slots
-    if legacy:
-        return widest(slot_count(cells.long, [*run.scope, *DEPTH_ROW_KEYS], run.keys))
-    return max(int(cells.rows.agg(F.max("slot")).first()[0] or 1), 1)
+    return Cells(best, header, count_keys, "_count_name", order, ["_date"],
+                 k_mode="count" if legacy else "top", weight="_w")
 
 
 def depth_wide(t: Tables, run: Run, legacy: bool = False, max_slots: int | None = None) -> DataFrame:
-    cells = depth_cells(t, run, legacy, max_slots)
-    k = depth_width(cells, run, legacy, max_slots)
-    if legacy:
-        cells.rows = cells.rows.filter(F.col("slot") <= F.lit(k))
-    return finish(cells, run, k, legacy)
+    return finish(depth_cells(t, run, legacy, max_slots), run, legacy, max_slots)
 
 
 # ---------------------------------------------------------------- entry points by spec
