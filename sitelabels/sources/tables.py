@@ -82,10 +82,10 @@ UNIT_COLUMNS: dict[str, tuple[str, ...]] = {
 # Tables that grow with the data and carry a site key; staged partitioned by it.
 SITE_TABLES = ("dt_result", "dt_test", "dt_sample", "dt_location", "dt_coordinate", "dt_subfacility")
 
-# Lookup tables of one fixed size whatever the data volume; safe to broadcast
-# once their row count is checked against BROADCAST_ROWS.
+# Lookup tables of one fixed size whatever the data volume; broadcast once
+# their estimated size is checked against BROADCAST_BYTES.
 LOOKUP_TABLES = ("rt_analyte", "method_group_members", "dt_action_level_parameter", "unit_factors")
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 RESULT_COLUMNS = (
     "test_id", "facility_id", "cas_rn", "result_value", "result_unit", "detect_flag", "reportable_result",
@@ -134,14 +134,17 @@ class Tables:
     _checked: dict = field(default_factory=dict, repr=False)
 
     def lookup(self, name: str) -> DataFrame:
-        """A fixed-size lookup table, broadcast once its row count is checked.
+        """A fixed-size lookup table, broadcast once its size is checked.
 
-        Beyond :data:`BROADCAST_ROWS` rows the table is returned plain and
-        adaptive execution picks the join strategy from runtime sizes.
+        The check reads the optimizer's size estimate of the scan (the
+        table's file size), so it runs no job. Beyond
+        :data:`BROADCAST_BYTES` the table is returned plain and adaptive
+        execution picks the join strategy from runtime sizes.
         """
         df = getattr(self, name)
         if name not in self._checked:
-            self._checked[name] = df.count() <= BROADCAST_ROWS
+            size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+            self._checked[name] = int(str(size)) <= BROADCAST_BYTES
         return F.broadcast(df) if self._checked[name] else df
 
 

@@ -1,0 +1,8 @@
+"""No streaming jobs.
+
+Every label report is a bounded batch over the site tables: it reads the
+results of chosen sampling events and rebuilds its label table, with no
+watermarks, time windows or state between runs. New report requests are
+served by running the request batch (:mod:`sitelabels.plans.batch`), which
+replaces only the output of the requests it runs.
+"""
