@@ -6,7 +6,7 @@ prints exactly as stored: no exponent, no rounding, no trailing zeros.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelabels.functions.codes import _col
@@ -18,7 +18,19 @@ def plain_decimal(c: str | Column) -> Column:
     ``1200.000000`` gives ``1200``, ``0.500000`` gives ``0.5``. NULL stays NULL.
     """
     s = _col(c).cast("string")
-    return F.when(F.instr(s, ".") > 0, F.regexp_replace(s, r"\.?0+$", "")).otherwise(s)
+    return F.when(F.instr(s, ".") > 0, F.rtrim(F.rtrim(s, F.lit("0")), F.lit("."))).otherwise(s)
+
+
+def group_thousands(plain: str | Column) -> Column:
+    """Insert ``,`` between groups of three integer digits of plain decimal text.
+
+    The integer part is grouped by ``format_number`` on a decimal, which is
+    exact; the fraction digits are the text's own.
+    """
+    s = _col(plain)
+    integer = F.substring_index(s, ".", 1)
+    fraction = F.when(F.instr(s, ".") > 0, F.concat(F.lit("."), F.substring_index(s, ".", -1))).otherwise(F.lit(""))
+    return F.concat(F.format_number(integer.cast("decimal(38,0)"), 0), fraction)
 
 
 def thousands(c: str | Column) -> Column:
@@ -26,11 +38,7 @@ def thousands(c: str | Column) -> Column:
 
     ``1234567.25`` gives ``1,234,567.25``; ``0.005`` stays ``0.005``.
     """
-    s = plain_decimal(c)
-    integer = F.regexp_extract(s, r"^(-?\d+)", 1)
-    fraction = F.regexp_extract(s, r"^-?\d+(\.\d+)?$", 1)
-    grouped = F.regexp_replace(integer, r"(\d)(?=(\d{3})+$)", "$1,")
-    return F.when(s.isNull(), F.lit(None).cast("string")).otherwise(F.concat(grouped, fraction))
+    return group_thousands(plain_decimal(c))
 
 
 def clean_qualifier(c: str | Column) -> Column:
@@ -42,6 +50,15 @@ def _nonempty(c: Column) -> Column:
     return F.when(c != F.lit(""), c)
 
 
+def _label_from_number(
+    number: Column, value: Column, detect_flag: Column, interpreted: Column, reporting: Column
+) -> Column:
+    sign = F.when(detect_flag == F.lit("N"), F.lit("<"))
+    qualifier = F.coalesce(_nonempty(interpreted), _nonempty(clean_qualifier(reporting)))
+    label = F.concat_ws(" ", sign, _nonempty(number), qualifier)
+    return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(label)
+
+
 def result_label(
     value: str | Column,
     detect_flag: str | Column = "detect_flag",
@@ -53,14 +70,26 @@ def result_label(
     ``<`` marks a non-detect, ``#`` is the number with thousands separators
     and ``Q`` the interpreted qualifier when present, else the reporting
     qualifier without signs. Missing parts are dropped with their space; a
-    NULL value gives a NULL label.
+    NULL value gives a NULL label. :func:`with_result_label` computes the
+    same label with the number text evaluated once per row.
     """
     v = _col(value)
-    sign = F.when(_col(detect_flag) == F.lit("N"), F.lit("<"))
-    interp = _nonempty(_col(interpreted))
-    qualifier = F.coalesce(interp, _nonempty(clean_qualifier(reporting)))
-    label = F.concat_ws(" ", sign, _nonempty(thousands(v)), qualifier)
-    return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(label)
+    return _label_from_number(thousands(v), v, _col(detect_flag), _col(interpreted), _col(reporting))
+
+
+def with_result_label(
+    df: DataFrame,
+    value: str,
+    out: str = "result_label",
+    detect_flag: str = "detect_flag",
+    interpreted: str = "interpreted_qualifiers",
+    reporting: str = "reporting_qualifier",
+) -> DataFrame:
+    """Add :func:`result_label` as ``out``, staging the number text in its own
+    projection so it is evaluated once per row rather than once per use."""
+    staged = df.withColumn("_plain", plain_decimal(value)).withColumn("_number", group_thousands("_plain"))
+    label = _label_from_number(F.col("_number"), F.col(value), F.col(detect_flag), F.col(interpreted), F.col(reporting))
+    return staged.withColumn(out, label).drop("_plain", "_number")
 
 
 def depth_label(start: str | Column = "start_depth", end: str | Column = "end_depth") -> Column:

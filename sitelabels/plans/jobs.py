@@ -19,8 +19,8 @@ from sitelabels.functions.text import (
     depth_label,
     pad,
     plain_decimal,
-    result_label,
     thousands,
+    with_result_label,
 )
 from sitelabels.operators import joins as J
 from sitelabels.operators import selection as S
@@ -152,7 +152,7 @@ def format_thousands(spark: SparkSession, source: str) -> DataFrame:
 
 def format_result_labels(spark: SparkSession, source: str) -> DataFrame:
     r = _tables(spark, source).result
-    return r.select("test_id", "cas_rn", result_label("result_value").alias("result_label"))
+    return with_result_label(r, "result_value").select("test_id", "cas_rn", "result_label")
 
 
 def convert_units(spark: SparkSession, source: str, units: str = UNITS) -> DataFrame:

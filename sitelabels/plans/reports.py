@@ -62,7 +62,7 @@ def level_text(c: str = "action_level") -> Column:
 
 DETECTS_SLOT_KEYS = ("facility_id", "sys_sample_code", "sys_loc_code", "sample_type_code", "task_code")
 DETECTS_SLOT_ORDER = (
-    "_lname", "cas_rn", "fraction", "converted_result", "result_label", "x_coord", "y_coord",
+    "_lname", "cas_rn", "fraction", "converted_result", "converted_result_unit", "result_label", "x_coord", "y_coord",
     "action_level", "action_level_unit", "test_id",
 )
 
@@ -112,9 +112,21 @@ def pass_nd_sources(rows: DataFrame, run: Run, fraction: bool = True) -> DataFra
     return rows.filter(cond).withColumn("status", placeholder_status(run.hide_unvalidated))
 
 
+def detections_only(
+    t: Tables, run: Run, fraction: bool = False, with_alias: bool = False, check_unit: bool = True
+) -> DataFrame:
+    """Qualifying detections alone, for a long table built without its placeholders."""
+    rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="exact", detects="detects", with_alias=with_alias)
+    v = view_rows(t, run, rows, check_unit=check_unit)
+    return v.withColumn("_in_fraction", fraction_kept(run.dissolved) if fraction else F.lit(True))
+
+
 def detects_long(t: Tables, run: Run, rows: DataFrame | None = None) -> DataFrame:
-    """Each qualifying detection, screened, labelled and numbered within its sample."""
-    rows = rows if rows is not None else detects_pass(t, run)
+    """Each qualifying detection, screened, labelled and numbered within its sample.
+
+    ``rows`` is the report's shared pass; without it only detections are read.
+    """
+    rows = rows if rows is not None else detections_only(t, run)
     v = pass_detections(rows).withColumn("_lname", F.lower("chemical_name"))
     v = number_slots(v, [*run.scope, *DETECTS_SLOT_KEYS], DETECTS_SLOT_ORDER)
     return v.drop("_lname")
@@ -279,7 +291,7 @@ def detects_wide(t: Tables, run: Run, legacy: bool = False, max_slots: int | Non
 
 FRACTION_SLOT_KEYS = ("facility_id", "sys_sample_code", "sys_loc_code", "sample_type_code", "task_code", "sample_date")
 FRACTION_SLOT_ORDER = (
-    "_lname", "cas_rn", "converted_result", "x_coord", "y_coord", "fraction", "result_label",
+    "_lname", "cas_rn", "converted_result", "converted_result_unit", "x_coord", "y_coord", "fraction", "result_label",
     "display_name", "action_level", "action_level_unit", "test_id",
 )
 
@@ -292,7 +304,8 @@ def fraction_pass(t: Tables, run: Run) -> DataFrame:
 
 def fraction_long(t: Tables, run: Run, rows: DataFrame | None = None) -> DataFrame:
     """Detections of one fraction with aliases, area names and slots by stored name."""
-    rows = rows if rows is not None else fraction_pass(t, run)
+    if rows is None:
+        rows = attach_area(t, detections_only(t, run, True, True, not run.legacy_levels))
     v = pass_detections(rows)
     v = v.withColumns({"display_name": F.coalesce("parameter", "chemical_name"), "_lname": F.lower("chemical_name")})
     v = number_slots(v, [*run.scope, *FRACTION_SLOT_KEYS], FRACTION_SLOT_ORDER)
@@ -386,7 +399,7 @@ DETAIL_SLOT_KEYS = (
     "facility_id", "sys_sample_code", "sys_loc_code", "sample_type_code", "task_code", "sample_date", "fraction",
 )
 DETAIL_SLOT_ORDER = (
-    "_lname", "cas_rn", "converted_result", "x_coord", "y_coord", "result_label", "detect_flag",
+    "_lname", "cas_rn", "converted_result", "converted_result_unit", "x_coord", "y_coord", "result_label", "detect_flag",
     "action_level", "action_level_unit", "test_id",
 )
 ROSTER_COLUMNS = (

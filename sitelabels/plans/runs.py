@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelabels.functions.text import date_text, result_label
+from sitelabels.functions.text import date_text, with_result_label
 from sitelabels.operators.joins import (
     attach_coordinates,
     attach_location,
@@ -150,14 +150,10 @@ def view_rows(t: Tables, run: Run, rows: DataFrame, coords_how: str = "left", ch
     v = convert_units(v, run.units, t.lookup("factors"))
     v = attach_screening_levels(v, run.levels, run.scope)
     exceed = exceeds(run.units) if check_unit else _legacy_exceeds()
-    return v.withColumns(
-        {
-            "detected": detected(),
-            "exceed_flag": exceed,
-            "result_label": result_label("converted_result"),
-            "sample_date_text": date_text("sample_date"),
-        }
+    v = v.withColumns(
+        {"detected": detected(), "exceed_flag": exceed, "sample_date_text": date_text("sample_date")}
     )
+    return with_result_label(v, "converted_result")
 
 
 def _legacy_exceeds() -> Column:

@@ -106,7 +106,7 @@ long_vol AS (
          CAST(row_number() OVER (
            PARTITION BY l.facility_id, l.sys_sample_code, l.sys_loc_code, l.sample_type_code, l.task_code
            ORDER BY lower(l.chemical_name) NULLS FIRST, l.cas_rn NULLS FIRST, l.fraction NULLS FIRST,
-                    l.converted_result NULLS FIRST, l.result_label NULLS FIRST, l.x_coord NULLS FIRST,
+                    l.converted_result NULLS FIRST, l.converted_result_unit NULLS FIRST, l.result_label NULLS FIRST, l.x_coord NULLS FIRST,
                     l.y_coord NULLS FIRST, l.action_level NULLS FIRST, l.action_level_unit NULLS FIRST,
                     l.test_id NULLS FIRST) AS INTEGER) AS slot
   FROM lab l
@@ -154,7 +154,7 @@ detail_rows AS (
            PARTITION BY x.facility_id, x.sys_sample_code, x.sys_loc_code, x.sample_type_code, x.task_code,
                         x.sample_date, x.fraction
            ORDER BY lower(x.chemical_name) NULLS FIRST, x.cas_rn NULLS FIRST, x.converted_result NULLS FIRST,
-                    x.x_coord NULLS FIRST, x.y_coord NULLS FIRST, x.result_label NULLS FIRST,
+                    x.converted_result_unit NULLS FIRST, x.x_coord NULLS FIRST, x.y_coord NULLS FIRST, x.result_label NULLS FIRST,
                     x.detect_flag NULLS FIRST, x.action_level NULLS FIRST, x.action_level_unit NULLS FIRST,
                     x.test_id NULLS FIRST) AS INTEGER) AS slot
   FROM (
