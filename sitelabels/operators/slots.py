@@ -68,8 +68,13 @@ def guard_slots(df: DataFrame, k: int, slot: str = "slot") -> DataFrame:
     return df.withColumn(slot, F.when(over, F.raise_error(message).cast("int")).otherwise(F.col(slot)))
 
 
-def _cell(prefix: str = "") -> Column:
-    return F.struct(*[F.col(f"{prefix}{f}").alias(f) for f in CELL_FIELDS])
+LAYOUT_FIELDS = ("_pad_name", "_pad_label", "_bold")
+
+
+def _cell(columns: Sequence[str]) -> Column:
+    fields = [F.col(f).alias(f) for f in CELL_FIELDS]
+    fields += [(F.col(f) if f in columns else F.lit(False)).alias(f) for f in LAYOUT_FIELDS]
+    return F.struct(*fields)
 
 
 def collect_cells(
@@ -79,36 +84,83 @@ def collect_cells(
     placeholder: str | None = None,
     weight: Column | None = None,
 ) -> DataFrame:
-    """One row per label row: its cells, row count, highest slot and slot weight.
-
-    ``long`` carries the six text columns of :data:`CELL_FIELDS`. Rows
-    flagged by the ``placeholder`` column contribute a cell for every slot.
-    ``_w`` sums ``weight`` (1 per row by default), the row's share of K.
-    A hash aggregate; a label row holds the analytes of one sample, so a
-    collected list stays small whatever the data volume.
+    """One row per label row: its cells, row count, highest slot, slot weight and text widths.
+
+    ``long`` carries the six text columns of :data:`CELL_FIELDS`, and may
+    carry layout flags (``_pad_name``, ``_pad_label``, ``_bold``) and the
+    lengths that count towards its location's padding (``_len_name``,
+    ``_len_label``). Rows flagged by the ``placeholder`` column contribute a
+    cell for every slot. ``_w`` sums ``weight`` (1 per row by default), the
+    row's share of K. A hash aggregate; a label row holds the analytes of
+    one sample, so a collected list stays small whatever the data volume.
     """
     is_ph = F.col(placeholder) if placeholder else F.lit(False)
     w = weight if weight is not None else F.lit(1)
+    cell = _cell(long.columns)
+    lengths = [
+        F.max(F.col(c)).cast("int").alias(c) if c in long.columns else F.lit(None).cast("int").alias(c)
+        for c in ("_len_name", "_len_label")
+    ]
     return long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.collect_list(F.when(~is_ph, F.struct(F.col(slot).alias("slot"), _cell().alias("cell")))).alias("_cells"),
-        F.max(F.when(is_ph, _cell())).alias("_ph"),
+        F.collect_list(F.when(~is_ph, F.struct(F.col(slot).alias("slot"), cell.alias("cell")))).alias("_cells"),
+        F.max(F.when(is_ph, cell)).alias("_ph"),
         F.max(F.when(~is_ph, F.col(slot))).alias("_top"),
         F.sum(w).cast("long").alias("_w"),
+        *lengths,
+    )
+
+
+def attach_widths(grouped: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Attach each location's longest name and label (``_name_width``, ``_label_width``).
+
+    Computed from the collected label rows, one small row per location, and
+    joined back to them; the long rows are never shuffled by location.
+    Label rows without a location get no widths and stay unpadded.
+    """
+    keys = [*scope, "facility_id", "sys_loc_code"]
+    widths = (
+        grouped.filter(F.col("sys_loc_code").isNotNull())
+        .groupBy(*keys)
+        .agg(F.max("_len_name").alias("_name_width"), F.max("_len_label").alias("_label_width"))
+    )
+    return grouped.join(widths, keys, "left")
+
+
+def _laid_out(c: Column, name_extra: int) -> Column:
+    """A cell's output fields: padding to its location's widths, then bold tags."""
+
+    def padded(text: Column, flag: Column, width: str, extra: int) -> Column:
+        trimmed = F.rtrim(text)
+        target = F.greatest(F.col(width) + F.lit(extra), F.length(trimmed))
+        return F.when(flag & F.col(width).isNotNull() & text.isNotNull(), F.rpad(trimmed, target, " ")).otherwise(text)
+
+    has_widths = "_name_width"
+    chem = padded(c["chem"], c["_pad_name"], has_widths, name_extra)
+    label = padded(c["result_label"], c["_pad_label"], "_label_width", 0)
+    label = F.when(c["_bold"], F.concat(F.lit("<bol>"), label, F.lit("</bol>"))).otherwise(label)
+    return F.struct(
+        chem.alias("chem"), label.alias("result_label"),
+        *[c[f].alias(f) for f in ("result_value", "screening_level", "detect_flag", "exceed_flag")],
     )
 
 
-def place_cells(grouped: DataFrame, keys: Sequence[str], k: int | Column) -> DataFrame:
+def place_cells(grouped: DataFrame, keys: Sequence[str], k: int | Column, name_extra: int = 3) -> DataFrame:
     """Place each label row's cells into an array of exactly ``k`` slots.
 
     Slot i takes the row's cell with slot i; a missing slot is six ``''``
-    and a slot above ``k`` is not shown. A NULL field of a filled slot
-    becomes ``''`` when the label row has other rows and stays NULL when its
-    row is alone. A placeholder cell fills every slot.
+    and a slot above ``k`` is not shown. Names and labels flagged for
+    padding are right-padded to the location's widths (names plus
+    ``name_extra``) and bold tags wrap the padded label. A NULL field of a
+    filled slot becomes ``''`` when the label row has other rows and stays
+    NULL when its row is alone. A placeholder cell fills every slot.
     """
     # K is projected as its own column first: it may be a scalar subquery,
     # which cannot sit inside the higher-order function below.
     grouped = grouped.withColumn("_k", (F.lit(k) if isinstance(k, int) else k).cast("int"))
+    for c in ("_name_width", "_label_width"):
+        if c not in grouped.columns:
+            grouped = grouped.withColumn(c, F.lit(None).cast("int"))
     empty = F.struct(*[F.lit("").alias(f) for f in CELL_FIELDS])
 
     def fill(c: Column) -> Column:
@@ -118,8 +170,8 @@ def place_cells(grouped: DataFrame, keys: Sequence[str], k: int | Column) -> Dat
 
     def at(i: Column) -> Column:
         found = F.try_element_at(F.filter(F.col("_cells"), lambda c: c["slot"] == i), F.lit(1))
-        filled = F.when(found.isNull(), empty).otherwise(fill(found["cell"]))
-        return F.when(F.col("_ph").isNotNull(), F.col("_ph")).otherwise(filled)
+        filled = F.when(found.isNull(), empty).otherwise(fill(_laid_out(found["cell"], name_extra)))
+        return F.when(F.col("_ph").isNotNull(), _laid_out(F.col("_ph"), name_extra)).otherwise(filled)
 
     slots = F.transform(F.sequence(F.lit(1), F.col("_k")), at)
     return grouped.select(*keys, slots.cast(SLOT_TYPE).alias("slots"))

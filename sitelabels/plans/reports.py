@@ -24,12 +24,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelabels.functions.text import bold, cut, depth_label, plain_decimal
+from sitelabels.functions.text import cut, depth_label, plain_decimal
 from sitelabels.operators.joins import attach_coordinates
-from sitelabels.operators.layout import pad_labels
 from sitelabels.operators.placeholders import placeholder_status
 from sitelabels.operators.selection import number_tasks, select_tasks
 from sitelabels.operators.slots import (
+    attach_widths,
     collect_cells,
     count_width,
     flatten_slots,
@@ -205,18 +205,15 @@ def finish(cells: Cells, run: Run, legacy: bool, max_slots: int | None = None) -
     """Pivot to K slots, order the label rows and spread the slots into columns.
 
     The fact joins run once: each label row's cells are collected and
-    checkpointed to the cluster's checkpoint folder, K is read from that
-    small table (the one value that reaches the driver) and the slots are
-    placed from it. A caller-fixed ``max_slots`` skips the checkpoint.
+    checkpointed to the cluster's checkpoint folder. K is read from that
+    small table (the one value that reaches the driver, unless the caller
+    fixes ``max_slots``), location widths are aggregated from it, and the
+    slots are placed and padded from it.
     """
-    grouped = cells.collect()
-    if max_slots is not None:
-        k = max_slots
-    else:
-        checkpoint_dir(grouped.sparkSession)
-        grouped = grouped.checkpoint(eager=True)
-        k = widest(cells.widths(grouped, ()))
-    wide = place_cells(grouped, cells.group_keys, k)
+    checkpoint_dir(cells.rows.sparkSession)
+    grouped = cells.collect().checkpoint(eager=True)
+    k = max_slots if max_slots is not None else widest(cells.widths(grouped, ()))
+    wide = place_cells(attach_widths(grouped, run.scope), cells.group_keys, k)
     if cells.order:
         wide = wide.orderBy(*cells.order)
     header: list[Column | str] = list(cells.header)
@@ -228,6 +225,29 @@ def finish(cells: Cells, run: Run, legacy: bool, max_slots: int | None = None) -
     return flatten_slots(wide, header, k, legacy)
 
 
+def layout(
+    pad_name: bool | Column,
+    pad_label: bool | Column,
+    bold: bool | Column | None = None,
+    name: str | None = None,
+    label: str | None = None,
+) -> list[Column]:
+    """Layout columns of a cell: what to pad, whether to bold, and the text
+    lengths that count towards the location's widths. Bold defaults to the
+    exceedance flag."""
+    def lit(v):
+        return F.lit(v) if isinstance(v, bool) else v
+
+    bold_col = (F.col("exceed_flag") == F.lit("1")) if bold is None else lit(bold)
+    return [
+        lit(pad_name).alias("_pad_name"),
+        lit(pad_label).alias("_pad_label"),
+        F.coalesce(bold_col, F.lit(False)).alias("_bold"),
+        (F.length(F.rtrim(F.col(name))) if name else F.lit(None)).cast("int").alias("_len_name"),
+        (F.length(F.rtrim(F.col(label))) if label else F.lit(None)).cast("int").alias("_len_label"),
+    ]
+
+
 def with_group_name(rows: DataFrame, run: Run) -> DataFrame:
     """Attach the group name shown in the header (a request's own, for a batch)."""
     if run.settings is not None and "_grp_name" not in rows.columns:
@@ -250,19 +270,19 @@ def detects_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | No
     if max_slots is not None:
         long = guard_slots(long, max_slots)
     ph = detects_placeholders(t, run, rows)
-    padded = pad_labels(long, run.scope)
     base = [*run.scope, "facility_id", "task_code", "sys_sample_code", "sys_loc_code"]
-    cells = padded.select(
+    cells = long.select(
         *base, "sample_type_code", "sample_date", "x_coord", "y_coord",
         F.col("converted_result_unit").alias("Units"), "slot",
-        F.col("padded_name").alias("chem"),
-        bold("result_label", "exceed_flag").alias("result_label"),
+        F.col("chemical_name").alias("chem"),
+        "result_label",
         plain_decimal("converted_result").alias("result_value"),
         level_text().alias("screening_level"),
         F.col("detected").alias("detect_flag"),
         "exceed_flag",
         F.lit(False).alias("_ph"),
         F.col("chemical_name").alias("_count_name"),
+        *layout(pad_name=True, pad_label=False, name="chemical_name"),
     )
     ph_cells = ph.select(
         *base, F.lit("N").alias("sample_type_code"), "sample_date", "x_coord", "y_coord",
@@ -270,6 +290,7 @@ def detects_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | No
         F.lit("No Detections").alias("chem"), F.lit("--").alias("result_label"), F.lit("").alias("result_value"),
         F.lit("").alias("screening_level"), F.lit("").alias("detect_flag"), F.lit("").alias("exceed_flag"),
         F.lit(True).alias("_ph"), F.lit(None).cast("string").alias("_count_name"),
+        *layout(pad_name=False, pad_label=False, bold=False),
     )
     rows = cells.unionByName(ph_cells)
     rows = rows.withColumn("_type_code", F.col("sample_type_code"))
@@ -360,11 +381,14 @@ def fraction_cells(
     rows = detail.unionByName(ph_rows)
     if max_slots is not None:
         rows = guard_slots(rows, max_slots)
-    padded = pad_labels(rows, run.scope, name="name", label="result_label")
-    cells = padded.select(
+    # Placeholder status texts widen the location's labels although the
+    # placeholder cell itself shows '--'.
+    cells = rows.select(
         *cols, "Units", "slot", "_ph", F.col("name").alias("_count_name"),
-        F.col("padded_name").alias("chem"),
-        F.when(F.col("_ph"), F.lit("--")).otherwise(bold("padded_label", "exceed_flag")).alias("result_label"),
+        F.col("name").alias("chem"),
+        F.when(F.col("_ph"), F.lit("--")).otherwise(F.col("result_label")).alias("result_label"),
+        *layout(pad_name=True, pad_label=~F.col("_ph"), bold=~F.col("_ph") & (F.col("exceed_flag") == F.lit("1")),
+                name="name", label="result_label"),
         F.when(F.col("_ph"), F.lit("")).otherwise(plain_decimal("converted_result")).alias("result_value"),
         F.when(F.col("_ph"), F.lit("")).otherwise(level_text()).alias("screening_level"),
         F.col("detected").alias("detect_flag"),
@@ -474,15 +498,16 @@ def detects_nds_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int
     _, long = report_details(t, run, legacy)
     if max_slots is not None:
         long = guard_slots(long, max_slots)
-    padded = pad_labels(long, run.scope, name="chemical_name", label="result_label")
     ph = F.col("is_placeholder")
-    cells = padded.select(
+    cells = long.select(
         *run.scope, "facility_id", "task_code", "sys_sample_code", "sys_loc_code", "sample_type_code", "sample_date",
         F.col("fraction").alias("Total_or_Dissolved"), "x_coord", "y_coord",
         F.col("converted_result_unit").alias("Units"), "slot", ph.alias("_ph"),
         F.when(ph, F.lit("No Detections")).otherwise(F.col("chemical_name")).alias("_count_name"),
-        F.when(ph, F.lit("No Detections")).otherwise(F.col("padded_name")).alias("chem"),
-        F.when(ph, F.lit("--")).otherwise(bold("padded_label", "exceed_flag")).alias("result_label"),
+        F.when(ph, F.lit("No Detections")).otherwise(F.col("chemical_name")).alias("chem"),
+        F.when(ph, F.lit("--")).otherwise(F.col("result_label")).alias("result_label"),
+        *layout(pad_name=~ph, pad_label=~ph, bold=~ph & (F.col("exceed_flag") == F.lit("1")),
+                name="chemical_name", label="result_label"),
         F.when(ph, F.lit("")).otherwise(plain_decimal("result_value")).alias("result_value"),
         F.when(ph, F.lit("")).otherwise(level_text()).alias("screening_level"),
         F.when(ph, F.lit("")).otherwise(F.col("detect_flag")).alias("detect_flag"),
@@ -530,12 +555,12 @@ def depth_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | None
     long = depth_long(t, run)
     if max_slots is not None:
         long = guard_slots(long, max_slots)
-    padded = pad_labels(long, run.scope, name="chemical_name", label="result_label")
-    cells = padded.select(
+    cells = long.select(
         *run.scope, "facility_id", "task_code", "sys_loc_code", "sample_type_code", "sample_date", "x_coord", "y_coord",
         F.col("converted_result_unit").alias("Units"), "sample_depth", "slot",
-        F.col("padded_name").alias("chem"),
-        bold("padded_label", "exceed_flag").alias("result_label"),
+        F.col("chemical_name").alias("chem"),
+        "result_label",
+        *layout(pad_name=True, pad_label=True, name="chemical_name", label="result_label"),
         plain_decimal("converted_result").alias("result_value"),
         level_text().alias("screening_level"),
         F.col("detected").alias("detect_flag"),
@@ -559,7 +584,13 @@ def depth_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | None
              "screening_level", "exceed_flag", "chem"],
             out="_pick",
         )
-        .withColumn("_w", F.count(F.lit(1)).over(pick))
+        .withColumns(
+            {
+                "_w": F.count(F.lit(1)).over(pick),
+                # Every repeat sharing the shown cell still widens the location.
+                "_len_label": F.max("_len_label").over(pick),
+            }
+        )
         .filter(F.col("_pick") == 1)
         .drop("_pick", "converted_result")
     )
