@@ -163,18 +163,28 @@ def place_cells(grouped: DataFrame, keys: Sequence[str], k: int | Column, name_e
             grouped = grouped.withColumn(c, F.lit(None).cast("int"))
     empty = F.struct(*[F.lit("").alias(f) for f in CELL_FIELDS])
 
+    # Three array passes, each binding its element to a lambda variable so
+    # the lookup and the layout run once per slot: find slot i's cell, lay
+    # it out, then apply the empty-slot and NULL rules.
+    found = F.transform(
+        F.sequence(F.lit(1), F.col("_k")),
+        lambda i: F.try_element_at(F.filter(F.col("_cells"), lambda c: c["slot"] == i), F.lit(1))["cell"],
+    )
+    staged = grouped.withColumns(
+        {"_found": found, "_ph_cell": F.when(F.col("_ph").isNotNull(), _laid_out(F.col("_ph"), name_extra))}
+    )
+    staged = staged.withColumn(
+        "_laid", F.transform("_found", lambda c: F.when(c.isNotNull(), _laid_out(c, name_extra)))
+    )
+
     def fill(c: Column) -> Column:
-        return F.struct(
+        kept = F.struct(
             *[F.when(F.col("_n") > 1, F.coalesce(c[f], F.lit(""))).otherwise(c[f]).alias(f) for f in CELL_FIELDS]
         )
+        return F.when(F.col("_ph_cell").isNotNull(), F.col("_ph_cell")).when(c.isNull(), empty).otherwise(kept)
 
-    def at(i: Column) -> Column:
-        found = F.try_element_at(F.filter(F.col("_cells"), lambda c: c["slot"] == i), F.lit(1))
-        filled = F.when(found.isNull(), empty).otherwise(fill(_laid_out(found["cell"], name_extra)))
-        return F.when(F.col("_ph").isNotNull(), _laid_out(F.col("_ph"), name_extra)).otherwise(filled)
-
-    slots = F.transform(F.sequence(F.lit(1), F.col("_k")), at)
-    return grouped.select(*keys, slots.cast(SLOT_TYPE).alias("slots"))
+    slots = F.transform("_laid", fill)
+    return staged.select(*keys, slots.cast(SLOT_TYPE).alias("slots"))
 
 
 def pivot_slots(
