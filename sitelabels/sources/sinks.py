@@ -1,16 +1,24 @@
 """Storing label tables for the mapping tool.
 
-A label table replaces whatever the target held before: a rerun never
-fails because the output exists, never appends, and a rerun after a stop
-during a write leaves exactly one complete copy (Spark's file committer
-publishes a task's files only when the job commits).
+Every write publishes a new version under the target folder
+(``<target>/run=<id>``) and never deletes anything. Readers see the latest
+*complete* version: Spark's file committer marks a finished write with
+``_SUCCESS``, so a write that stopped half-way is never read. A rerun thus
+replaces what readers get without failing or appending, and a rerun after
+a stop leaves exactly one complete copy visible. Older versions stay on
+disk until the site team's retention removes them.
 """
 
 from __future__ import annotations
 
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+RUN_PREFIX = "run="
 
 OUTPUT_SETTING = "spark.sitelabels.outputDir"
 
@@ -47,21 +55,80 @@ def output_root(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/sitelabels"
 
 
+def new_run_id() -> str:
+    """A run id that sorts in time order and never repeats."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
+
+
+def complete_runs(spark: SparkSession, target: str) -> list[str]:
+    """Run ids under ``target`` whose write committed, oldest first."""
+    fs, root, jvm = _fs(spark, target)
+    if not fs.exists(root):
+        return []
+    runs = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(RUN_PREFIX):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                runs.append(name[len(RUN_PREFIX):])
+    return sorted(runs)
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Mark a version folder written in several steps as complete."""
+    fs, root, jvm = _fs(spark, folder)
+    fs.create(jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS"), False).close()
+
+
+def publish(df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version under ``target``; return its run id."""
+    run = new_run_id()
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{target.rstrip('/')}/{RUN_PREFIX}{run}")
+    return run
+
+
+def read_latest(spark: SparkSession, target: str, schema) -> DataFrame:
+    """The latest complete version under ``target`` (empty when there is none)."""
+    runs = complete_runs(spark, target)
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{target.rstrip('/')}/{RUN_PREFIX}{runs[-1]}")
+
+
 def write_labels(df: DataFrame, target: str) -> DataFrame:
-    """Store ``df`` as Parquet at ``target``, replacing earlier content, and read it back."""
-    df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
+    """Publish ``df`` at ``target`` as its new version and read that version back."""
+    publish(df, target)
+    return read_latest(df.sparkSession, target, df.schema)
 
 
-def write_partitioned(df: DataFrame, target: str, by: list[str]) -> None:
-    """Store ``df`` partitioned by ``by``, replacing only the partitions it holds.
+def write_partitioned(df: DataFrame, target: str, by: list[str]) -> str:
+    """Publish ``df`` partitioned by ``by`` as a new version; return its run id.
 
-    Dynamic partition overwrite: a request's folder is replaced by the new
-    run while other requests' folders stay as they are.
+    Read with :func:`read_latest_partitions`, which takes each partition
+    value from the latest complete version holding it: a request's new
+    output replaces its old one while other requests keep theirs.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .parquet(target)
+    return publish(df, target, by)
+
+
+def read_latest_partitions(spark: SparkSession, target: str, schema, by: list[str]) -> DataFrame:
+    """For each value of ``by``, its rows from the latest complete version holding it."""
+    runs = complete_runs(spark, target)
+    if not runs:
+        return spark.createDataFrame([], schema)
+    paths = [f"{target.rstrip('/')}/{RUN_PREFIX}{r}" for r in runs]
+    rows = (
+        spark.read.schema(schema).option("basePath", target).parquet(*paths)
+        .withColumn("_run", F.regexp_extract(F.input_file_name(), RUN_PREFIX + r"([^/]+)", 1))
     )
+    latest = rows.groupBy(*by).agg(F.max("_run").alias("_run"))
+    return rows.join(latest, [*by, "_run"], "left_semi").drop("_run")

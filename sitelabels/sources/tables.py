@@ -174,12 +174,17 @@ def load_tables(spark: SparkSession, source: str, with_requests: bool = True) ->
     return Tables(**frames)
 
 
-def stage_tables(tables: Tables, target: str) -> None:
+def stage_tables(tables: Tables, target: str) -> str:
     """Store the normalised tables under ``target`` for later report runs.
 
-    Site tables are partitioned by ``facility_id``; each table replaces its
-    earlier stored copy. Read them back with :func:`load_staged`.
+    Each staging is a new version ``<target>/run=<id>``, marked complete
+    once every table is stored; nothing earlier is deleted. Site tables are
+    partitioned by ``facility_id``. Read the latest complete version with
+    :func:`load_staged`. Returns the version's folder.
     """
+    from sitelabels.sources.sinks import RUN_PREFIX, mark_complete, new_run_id
+
+    folder = f"{target.rstrip('/')}/{RUN_PREFIX}{new_run_id()}"
     for f in fields(Tables):
         if f.name.startswith("_"):
             continue
@@ -187,21 +192,27 @@ def stage_tables(tables: Tables, target: str) -> None:
         if df is None:
             continue
         name = TABLE_FIELDS[f.name]
+        writer = df.write.mode("errorifexists")
         if name in SITE_TABLES:
             # No repartition by site: a large site would land in one task.
             # Each task writes its own rows into the site folders instead.
-            df.sortWithinPartitions("facility_id").write.mode("overwrite").partitionBy("facility_id").parquet(
-                table_path(target, name)
-            )
-        else:
-            df.write.mode("overwrite").parquet(table_path(target, name))
+            writer = df.sortWithinPartitions("facility_id").write.mode("errorifexists").partitionBy("facility_id")
+        writer.parquet(table_path(folder, name))
+    mark_complete(df.sparkSession, folder)
+    return folder
 
 
 def load_staged(spark: SparkSession, target: str) -> Tables:
-    """Read tables stored by :func:`stage_tables`, with their normalised codes."""
+    """Read the latest complete staging of :func:`stage_tables`, codes normalised."""
+    from sitelabels.sources.sinks import RUN_PREFIX, complete_runs
+
+    runs = complete_runs(spark, target)
+    if not runs:
+        raise FileNotFoundError(f"no complete staging under {target}")
+    folder = f"{target.rstrip('/')}/{RUN_PREFIX}{runs[-1]}"
     frames = {}
     for attr, name in TABLE_FIELDS.items():
-        path = table_path(target, name)
+        path = table_path(folder, name)
         try:
             df = spark.read.parquet(path)
         except Exception:
