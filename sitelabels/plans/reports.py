@@ -134,7 +134,9 @@ def detects_long(t: Tables, run: Run, rows: DataFrame | None = None) -> DataFram
 
 def detected_samples(t: Tables, run: Run, fraction: bool = False) -> DataFrame:
     """Distinct ``(site, sample, location)`` with a qualifying detection."""
-    rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="exact", detects="detects", fraction=fraction)
+    rows = base_rows(
+        t, run, types=SAMPLE_TYPES, reportable_mode="exact", detects="detects", fraction=fraction, coords=None
+    )
     return rows.select(*run.scope, "facility_id", "sys_sample_code", "sys_loc_code").distinct()
 
 
@@ -434,7 +436,7 @@ ROSTER_COLUMNS = (
 def details_pass(t: Tables, run: Run) -> DataFrame:
     """Eligible rows with a coordinate, read once; ``_is_detail`` marks long-table rows
     and ``_sample_has_detail`` samples that have one."""
-    rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="starts", detects=None)
+    rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="starts", detects=None, coords="inner")
     v = view_rows(t, run, rows, coords_how="inner")
     is_detail = detect_filter("by_run", run)
     v = v.withColumn("_is_detail", is_detail)

@@ -110,12 +110,18 @@ def base_rows(
     detects: str | None,
     fraction: bool = False,
     with_alias: bool = False,
+    coords: str | None = "left",
 ) -> DataFrame:
     """Joined sample/test/result/analyte rows of the run's events and analyte group.
 
-    Filters on result and sample columns are written once here and pushed
-    by the optimizer below the fact joins; the analyte pre-filter shrinks
-    the result side before its shuffle.
+    Sample-level attributes join the sample table first: the run's events
+    (and, for a batch, every request that wants them), the location and the
+    chosen coordinates (``coords``: ``left``, ``inner`` or ``None`` for
+    none). That is about one row per sample, so the result rows are never
+    shuffled by location or event; they meet the enriched samples through
+    the test join. Filters on result and sample columns are pushed by the
+    optimizer to the scans, and the analyte pre-filter shrinks the result
+    side before its shuffle.
     """
     r = t.result.filter(
         (F.col("result_type_code") == F.lit("TRG")) & reportable(reportable_mode)
@@ -128,10 +134,21 @@ def base_rows(
     te = t.test
     if run.facility is not None:
         r, te, s = (filter_facility(x, run.facility) for x in (r, te, s))
-    rows = join_sample_results(t, r, te, s)
-    rows = join_tasks(rows, run.tasks, run.scope)
+    s = s.select(
+        "facility_id", "sample_id", "sys_sample_code", "sys_loc_code", "task_code", "sample_type_code",
+        "matrix_code", "sample_date", "start_depth", "end_depth",
+    )
+    s = join_tasks(s, run.tasks, run.scope)
     if run.settings is not None:
-        rows = rows.join(run.settings, list(run.scope))
+        s = s.join(run.settings, list(run.scope))
+    s = attach_location(s, t.location)
+    if coords is not None:
+        s = attach_coordinates(s, t.coordinate, run.coord, coords)
+    tests = te.select("facility_id", "test_id", "sample_id", "analytic_method", "fraction").join(
+        s, ["facility_id", "sample_id"]
+    )
+    analytes = t.lookup("analyte").select("cas_rn", "chemical_name")
+    rows = r.join(tests, ["facility_id", "test_id"]).join(analytes, "cas_rn")
     if detects == "by_run":
         rows = rows.filter(detect_filter(detects, run))
     if with_alias:
@@ -145,8 +162,9 @@ def base_rows(
 
 def view_rows(t: Tables, run: Run, rows: DataFrame, coords_how: str = "left", check_unit: bool = True) -> DataFrame:
     """Location, coordinates, converted values, screening levels and label text."""
-    v = attach_location(rows, t.location)
-    v = attach_coordinates(v, t.coordinate, run.coord, coords_how)
+    v = rows if "loc_name" in rows.columns else attach_location(rows, t.location)
+    if "x_coord" not in v.columns:
+        v = attach_coordinates(v, t.coordinate, run.coord, coords_how)
     v = convert_units(v, run.units, t.lookup("factors"))
     v = attach_screening_levels(v, run.levels, run.scope)
     exceed = exceeds(run.units) if check_unit else _legacy_exceeds()
