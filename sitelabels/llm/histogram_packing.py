@@ -15,6 +15,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ LENGTH = 2048
 RANK_PARTS = 64
 
 #: Token ids of at most so many words are kept by each Python worker.
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 1_000_000
 
 
 class WordTokens:
@@ -50,9 +51,15 @@ class WordTokens:
         trial = "Ab, cd  Efgh.\nij's É1 "
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = ids(trial) == [i for word in re.split("[ \n]", trial) for i in ids(word)]
-        # Latin letters have lower-case forms one by one; a comma or stop after them is a token of its own.
-        self.caseless = self.by_word and ids("ABCÉ") == ids("abcé") and ids("abc.") == ids("abc") + ids(".")
-        self.plain = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
+        # Latin letters have lower-case forms one by one; a comma or stop after a letter or digit is a token of its own.
+        self.caseless = self.by_word and ids("ABCÉ") == ids("abcé") and ids("abc, é. 1.") == ids("abc , é . 1 .")
+        self.uneven = re.compile(r"[^\x00-\xff]|[^\sa-zß-öø-ÿ0-9][.,](?:\s|\Z)").search
+
+    def _words(self, text: str) -> list[str]:
+        """The text in parts that have their ids by themselves; fewer different ones if case and stops allow it."""
+        if self.caseless and not self.uneven(low := text.lower()):
+            return f"{low} ".replace("\n", " ").replace(". ", " . ").replace(", ", " , ").split(" ")
+        return text.replace("\n", " ").split(" ")
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, many in one call."""
@@ -71,17 +78,9 @@ class WordTokens:
             return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
         if len(self.known) > KNOWN_WORDS:
             self.known = {"": b""}
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        new = {w for x in words for w in x if w not in known}
-        if self.caseless:
-            parts = {w: (m[1].lower(), m[2]) for w in new if (m := self.plain(w))}
-            self._learn(list({p for x in parts.values() for p in x if p not in known} | new.difference(parts)))
-            for word, (letters, stop) in parts.items():
-                known[word] = known[letters] + known[stop]
-        else:
-            self._learn(list(new))
-        return [b"".join([known[w] for w in x]) for x in words]
+        words = list(map(self._words, texts))
+        self._learn(list(set(chain.from_iterable(words)).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, x)) for x in words]
 
 
 _tokens: dict[str, WordTokens] = {}
@@ -187,14 +186,13 @@ def pack_pieces(pieces: DataFrame, doc_id: str = "doc_id", length: int = LENGTH)
         F.sort_array(F.collect_list(F.struct("first_rank", "sequences", "sequence", "offset"))).alias("places")
     )
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # Both tables are bounded by the length of a sequence, times the rank parts for the first.
-    before = F.broadcast(counts.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    before = counts.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     rank = F.row_number().over(Window.partitionBy("length", "part").orderBy(doc_id, "start")) - 1
     return (
         stored.withColumn("rank", rank)
         .join(before, ["length", "part"])
         .withColumn("rank", F.col("rank") + F.col("before"))
-        .join(F.broadcast(by_length), "length")
+        .join(F.broadcast(by_length), "length")  # one row per length
         .withColumn("place", F.element_at(F.filter("places", lambda p: p["first_rank"] <= F.col("rank")), -1))
         .withColumn("rank", F.col("rank") - F.col("place.first_rank"))
         .withColumn("sequence_id", F.col("place.sequence") + F.col("rank") % F.col("place.sequences"))
