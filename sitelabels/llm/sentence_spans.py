@@ -38,21 +38,21 @@ def sentences(text: str | None) -> list[str]:
     return _SENTENCE.findall(text or "")
 
 
-def _run_ends(parts: list[str], span: int) -> np.ndarray:
+def _run_ends(sizes: list[int], span: int) -> np.ndarray:
     """For every sentence, the end of the run that begins there; past the last sentence if there is none."""
-    words = np.r_[0, np.cumsum([len(p.split()) for p in parts])]
-    return np.maximum(np.searchsorted(words, words[:-1] + SPAN_WORDS), np.arange(len(parts)) + span)
+    words = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
+    return np.maximum(np.searchsorted(words, words[:-1] + SPAN_WORDS), np.arange(len(sizes)) + span)
 
 
 def span_hashes(text: str | None, span: int = SPAN) -> np.ndarray:
     """A hash for the run from each sentence on, as long as there is one."""
     import xxhash
 
-    parts = sentences(text)
-    ends = _run_ends(parts, span) if parts else np.array([], int)
-    clean = [" ".join(p.split()) for p in parts]
-    runs = ("\n".join(clean[i:end]).encode("utf-8", "replace") for i, end in enumerate(ends[ends <= len(parts)].tolist()))
-    return np.array([xxhash.xxh64_intdigest(r) for r in runs], np.uint64).view(np.int64)
+    parts = [s.encode("utf-8", "replace").split() for s in sentences(text)]
+    ends = _run_ends(list(map(len, parts)), span)
+    digests = b"".join([xxhash.xxh64_digest(b" ".join(p)) for p in parts])
+    runs = [xxhash.xxh64_intdigest(digests[8 * i : 8 * end]) for i, end in enumerate(ends[ends <= len(parts)].tolist())]
+    return np.array(runs, np.uint64).view(np.int64)
 
 
 def without_spans(text: str | None, starts: np.ndarray | None, span: int, min_words: int) -> tuple[str | None, int, int]:
@@ -60,16 +60,17 @@ def without_spans(text: str | None, starts: np.ndarray | None, span: int, min_wo
     parts = sentences(text)
     if starts is None or not len(starts):
         return text, len(parts), 0
+    sizes = [len(p.encode("utf-8", "replace").split()) for p in parts]
     starts = np.asarray(starts, np.int64)
     starts = starts[starts < len(parts)]
     # Runs open at their start and close at their end.
     edges = np.bincount(starts, minlength=len(parts) + 1) - np.bincount(
-        np.minimum(_run_ends(parts, span)[starts], len(parts)), minlength=len(parts) + 1
+        np.minimum(_run_ends(sizes, span)[starts], len(parts)), minlength=len(parts) + 1
     )
     covered = np.cumsum(edges) > 0
     drop = np.zeros(len(parts), bool)
     for begin, end in np.flatnonzero(np.diff(np.r_[False, covered])).reshape(-1, 2):
-        if sum(len(p.split()) for p in parts[begin:end]) >= min_words:
+        if sum(sizes[begin:end]) >= min_words:
             drop[begin:end] = True
     kept = "".join(p for p, gone in zip(parts, drop) if not gone)
     return kept.lstrip() if drop[:1].any() else kept, len(parts), int(drop.sum())
