@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelabels.llm.frames import free_names
+from sitelabels.llm.frames import free_names, settled
 
 SPAN = 3
 SPAN_WORDS = 15
@@ -99,7 +99,10 @@ def remove_repeated_spans(
     places = docs.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).alias("doc"), F.posexplode(hashes(F.col(text))).alias("at", "run")
     )
-    firsts = places.groupBy("run").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Stored, so that the join below may split the places of a very common run over tasks.
+    firsts = settled(
+        places.groupBy("run").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    )
     starts, key, result = free_names(docs, "span_starts", "span_doc", "span_result")
     again = (
         places.join(firsts, "run").where(F.struct("doc", "at") > F.col("first"))
