@@ -146,7 +146,7 @@ def test_shards_are_even_and_edits_move_little(spark, scratch):
     assert slot_sharding.load_slot_map(spark, folder, first).agg(F.max("shard")).first()[0] == 3
     for slot_map in (old, new):
         loads = [r[1] for r in slot_map.groupBy("shard").agg(F.sum("slot_bytes")).collect()]
-        assert max(loads) < 1.03 * min(loads)
+        assert max(loads) <= 1.011 * np.mean(loads)
     moved = old.alias("o").join(new.alias("n"), "slot").where("o.shard <> n.shard").agg(F.sum("o.slot_bytes")).first()[0]
     assert moved < 0.3 * old.agg(F.sum("slot_bytes")).first()[0]
     places = defaultdict(list)
