@@ -25,12 +25,14 @@ def group_thousands(plain: str | Column) -> Column:
     """Insert ``,`` between groups of three integer digits of plain decimal text.
 
     The integer part is grouped by ``format_number`` on a decimal, which is
-    exact; the fraction digits are the text's own.
+    exact; the sign and the fraction digits are the text's own, so ``-0.5``
+    keeps its minus.
     """
     s = _col(plain)
-    integer = F.substring_index(s, ".", 1)
+    sign = F.when(F.startswith(s, F.lit("-")), F.lit("-")).otherwise(F.lit(""))
+    integer = F.ltrim(F.substring_index(s, ".", 1), F.lit("-"))
     fraction = F.when(F.instr(s, ".") > 0, F.concat(F.lit("."), F.substring_index(s, ".", -1))).otherwise(F.lit(""))
-    return F.concat(F.format_number(integer.cast("decimal(38,0)"), 0), fraction)
+    return F.concat(sign, F.format_number(integer.cast("decimal(38,0)"), 0), fraction)
 
 
 def thousands(c: str | Column) -> Column:

@@ -7,6 +7,8 @@ parameter set the site team uses for it; keyword arguments change them.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ from sitelabels.operators.slots import rank_depth_slots as dense_slots
 from sitelabels.operators.slots import slot_count as count_slots
 from sitelabels.operators.slots import unpivot_slots
 from sitelabels.plans import reports as R
-from sitelabels.plans.checks import dimension_key_repeats, label_law_violations
+from sitelabels.plans.checks import checked_laws, dimension_key_repeats, label_law_violations
 from sitelabels.plans.runs import base_rows, spec_run, view_rows
 from sitelabels.sources import tables as T
 from sitelabels.sources.sinks import checkpoint_dir, output_root
@@ -418,7 +420,10 @@ def _placeholder_rows(t: T.Tables, spec: ReportSpec = GW_VOLATILES) -> DataFrame
 
 def collapse_nd_samples(spark: SparkSession, source: str, spec: ReportSpec = GW_VOLATILES) -> DataFrame:
     t = _tables(spark, source)
-    src = R.nd_placeholder_sources(t, spec_run(t, spec))
+    run = spec_run(t, spec)
+    # Results are counted before screening: an analyte with two levels would count twice.
+    run = replace(run, levels=run.levels.where(F.lit(False)))
+    src = R.nd_placeholder_sources(t, run)
     return collapse(src, ["facility_id", "task_code", "sys_sample_code", "sys_loc_code", "status"])
 
 
@@ -471,13 +476,14 @@ def detects_report_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def label_invariants(spark: SparkSession, source: str) -> DataFrame:
+    """Violations of each law of the label tables, all 0; the run fails if any is found."""
     t = _tables(spark, source)
-    return label_law_violations(
+    return checked_laws(label_law_violations(
         exceedances=_view_with_levels(t).select(detected().alias("detected"), exceeds(UNITS).alias("exceed_flag")),
         appended=_appended(t),
         padded=_with_name_width(_detects_long(t)).withColumn("padded_name", pad("chemical_name", "loc_width", 3)),
         long=_detects_long(t),
-    )
+    ))
 
 
 # ---------------------------------------------------------------- detects-and-non-detects pieces

@@ -62,7 +62,7 @@ def level_text(c: str = "action_level") -> Column:
 
 DETECTS_SLOT_KEYS = ("facility_id", "sys_sample_code", "sys_loc_code", "sample_type_code", "task_code")
 DETECTS_SLOT_ORDER = (
-    "_lname", "cas_rn", "fraction", "converted_result", "converted_result_unit", "result_label", "x_coord", "y_coord",
+    "_lname", "cas_rn", "fraction", "converted_result", "result_label", "x_coord", "y_coord", "converted_result_unit",
     "action_level", "action_level_unit", "test_id",
 )
 
@@ -217,11 +217,11 @@ def finish(cells: Cells, run: Run, legacy: bool, max_slots: int | None = None) -
     if cells.order:
         wide = wide.orderBy(*cells.order)
     header: list[Column | str] = list(cells.header)
-    if legacy and cells.legacy_sample_column:
-        # The old layout named the sample code column after the location.
-        header = [
-            F.col(c).alias(cells.legacy_sample_column) if c == "sys_sample_code" else F.col(c) for c in cells.header
-        ]
+    if legacy:
+        # The old layout cut the sample code, in some reports in a second location column. Rows are
+        # grouped by the whole code, so samples that begin alike stay apart.
+        name = cells.legacy_sample_column or "sys_sample_code"
+        header = [cut(c).alias(name) if c == "sys_sample_code" else F.col(c) for c in cells.header]
     return flatten_slots(wide, header, k, legacy)
 
 
@@ -255,9 +255,8 @@ def with_group_name(rows: DataFrame, run: Run) -> DataFrame:
     return rows.withColumn("mth_grp_name", run.group_name)
 
 
-def _date_columns(run: Run, legacy: bool) -> dict[str, Column]:
+def _date_columns() -> dict[str, Column]:
     return {
-        "sys_sample_code": cut("sys_sample_code") if legacy else F.col("sys_sample_code"),
         "_date": F.col("sample_date"),
         "sample_date": F.date_format("sample_date", "MM/dd/yyyy"),
     }
@@ -294,13 +293,13 @@ def detects_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | No
     )
     rows = cells.unionByName(ph_cells)
     rows = rows.withColumn("_type_code", F.col("sample_type_code"))
-    rows = with_group_name(rows, run).withColumns(_date_columns(run, legacy)).withColumn("sample_type_code", type_label())
+    rows = with_group_name(rows, run).withColumns(_date_columns()).withColumn("sample_type_code", type_label())
     header = [
         *run.scope, "facility_id", "task_code", "mth_grp_name", "sys_sample_code", "sys_loc_code", "sample_type_code",
         "sample_date", "x_coord", "y_coord", "Units",
     ]
     count_keys = [*run.scope, "facility_id", "sys_sample_code", "sys_loc_code", "task_code", "_type_code"]
-    return Cells(rows, header, count_keys, "_count_name", [], ["_date"], legacy_sample_column="sys_loc_code")
+    return Cells(rows, header, count_keys, "_count_name", [], [], legacy_sample_column="sample_loc_code")
 
 
 def detects_wide(t: Tables, run: Run, legacy: bool = False, max_slots: int | None = None) -> DataFrame:
@@ -312,7 +311,7 @@ def detects_wide(t: Tables, run: Run, legacy: bool = False, max_slots: int | Non
 
 FRACTION_SLOT_KEYS = ("facility_id", "sys_sample_code", "sys_loc_code", "sample_type_code", "task_code", "sample_date")
 FRACTION_SLOT_ORDER = (
-    "_lname", "cas_rn", "converted_result", "converted_result_unit", "x_coord", "y_coord", "fraction", "result_label",
+    "_lname", "cas_rn", "converted_result", "x_coord", "y_coord", "converted_result_unit", "fraction", "result_label",
     "display_name", "action_level", "action_level_unit", "test_id",
 )
 
@@ -395,7 +394,7 @@ def fraction_cells(
         "exceed_flag",
     )
     cells = with_group_name(cells.withColumn("_type_code", F.col("sample_type_code")), run)
-    cells = cells.withColumns(_date_columns(run, legacy))
+    cells = cells.withColumns(_date_columns())
     cells = cells.withColumns({"sample_type_code": type_label(), "location_name": F.col("loc_name")})
     header = [
         *run.scope, "facility_id", "subfacility_name", "task_code", "mth_grp_name", "sys_sample_code", "sys_loc_code",
@@ -423,7 +422,7 @@ DETAIL_SLOT_KEYS = (
     "facility_id", "sys_sample_code", "sys_loc_code", "sample_type_code", "task_code", "sample_date", "fraction",
 )
 DETAIL_SLOT_ORDER = (
-    "_lname", "cas_rn", "converted_result", "converted_result_unit", "x_coord", "y_coord", "result_label", "detect_flag",
+    "_lname", "cas_rn", "converted_result", "x_coord", "y_coord", "converted_result_unit", "result_label", "detect_flag",
     "action_level", "action_level_unit", "test_id",
 )
 ROSTER_COLUMNS = (
@@ -514,7 +513,7 @@ def detects_nds_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int
         "exceed_flag",
     )
     cells = with_group_name(cells.withColumn("_type_code", F.col("sample_type_code")), run)
-    cells = cells.withColumns(_date_columns(run, legacy)).withColumn("sample_type_code", type_label())
+    cells = cells.withColumns(_date_columns()).withColumn("sample_type_code", type_label())
     header = [
         *run.scope, "facility_id", "task_code", "mth_grp_name", "sys_sample_code", "sys_loc_code", "sample_type_code",
         "sample_date", "Total_or_Dissolved", "x_coord", "y_coord", "Units",

@@ -9,7 +9,7 @@ p AS (
 SELECT test_id, cas_rn,
        CASE WHEN result_value IS NULL THEN NULL ELSE concat_ws(' ',
          CASE WHEN detect_flag = 'N' THEN '<' END,
-         nullif(format('{:,}', CAST(regexp_extract(plain, '^(-?\d+)', 1) AS HUGEINT))
+         nullif(regexp_extract(plain, '^-?') || format('{:,}', CAST(regexp_extract(plain, '^-?(\d+)', 1) AS HUGEINT))
                 || regexp_extract(plain, '^-?\d+(\.\d+)?$', 1), ''),
          coalesce(nullif(interpreted_qualifiers, ''),
                   nullif(replace(replace(reporting_qualifier, '+', ''), '-', ''), ''))) END AS result_label

@@ -8,6 +8,6 @@ p AS (
 )
 SELECT test_id, cas_rn, result_value,
        CASE WHEN plain IS NULL THEN NULL
-            ELSE format('{:,}', CAST(regexp_extract(plain, '^(-?\d+)', 1) AS HUGEINT))
+            ELSE regexp_extract(plain, '^-?') || format('{:,}', CAST(regexp_extract(plain, '^-?(\d+)', 1) AS HUGEINT))
                  || regexp_extract(plain, '^-?\d+(\.\d+)?$', 1) END AS value_text
 FROM p

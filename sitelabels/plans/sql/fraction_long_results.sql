@@ -14,7 +14,7 @@ SELECT facility_id, subfacility_name, task_code, sys_sample_code, sys_loc_code,
        CAST(row_number() OVER (
          PARTITION BY facility_id, sys_sample_code, sys_loc_code, sample_type_code, task_code, sample_date
          ORDER BY lower(chemical_name) NULLS FIRST, cas_rn NULLS FIRST, converted_result NULLS FIRST,
-                  converted_result_unit NULLS FIRST, x_coord NULLS FIRST, y_coord NULLS FIRST, fraction NULLS FIRST, result_label NULLS FIRST,
+                  x_coord NULLS FIRST, y_coord NULLS FIRST, converted_result_unit NULLS FIRST, fraction NULLS FIRST, result_label NULLS FIRST,
                   display_name NULLS FIRST, action_level NULLS FIRST, action_level_unit NULLS FIRST,
                   test_id NULLS FIRST) AS INTEGER) AS slot,
        display_name, cas_rn, result_label, converted_result, action_level, exceed_flag

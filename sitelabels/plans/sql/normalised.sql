@@ -95,7 +95,7 @@ lab AS (
   SELECT *,
          CASE WHEN converted_result IS NULL THEN NULL ELSE concat_ws(' ',
            CASE WHEN detect_flag = 'N' THEN '<' END,
-           nullif(format('{:,}', CAST(regexp_extract(value_plain, '^(-?\d+)', 1) AS HUGEINT))
+           nullif(regexp_extract(value_plain, '^-?') || format('{:,}', CAST(regexp_extract(value_plain, '^-?(\d+)', 1) AS HUGEINT))
                   || regexp_extract(value_plain, '^-?\d+(\.\d+)?$', 1), ''),
            coalesce(nullif(interpreted_qualifiers, ''),
                     nullif(replace(replace(reporting_qualifier, '+', ''), '-', ''), ''))) END AS result_label
@@ -106,8 +106,8 @@ long_vol AS (
          CAST(row_number() OVER (
            PARTITION BY l.facility_id, l.sys_sample_code, l.sys_loc_code, l.sample_type_code, l.task_code
            ORDER BY lower(l.chemical_name) NULLS FIRST, l.cas_rn NULLS FIRST, l.fraction NULLS FIRST,
-                    l.converted_result NULLS FIRST, l.converted_result_unit NULLS FIRST, l.result_label NULLS FIRST, l.x_coord NULLS FIRST,
-                    l.y_coord NULLS FIRST, l.action_level NULLS FIRST, l.action_level_unit NULLS FIRST,
+                    l.converted_result NULLS FIRST, l.result_label NULLS FIRST, l.x_coord NULLS FIRST,
+                    l.y_coord NULLS FIRST, l.converted_result_unit NULLS FIRST, l.action_level NULLS FIRST, l.action_level_unit NULLS FIRST,
                     l.test_id NULLS FIRST) AS INTEGER) AS slot
   FROM lab l
   WHERE l.sample_type_code IN ('N', 'FD') AND l.reportable_result = 'YES' AND l.result_type_code = 'TRG'
@@ -118,7 +118,7 @@ long_vol AS (
 ,
 nd_src AS (
   SELECT l.*, CASE WHEN l.detect_flag = 'N' AND l.validated_yn = 'Y' THEN 'No Detections' END AS status
-  FROM lab l
+  FROM view l
   WHERE l.sample_type_code = 'N' AND l.reportable_result = 'YES' AND l.result_type_code = 'TRG'
     AND l.detect_flag = 'N' AND l.task_code IS NOT NULL
     AND EXISTS (SELECT 1 FROM mg_vol g WHERE g.analytic_method = l.analytic_method AND g.cas_rn = l.cas_rn
@@ -154,7 +154,7 @@ detail_rows AS (
            PARTITION BY x.facility_id, x.sys_sample_code, x.sys_loc_code, x.sample_type_code, x.task_code,
                         x.sample_date, x.fraction
            ORDER BY lower(x.chemical_name) NULLS FIRST, x.cas_rn NULLS FIRST, x.converted_result NULLS FIRST,
-                    x.converted_result_unit NULLS FIRST, x.x_coord NULLS FIRST, x.y_coord NULLS FIRST, x.result_label NULLS FIRST,
+                    x.x_coord NULLS FIRST, x.y_coord NULLS FIRST, x.converted_result_unit NULLS FIRST, x.result_label NULLS FIRST,
                     x.detect_flag NULLS FIRST, x.action_level NULLS FIRST, x.action_level_unit NULLS FIRST,
                     x.test_id NULLS FIRST) AS INTEGER) AS slot
   FROM (

@@ -110,18 +110,23 @@ def write_labels(df: DataFrame, target: str) -> DataFrame:
     return read_latest(df.sparkSession, target, df.schema)
 
 
-def write_partitioned(df: DataFrame, target: str, by: list[str]) -> str:
+def write_partitioned(df: DataFrame, target: str, by: list[str], covered: DataFrame) -> str:
     """Publish ``df`` partitioned by ``by`` as a new version; return its run id.
 
+    ``covered`` has the values of ``by`` that this version answers for, also
+    those without any row: their earlier output is replaced by nothing.
+
     Read with :func:`read_latest_partitions`, which takes each partition
     value from the latest complete version holding it: a request's new
     output replaces its old one while other requests keep theirs.
     """
-    return publish(df, target, by)
+    run = publish(df, target, by)
+    covered.select(*by).distinct().withColumn("_run", F.lit(run)).write.mode("append").parquet(f"{target.rstrip('/')}/_covered")
+    return run
 
 
 def read_latest_partitions(spark: SparkSession, target: str, schema, by: list[str]) -> DataFrame:
-    """For each value of ``by``, its rows from the latest complete version holding it."""
+    """For each value of ``by``, its rows from the latest complete version that covers it."""
     runs = complete_runs(spark, target)
     if not runs:
         return spark.createDataFrame([], schema)
@@ -130,5 +135,6 @@ def read_latest_partitions(spark: SparkSession, target: str, schema, by: list[st
         spark.read.schema(schema).option("basePath", target).parquet(*paths)
         .withColumn("_run", F.regexp_extract(F.input_file_name(), RUN_PREFIX + r"([^/]+)", 1))
     )
-    latest = rows.groupBy(*by).agg(F.max("_run").alias("_run"))
+    covered = spark.read.parquet(f"{target.rstrip('/')}/_covered").where(F.col("_run").isin(runs))
+    latest = covered.groupBy(*by).agg(F.max("_run").alias("_run"))
     return rows.join(latest, [*by, "_run"], "left_semi").drop("_run")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sitelabels.sources.sinks import publish, read_latest, read_latest_partitions, write_labels
+from sitelabels.sources.sinks import read_latest, read_latest_partitions, write_labels, write_partitioned
 
 
 def test_rerun_replaces_and_stopped_write_is_ignored(spark, scratch):
@@ -21,7 +21,9 @@ def test_rerun_replaces_and_stopped_write_is_ignored(spark, scratch):
 def test_partitions_keep_their_latest_version(spark, scratch):
     target = str(scratch / "sink_parts")
     schema = "request_id long, v string"
-    publish(spark.createDataFrame([(1, "old"), (2, "old")], schema), target, ["request_id"])
-    publish(spark.createDataFrame([(2, "new")], schema), target, ["request_id"])
+    ids = lambda *x: spark.createDataFrame([(i,) for i in x], "request_id long")
+    write_partitioned(spark.createDataFrame([(1, "old"), (2, "old"), (3, "old")], schema), target, ["request_id"], ids(1, 2, 3))
+    # Request 3 runs again too, but has no rows any more.
+    write_partitioned(spark.createDataFrame([(2, "new")], schema), target, ["request_id"], ids(2, 3))
     rows = read_latest_partitions(spark, target, spark.createDataFrame([], schema).schema, ["request_id"])
     assert sorted((r.request_id, r.v) for r in rows.collect()) == [(1, "old"), (2, "new")]

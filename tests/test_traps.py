@@ -125,7 +125,7 @@ def test_long_sample_codes(spark, scratch):
     )
     assert R.detects_report(t, SPEC).first()["sys_sample_code"] == code
     legacy = R.detects_report(t, SPEC.with_(legacy=True))
-    assert legacy.columns.count("sys_loc_code") == 2
+    assert legacy.columns[3] == "sample_loc_code"
     assert legacy.first()[3] == "S" * 30
 
 
@@ -189,3 +189,30 @@ def test_hundred_analytes_number_past_98(spark, scratch):
     )
     wide = R.detects_report(t, SPEC)
     assert k_of(wide) == 100 and wide.first()["Chem_100"].rstrip() == "Chem 099"
+
+
+def test_old_layout_keeps_samples_that_begin_alike_apart(spark, scratch):
+    codes = ["S" * 30 + end for end in "AB"]
+    t = site(
+        spark, scratch, "same_prefix",
+        [sample(1, codes[0], "MW-1", JAN), sample(2, codes[1], "MW-1", JAN)],
+        [(11, 47, 1, "M1", "T", None), (12, 47, 2, "M1", "T", None)],
+        [result(11, BENZENE, "1"), result(12, TOLUENE, "2")],
+    )
+    legacy = R.detects_report(t, SPEC.with_(legacy=True))
+    stored = str(scratch / "old_layout")
+    legacy.write.parquet(stored)
+    rows = spark.read.parquet(stored).collect()
+    assert [r["sample_loc_code"] for r in rows] == ["S" * 30] * 2
+    assert sorted(r["Chem_1"].rstrip() for r in rows) == ["Benzene", "Toluene"]
+
+
+def test_two_visits_on_one_day_are_one_label_row(spark, scratch):
+    t = site(
+        spark, scratch, "two_visits",
+        [sample(1, "S1", "MW-1", JAN), sample(2, "S1", "MW-1", JAN + dt.timedelta(hours=3))],
+        [(11, 47, 1, "M1", "T", None), (12, 47, 2, "M1", "T", None)],
+        [result(11, BENZENE, "1"), result(12, TOLUENE, "2")],
+    )
+    row, = R.detects_report(t, SPEC).collect()
+    assert [row["Chem_1"].rstrip(), row["Chem_2"].rstrip()] == ["Benzene", "Toluene"]
