@@ -29,6 +29,7 @@ from sitelabels.operators import selection as S
 from sitelabels.operators.layout import attach_location_widths, order_positions
 from sitelabels.operators.layout import location_widths as widths_of
 from sitelabels.operators.placeholders import collapse_nd_samples as collapse
+from sitelabels.operators.placeholders import placeholder_status
 from sitelabels.operators.placeholders import samples_missing_results as missing_results
 from sitelabels.operators.screening import attach_screening_levels as attach_levels
 from sitelabels.operators.screening import detected, exceeds
@@ -418,12 +419,25 @@ def _placeholder_rows(t: T.Tables, spec: ReportSpec = GW_VOLATILES) -> DataFrame
     return R.detects_placeholders(t, run)
 
 
-def collapse_nd_samples(spark: SparkSession, source: str, spec: ReportSpec = GW_VOLATILES) -> DataFrame:
-    t = _tables(spark, source)
+def _nd_sources(t: T.Tables, spec: ReportSpec) -> DataFrame:
+    """Non-detects of normal samples, taken before screening: an analyte with two levels would come twice."""
     run = spec_run(t, spec)
-    # Results are counted before screening: an analyte with two levels would count twice.
-    run = replace(run, levels=run.levels.where(F.lit(False)))
-    src = R.nd_placeholder_sources(t, run)
+    return R.nd_placeholder_sources(t, replace(run, levels=run.levels.where(F.lit(False))))
+
+
+def nd_placeholders(spark: SparkSession, source: str, spec: ReportSpec = GW_VOLATILES) -> DataFrame:
+    """'No Detections' rows of normal samples with non-detects, with their status when unvalidated
+    results are shown (``status``) and when they are hidden (``status_hidden``)."""
+    src = _nd_sources(_tables(spark, source), spec)
+    return src.select(
+        "facility_id", "task_code", "sys_sample_code", "sys_loc_code", "sample_date", "x_coord", "y_coord",
+        placeholder_status(F.lit(False)).alias("status"), placeholder_status(F.lit(True)).alias("status_hidden"),
+        F.lit("--").alias("converted_result_unit"), F.lit(True).alias("is_placeholder"),
+    ).distinct()
+
+
+def collapse_nd_samples(spark: SparkSession, source: str, spec: ReportSpec = GW_VOLATILES) -> DataFrame:
+    src = _nd_sources(_tables(spark, source), spec)
     return collapse(src, ["facility_id", "task_code", "sys_sample_code", "sys_loc_code", "status"])
 
 
