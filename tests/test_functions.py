@@ -74,3 +74,8 @@ def test_clean_qualifier(spark, text, expected):
 def test_thousands_is_exact_for_large_values(spark):
     df = spark.createDataFrame([(D("123456789012.123456"),)], "v decimal(18,6)")
     assert df.select(thousands(F.col("v"))).first()[0] == "123,456,789,012.123456"
+
+
+def test_small_negative_values_keep_their_sign(spark):
+    df = spark.createDataFrame([("-0.50",), ("-1234.5",), ("0",)], "v string").select(F.col("v").cast("decimal(18,6)"))
+    assert [r[0] for r in df.select(thousands("v")).collect()] == ["-0.5", "-1,234.5", "0"]

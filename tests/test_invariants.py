@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitelabels.plans import jobs
-from sitelabels.plans.checks import assert_no_violations
+from sitelabels.plans.checks import checked_laws
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -21,7 +21,12 @@ def test_label_laws_hold(spark, source):
     assert {r.check_name: r.violations for r in violations.collect()} == {
         "exceed_without_detect": 0, "sample_with_both": 0, "uneven_padding": 0, "slot_gaps": 0,
     }
-    assert_no_violations(violations)
+
+
+def test_broken_laws_fail_the_run(spark):
+    broken = spark.createDataFrame([("slot_gaps", 2), ("uneven_padding", 0)], "check_name string, violations long")
+    with pytest.raises(ValueError, match="slot_gaps=2"):
+        checked_laws(broken)
 
 
 def test_unpivot_recovers_long_rows(spark, source):
