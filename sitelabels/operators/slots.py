@@ -28,15 +28,16 @@ def number_slots(df: DataFrame, partition: Sequence[str], order: Sequence[Column
 
 
 def rank_depth_slots(
-    df: DataFrame, partition: Sequence[str], name: str = "chemical_name", out: str = "slot"
+    df: DataFrame, partition: Sequence[str], name: str = "chemical_name", out: str = "slot", names: DataFrame | None = None
 ) -> DataFrame:
     """Dense rank of the lower-case analyte name within ``partition``.
 
     The ranking runs over the distinct names of each partition (at most the
     number of analytes), then joins back, so a location with very many
-    results never lands in one task.
+    results never lands in one task. ``names`` may give the same names from
+    an earlier step of ``df``, which spares the later steps a second run.
     """
-    names = df.select(*partition, F.lower(F.col(name)).alias("_lname")).distinct()
+    names = (df if names is None else names).select(*partition, F.lower(F.col(name)).alias("_lname")).distinct()
     w = Window.partitionBy(*partition).orderBy(F.col("_lname").asc_nulls_first())
     ranked = names.withColumn(out, F.dense_rank().over(w).cast("int"))
     keyed = df.withColumn("_lname", F.lower(F.col(name)))
@@ -168,9 +169,9 @@ def place_cells(grouped: DataFrame, keys: Sequence[str], k: int | Column, name_e
     # it out, then apply the empty-slot and NULL rules.
     found = F.transform(
         F.sequence(F.lit(1), F.col("_k")),
-        lambda i: F.try_element_at(F.filter(F.col("_cells"), lambda c: c["slot"] == i), F.lit(1))["cell"],
+        lambda i: F.get(F.col("_cells"), F.array_position(F.col("_slots"), i).cast("int") - 1)["cell"],
     )
-    staged = grouped.withColumns(
+    staged = grouped.withColumn("_slots", F.col("_cells.slot")).withColumns(
         {"_found": found, "_ph_cell": F.when(F.col("_ph").isNotNull(), _laid_out(F.col("_ph"), name_extra))}
     )
     staged = staged.withColumn(
@@ -187,21 +188,16 @@ def place_cells(grouped: DataFrame, keys: Sequence[str], k: int | Column, name_e
     return staged.select(*keys, slots.cast(SLOT_TYPE).alias("slots"))
 
 
-def pivot_slots(
-    long: DataFrame,
-    keys: Sequence[str],
-    k: int | Column,
-    slot: str = "slot",
-    placeholder: str | None = None,
+def count_width(
+    grouped: DataFrame, count_keys: Sequence[str], scope: Sequence[str] = (), show_all: bool = True
 ) -> DataFrame:
-    """One row per ``keys`` with ``slots``: an array of exactly ``k`` cells."""
-    return place_cells(collect_cells(long, keys, slot, placeholder), keys, k)
-
+    """K per scope from collected label rows: the largest summed weight of one count group, at least 1.
 
-def count_width(grouped: DataFrame, count_keys: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
-    """K per scope from collected label rows: the largest summed weight of one count group, at least 1."""
-    per_group = grouped.groupBy(*count_keys).agg(F.sum("_w").alias("_c"))
-    return per_group.groupBy(*scope).agg(F.greatest(F.max("_c"), F.lit(1)).cast("int").alias("k"))
+    With ``show_all`` K also reaches the highest slot, so that none is lost.
+    """
+    per_group = grouped.groupBy(*count_keys).agg(F.sum("_w").alias("_c"), F.max("_top").alias("_t"))
+    needs = [F.max("_c"), F.lit(1), *([F.max("_t")] if show_all else [])]
+    return per_group.groupBy(*scope).agg(F.greatest(*needs).cast("int").alias("k"))
 
 
 def top_width(grouped: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

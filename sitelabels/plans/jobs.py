@@ -1,6 +1,7 @@
 """Named jobs: each takes ``(spark, source)`` and returns a DataFrame.
 
-``source`` is a folder of base tables (see :mod:`sitelabels.sources.tables`).
+``source`` names the base tables: a raw folder, a folder of stored tables or a
+catalog schema (see :mod:`sitelabels.sources.tables`).
 Each job runs one operator or report over the whole tables with the
 parameter set the site team uses for it; keyword arguments change them.
 """
@@ -9,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelabels.functions.codes import fold_fraction, norm_text, norm_unit
@@ -39,6 +40,7 @@ from sitelabels.operators.slots import collect_cells, place_cells, top_width
 from sitelabels.operators.slots import rank_depth_slots as dense_slots
 from sitelabels.operators.slots import slot_count as count_slots
 from sitelabels.operators.slots import unpivot_slots
+from sitelabels.plans import exceedances as E
 from sitelabels.plans import reports as R
 from sitelabels.plans.checks import checked_laws, dimension_key_repeats, label_law_violations
 from sitelabels.plans.runs import base_rows, spec_run, view_rows
@@ -55,7 +57,7 @@ COCS = "gw site COCs"
 
 
 def _tables(spark: SparkSession, source: str) -> T.Tables:
-    return T.load_tables(spark, source)
+    return T.open_tables(spark, source)
 
 
 # ---------------------------------------------------------------- sources
@@ -454,49 +456,45 @@ def append_placeholders(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _appended(t: T.Tables) -> DataFrame:
-    long = _detects_long(t).select(
-        "facility_id", "task_code", "sys_sample_code", "sys_loc_code", "sample_type_code", "slot", "chemical_name",
-        "cas_rn", "result_label", F.lit(False).alias("is_placeholder"),
+    ph = F.col("_ph")
+    return R.detects_rows(t, spec_run(t, GW_VOLATILES)).select(
+        "facility_id", "task_code", "sys_sample_code", "sys_loc_code", "sample_type_code", "slot", "chemical_name", "cas_rn",
+        F.when(ph, F.lit("No Detections")).otherwise(F.col("result_label")).alias("result_label"), ph.alias("is_placeholder"),
     )
-    ph = _placeholder_rows(t).select(
-        "facility_id", "task_code", "sys_sample_code", "sys_loc_code", F.lit("N").alias("sample_type_code"),
-        F.lit(None).cast("int").alias("slot"), F.lit(None).cast("string").alias("chemical_name"),
-        F.lit(None).cast("string").alias("cas_rn"), F.lit("No Detections").alias("result_label"),
-        F.lit(True).alias("is_placeholder"),
-    )
-    return long.unionByName(ph)
 
 
 def detects_report_counts(spark: SparkSession, source: str) -> DataFrame:
     t = _tables(spark, source)
-    long = _detects_long(t)
-    ph = _placeholder_rows(t)
-    per_long = long.groupBy("facility_id").agg(
-        F.count(F.lit(1)).alias("detections"),
-        F.count(F.when(F.col("exceed_flag") == "1", 1)).alias("exceedances"),
-        F.count(F.when(F.col("action_level").isNull(), 1)).alias("without_level"),
-        F.count_distinct("sys_sample_code").alias("samples_with_detections"),
-    )
-    per_ph = ph.groupBy("facility_id").agg(F.count_distinct("sys_sample_code").alias("placeholder_samples"))
-    k = count_slots(long, SLOT_GROUP, ["facility_id"])
-    out = per_long.join(per_ph, "facility_id", "full").join(k, "facility_id", "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        "facility_id",
-        *[F.coalesce(c, zero).alias(c) for c in ("detections", "exceedances", "without_level", "samples_with_detections",
-                                                 "placeholder_samples")],
-        F.coalesce("k", F.lit(1)).cast("int").alias("k"),
+    ph = F.col("_ph")
+
+    def rows(cond: Column) -> Column:
+        return F.count(F.when(cond, 1))
+
+    # Slots run from 1 in each label group, so the highest is the count of the largest group.
+    return R.detects_rows(t, spec_run(t, GW_VOLATILES)).groupBy("facility_id").agg(
+        rows(~ph).alias("detections"),
+        rows(~ph & (F.col("exceed_flag") == "1")).alias("exceedances"),
+        rows(~ph & F.col("action_level").isNull()).alias("without_level"),
+        F.count_distinct(F.when(~ph, F.col("sys_sample_code"))).alias("samples_with_detections"),
+        F.count_distinct(F.when(ph, F.col("sys_sample_code"))).alias("placeholder_samples"),
+        F.greatest(F.max("slot"), F.lit(1)).alias("k"),
     )
 
 
 def label_invariants(spark: SparkSession, source: str) -> DataFrame:
-    """Violations of each law of the label tables, all 0; the run fails if any is found."""
+    """Violations of each law of the label tables, all 0; the run fails if any is found.
+
+    The label rows are stored once and each law is counted from that copy.
+    """
     t = _tables(spark, source)
+    checkpoint_dir(spark)
+    appended = _appended(t).checkpoint()
+    long = appended.filter(~F.col("is_placeholder"))
     return checked_laws(label_law_violations(
         exceedances=_view_with_levels(t).select(detected().alias("detected"), exceeds(UNITS).alias("exceed_flag")),
-        appended=_appended(t),
-        padded=_with_name_width(_detects_long(t)).withColumn("padded_name", pad("chemical_name", "loc_width", 3)),
-        long=_detects_long(t),
+        appended=appended,
+        padded=_with_name_width(long).withColumn("padded_name", pad("chemical_name", "loc_width", 3)),
+        long=long,
     ))
 
 
@@ -512,14 +510,13 @@ def sample_roster(spark: SparkSession, source: str, spec: ReportSpec = GW_DETECT
 
 def report_details(spark: SparkSession, source: str, spec: ReportSpec = GW_DETECTS_ONLY) -> DataFrame:
     t = _tables(spark, source)
-    _, long = R.report_details(t, spec_run(t, spec), spec.legacy)
-    return long.select(*R.DETAILS_COLUMNS)
+    return R.report_details(t, spec_run(t, spec), spec.legacy).select(*R.DETAILS_COLUMNS)
 
 
 def samples_missing_results(spark: SparkSession, source: str, spec: ReportSpec = GW_DETECTS_ONLY) -> DataFrame:
     t = _tables(spark, source)
     run = spec_run(t, spec)
-    roster, long = R.report_details(t, run)
+    roster, long = R.sample_roster(t, run), R.report_details(t, run)
     return missing_results(roster, long.filter(~F.col("is_placeholder"))).select(*R.ROSTER_COLUMNS)
 
 
@@ -607,8 +604,43 @@ def depth_report_legacy(spark: SparkSession, source: str, spec: ReportSpec = SIT
     return R.depth_report(_tables(spark, source), spec.with_(legacy=True))
 
 
+def catalog_site_labels(
+    spark: SparkSession, source: str, spec: ReportSpec = GW_VOLATILES, schema: str = "site_labels", target: str | None = None
+) -> DataFrame:
+    """Every site's detects labels, made from stored tables.
+
+    The base tables are stored once under ``target`` and become the catalog
+    tables of ``schema``; a rerun points the catalog at its own copy. Each
+    site's ``slots`` are as long as its highest slot.
+    """
+    folder = T.stage_tables(_tables(spark, source), target or f"{output_root(spark)}/site_tables")
+    T.register_tables(spark, folder, schema)
+    return R.site_labels(T.load_catalog(spark, schema), spec)
+
+
+# ---------------------------------------------------------------- exceedances by location
+
+def exceedance_changes(spark: SparkSession, source: str, spec: ReportSpec = GW_VOLATILES) -> DataFrame:
+    """Where an analyte newly reached its level, or no longer did, since the previous sampling day."""
+    t = _tables(spark, source)
+    return E.exceedance_changes(t, spec_run(t, spec))
+
+
+def exceedance_points(spark: SparkSession, source: str, spec: ReportSpec = GW_VOLATILES) -> DataFrame:
+    """The map's point layer: each location's latest sampling day and what was found on it."""
+    t = _tables(spark, source)
+    return E.exceedance_points(t, spec_run(t, spec))
+
+
 # ---------------------------------------------------------------- request batch
 
+def check_request_units(spark: SparkSession, source: str) -> DataFrame:
+    """Each request's detections that no screening level can be compared with, and why."""
+    from sitelabels.plans.request_checks import request_unit_gaps
+
+    return request_unit_gaps(_tables(spark, source))
+
+
 def requests_long_labels(spark: SparkSession, source: str) -> DataFrame:
     from sitelabels.plans.batch import requests_long_labels as batch_long
 

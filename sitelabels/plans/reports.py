@@ -19,6 +19,7 @@ the slot count K, which a caller can fix with ``spec.max_slots``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -84,6 +85,34 @@ def sample_pass(rows: DataFrame, run: Run, flags: dict[str, Column]) -> DataFram
     )
 
 
+# What a row says about one result; a placeholder row says none of it.
+RESULT_FIELDS = (
+    "slot", "fraction", "cas_rn", "chemical_name", "result_label", "converted_result", "converted_result_unit",
+    "action_level", "exceed_flag", "detected",
+)
+
+
+def number_with_placeholders(
+    rows: DataFrame, result: Column, placeholder: Column, run: Run, keys: Sequence[str], order: Sequence[str],
+    columns: Sequence[str],
+) -> DataFrame:
+    """Results numbered within their label group, and each distinct placeholder once, from one stream.
+
+    Rows that are neither leave. ``_ph`` marks placeholders, distinct over
+    ``columns``; their :data:`RESULT_FIELDS` are NULL. One window does both,
+    on the sample's shuffle, so the facts are read and joined once.
+    """
+    ph = F.col("_ph")
+    kept = rows.withColumn("_ph", F.coalesce(placeholder, F.lit(False))).filter(result | ph)
+    marked = kept.withColumns({
+        "_once": F.when(ph, F.struct(*columns)),
+        "_lname": F.lower("chemical_name"),
+        "fraction": F.when(~ph, F.col("fraction")),
+    })
+    numbered = number_slots(marked, [*run.scope, *keys, "_once"], order).filter(~ph | (F.col("slot") == 1))
+    return numbered.withColumns({c: F.when(~ph, F.col(c)) for c in RESULT_FIELDS}).drop("_once", "_lname")
+
+
 def detects_pass(
     t: Tables, run: Run, fraction: bool = False, with_alias: bool = False, check_unit: bool = True
 ) -> DataFrame:
@@ -100,16 +129,14 @@ def detects_pass(
     return sample_pass(v, run, {"_sample_detected": detection})
 
 
-def pass_detections(rows: DataFrame) -> DataFrame:
-    return rows.filter((F.col("detect_flag") == F.lit("Y")) & F.col("_in_fraction"))
+def is_detection() -> Column:
+    return (F.col("detect_flag") == F.lit("Y")) & F.col("_in_fraction")
 
 
-def pass_nd_sources(rows: DataFrame, run: Run, fraction: bool = True) -> DataFrame:
-    """Non-detects of normal samples that may stand for an all-non-detect sample."""
+def is_nd_source(fraction: bool = True) -> Column:
+    """Non-detects of normal samples, which may stand for an all-non-detect sample."""
     cond = (F.col("detect_flag") == F.lit("N")) & (F.col("sample_type_code") == F.lit("N"))
-    if fraction:
-        cond = cond & F.col("_in_fraction")
-    return rows.filter(cond).withColumn("status", placeholder_status(run.hide_unvalidated))
+    return cond & F.col("_in_fraction") if fraction else cond
 
 
 def detections_only(
@@ -121,17 +148,22 @@ def detections_only(
     return v.withColumn("_in_fraction", fraction_kept(run.dissolved) if fraction else F.lit(True))
 
 
-def detects_long(t: Tables, run: Run, rows: DataFrame | None = None) -> DataFrame:
-    """Each qualifying detection, screened, labelled and numbered within its sample.
-
-    ``rows`` is the report's shared pass; without it only detections are read.
-    """
-    rows = rows if rows is not None else detections_only(t, run)
-    v = pass_detections(rows).withColumn("_lname", F.lower("chemical_name"))
+def detects_long(t: Tables, run: Run) -> DataFrame:
+    """Each qualifying detection, screened, labelled and numbered within its sample."""
+    v = detections_only(t, run).withColumn("_lname", F.lower("chemical_name"))
     v = number_slots(v, [*run.scope, *DETECTS_SLOT_KEYS], DETECTS_SLOT_ORDER)
     return v.drop("_lname")
 
 
+def detects_rows(t: Tables, run: Run) -> DataFrame:
+    """The numbered detections and the placeholders of all-non-detect normal samples, in one stream."""
+    rows = detects_pass(t, run).withColumn("status", placeholder_status(run.hide_unvalidated))
+    ph = is_nd_source() & ~F.col("_sample_detected") & F.col("sys_sample_code").isNotNull()
+    return number_with_placeholders(
+        rows, is_detection(), ph, run, DETECTS_SLOT_KEYS, DETECTS_SLOT_ORDER, PLACEHOLDER_COLUMNS
+    )
+
+
 def detected_samples(t: Tables, run: Run, fraction: bool = False) -> DataFrame:
     """Distinct ``(site, sample, location)`` with a qualifying detection."""
     rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="exact", detects="detects", fraction=fraction)
@@ -139,22 +171,19 @@ def detected_samples(t: Tables, run: Run, fraction: bool = False) -> DataFrame:
 
 
 PLACEHOLDER_COLUMNS = (
-    "facility_id", "task_code", "task_id", "sys_sample_code", "sys_loc_code", "sample_type_code", "sample_date",
-    "x_coord", "y_coord", "status",
+    "facility_id", "task_code", "sys_sample_code", "sys_loc_code", "sample_type_code", "sample_date", "x_coord", "y_coord",
+    "status",
 )
 
 
-def nd_placeholder_sources(t: Tables, run: Run, rows: DataFrame | None = None) -> DataFrame:
+def nd_placeholder_sources(t: Tables, run: Run) -> DataFrame:
     """Non-detect rows of normal samples that may stand for an all-non-detect sample."""
-    rows = rows if rows is not None else detects_pass(t, run)
-    return pass_nd_sources(rows, run)
+    return detects_pass(t, run).filter(is_nd_source()).withColumn("status", placeholder_status(run.hide_unvalidated))
 
 
-def detects_placeholders(t: Tables, run: Run, rows: DataFrame | None = None) -> DataFrame:
+def detects_placeholders(t: Tables, run: Run) -> DataFrame:
     """One placeholder row per all-non-detect normal sample (and status)."""
-    src = nd_placeholder_sources(t, run, rows).filter(
-        ~F.col("_sample_detected") & F.col("sys_sample_code").isNotNull()
-    )
+    src = nd_placeholder_sources(t, run).filter(~F.col("_sample_detected") & F.col("sys_sample_code").isNotNull())
     return (
         src.select(*run.scope, *PLACEHOLDER_COLUMNS)
         .distinct()
@@ -178,7 +207,7 @@ class Cells:
     order: list[Column]
     extra_keys: list[str]
     legacy_sample_column: str | None = None
-    k_mode: str = "count"
+    k_mode: str = "both"
     weight: str | None = None
 
     @property
@@ -195,10 +224,10 @@ class Cells:
         return collect_cells(self.rows, self.group_keys, placeholder="_ph", weight=weight)
 
     def widths(self, grouped: DataFrame, scope) -> DataFrame:
-        """K per scope: summed counts per count group, or the highest slot."""
+        """K per scope: summed counts per count group, the highest slot, or the larger of both."""
         if self.k_mode == "top":
             return top_width(grouped, scope)
-        return count_width(grouped, self.count_keys, scope)
+        return count_width(grouped, self.count_keys, scope, show_all=self.k_mode == "both")
 
 
 def finish(cells: Cells, run: Run, legacy: bool, max_slots: int | None = None) -> DataFrame:
@@ -225,6 +254,18 @@ def finish(cells: Cells, run: Run, legacy: bool, max_slots: int | None = None) -
     return flatten_slots(wide, header, k, legacy)
 
 
+def sized_labels(cells: Cells, scope: Sequence[str], run: Run) -> DataFrame:
+    """The label rows with ``slots`` as an array, as long as each ``scope`` needs (a site, or a request).
+
+    The collected label rows are checkpointed once; K is an aggregate over
+    them that joins back by ``scope``.
+    """
+    checkpoint_dir(cells.rows.sparkSession)
+    grouped = cells.collect().checkpoint(eager=True)
+    keyed = attach_widths(grouped, run.scope).join(cells.widths(grouped, scope), list(scope))
+    return place_cells(keyed, [*cells.group_keys, "k"], F.col("k")).select(*cells.header, "slots")
+
+
 def layout(
     pad_name: bool | Column,
     pad_label: bool | Column,
@@ -262,36 +303,30 @@ def _date_columns() -> dict[str, Column]:
     }
 
 
-def detects_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | None = None) -> Cells:
+def _shown(placeholder: Column | str, result: Column | str) -> Column:
+    """The cell text of a placeholder row, or of a result row."""
+    text = F.lit(placeholder) if isinstance(placeholder, str) else placeholder
+    return F.when(F.col("_ph"), text).otherwise(F.col(result) if isinstance(result, str) else result)
+
+
+def detects_cells(t: Tables, run: Run, max_slots: int | None = None) -> Cells:
     """R1: K counts detections only; names padded per location plus three."""
-    rows = detects_pass(t, run)
-    long = detects_long(t, run, rows)
+    rows = detects_rows(t, run)
     if max_slots is not None:
-        long = guard_slots(long, max_slots)
-    ph = detects_placeholders(t, run, rows)
-    base = [*run.scope, "facility_id", "task_code", "sys_sample_code", "sys_loc_code"]
-    cells = long.select(
-        *base, "sample_type_code", "sample_date", "x_coord", "y_coord",
-        F.col("converted_result_unit").alias("Units"), "slot",
-        F.col("chemical_name").alias("chem"),
-        "result_label",
-        plain_decimal("converted_result").alias("result_value"),
-        level_text().alias("screening_level"),
-        F.col("detected").alias("detect_flag"),
-        "exceed_flag",
-        F.lit(False).alias("_ph"),
+        rows = guard_slots(rows, max_slots)
+    rows = rows.select(
+        *run.scope, "facility_id", "task_code", "sys_sample_code", "sys_loc_code", "sample_type_code", "sample_date",
+        "x_coord", "y_coord", "slot", "_ph",
+        _shown("--", "converted_result_unit").alias("Units"),
+        _shown("No Detections", "chemical_name").alias("chem"),
+        _shown("--", "result_label").alias("result_label"),
+        _shown("", plain_decimal("converted_result")).alias("result_value"),
+        _shown("", level_text()).alias("screening_level"),
+        _shown("", "detected").alias("detect_flag"),
+        _shown("", "exceed_flag").alias("exceed_flag"),
         F.col("chemical_name").alias("_count_name"),
-        *layout(pad_name=True, pad_label=False, name="chemical_name"),
-    )
-    ph_cells = ph.select(
-        *base, F.lit("N").alias("sample_type_code"), "sample_date", "x_coord", "y_coord",
-        F.lit("--").alias("Units"), F.lit(None).cast("int").alias("slot"),
-        F.lit("No Detections").alias("chem"), F.lit("--").alias("result_label"), F.lit("").alias("result_value"),
-        F.lit("").alias("screening_level"), F.lit("").alias("detect_flag"), F.lit("").alias("exceed_flag"),
-        F.lit(True).alias("_ph"), F.lit(None).cast("string").alias("_count_name"),
-        *layout(pad_name=False, pad_label=False, bold=False),
+        *layout(pad_name=~F.col("_ph"), pad_label=False, name="chemical_name"),
     )
-    rows = cells.unionByName(ph_cells)
     rows = rows.withColumn("_type_code", F.col("sample_type_code"))
     rows = with_group_name(rows, run).withColumns(_date_columns()).withColumn("sample_type_code", type_label())
     header = [
@@ -303,8 +338,13 @@ def detects_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | No
 
 
 def detects_wide(t: Tables, run: Run, legacy: bool = False, max_slots: int | None = None) -> DataFrame:
-    cells = detects_cells(t, run, legacy, max_slots)
-    return finish(cells, run, legacy, max_slots)
+    return finish(detects_cells(t, run, max_slots), run, legacy, max_slots)
+
+
+def site_labels(t: Tables, spec: ReportSpec) -> DataFrame:
+    """The detects labels of every site at once; each site's ``slots`` are as long as its highest slot."""
+    run = spec_run(t, spec)
+    return sized_labels(detects_cells(t, run), ["facility_id"], run).withColumnRenamed("Units", "units")
 
 
 # ---------------------------------------------------------------- fraction (R2)
@@ -322,11 +362,9 @@ def fraction_pass(t: Tables, run: Run) -> DataFrame:
     return attach_area(t, rows)
 
 
-def fraction_long(t: Tables, run: Run, rows: DataFrame | None = None) -> DataFrame:
+def fraction_long(t: Tables, run: Run) -> DataFrame:
     """Detections of one fraction with aliases, area names and slots by stored name."""
-    if rows is None:
-        rows = attach_area(t, detections_only(t, run, True, True, not run.legacy_levels))
-    v = pass_detections(rows)
+    v = attach_area(t, detections_only(t, run, True, True, not run.legacy_levels)).filter(is_detection())
     v = v.withColumns({"display_name": F.coalesce("parameter", "chemical_name"), "_lname": F.lower("chemical_name")})
     v = number_slots(v, [*run.scope, *FRACTION_SLOT_KEYS], FRACTION_SLOT_ORDER)
     return v.drop("_lname")
@@ -337,61 +375,46 @@ def attach_area(t: Tables, v: DataFrame) -> DataFrame:
     return v.join(sub, ["facility_id", "subfacility_code"], "left").withColumn("loc_name", cut("loc_name"))
 
 
-def fraction_placeholders(
-    t: Tables, run: Run, legacy: bool = False, rows: DataFrame | None = None, no_detected_set: bool = False
-) -> DataFrame:
-    """``All ND`` rows of normal samples without a detection in the fraction.
+def fraction_rows(t: Tables, run: Run, legacy: bool = False, no_detected_set: bool = False) -> DataFrame:
+    """Detections of the fraction, and ``All ND`` rows of normal samples without one, in one stream.
 
     The old procedure read non-detects of every fraction (``legacy``) and,
     with no event list, split a NULL list for its detected set, leaving it
     empty (``no_detected_set``).
     """
-    rows = rows if rows is not None else fraction_pass(t, run)
-    src = pass_nd_sources(rows, run, fraction=not legacy)
+    rows = fraction_pass(t, run).withColumns(
+        {"status": placeholder_status(run.hide_unvalidated), "display_name": F.coalesce("parameter", "chemical_name")}
+    )
+    ph = is_nd_source(fraction=not legacy) & F.col("sys_sample_code").isNotNull()
     if not no_detected_set:
-        src = src.filter(~F.col("_sample_detected"))
-    return src.filter(F.col("sys_sample_code").isNotNull()).select(
-        *run.scope, "facility_id", "subfacility_name", "task_code", "sys_sample_code", "sys_loc_code", "loc_name",
-        "sample_type_code", "sample_date", "x_coord", "y_coord", "status",
-    ).distinct()
+        ph = ph & ~F.col("_sample_detected")
+    return number_with_placeholders(
+        rows, is_detection(), ph, run, FRACTION_SLOT_KEYS, FRACTION_SLOT_ORDER,
+        [*PLACEHOLDER_COLUMNS, "subfacility_name", "loc_name"],
+    ).withColumns({"display_name": _shown("All ND", "display_name"), "result_label": _shown(F.col("status"), "result_label")})
 
 
 def fraction_cells(
     t: Tables, run: Run, legacy: bool = False, max_slots: int | None = None, no_task_list: bool = False
 ) -> Cells:
     """R2: names (aliases) and labels padded; K counts ``All ND`` rows too."""
-    rows = fraction_pass(t, run)
-    long = fraction_long(t, run, rows)
-    ph = fraction_placeholders(t, run, legacy, rows, no_detected_set=legacy and no_task_list)
-    cols = [
-        *run.scope, "facility_id", "subfacility_name", "task_code", "sys_sample_code", "sys_loc_code", "loc_name",
-        "sample_type_code", "sample_date", "x_coord", "y_coord",
-    ]
-    detail = long.select(
-        *cols, F.col("converted_result_unit").alias("Units"), "slot", F.col("display_name").alias("name"),
-        "result_label", "converted_result", "action_level", "detected", "exceed_flag", F.lit(False).alias("_ph"),
-    )
-    ph_rows = ph.select(
-        *cols, F.lit("--").alias("Units"), F.lit(None).cast("int").alias("slot"), F.lit("All ND").alias("name"),
-        F.col("status").alias("result_label"), F.lit(None).cast("decimal(38,12)").alias("converted_result"),
-        F.lit(None).cast("decimal(38,12)").alias("action_level"), F.lit("").alias("detected"),
-        F.lit("").alias("exceed_flag"), F.lit(True).alias("_ph"),
-    )
-    rows = detail.unionByName(ph_rows)
+    rows = fraction_rows(t, run, legacy, no_detected_set=legacy and no_task_list)
     if max_slots is not None:
         rows = guard_slots(rows, max_slots)
     # Placeholder status texts widen the location's labels although the
     # placeholder cell itself shows '--'.
     cells = rows.select(
-        *cols, "Units", "slot", "_ph", F.col("name").alias("_count_name"),
-        F.col("name").alias("chem"),
-        F.when(F.col("_ph"), F.lit("--")).otherwise(F.col("result_label")).alias("result_label"),
-        *layout(pad_name=True, pad_label=~F.col("_ph"), bold=~F.col("_ph") & (F.col("exceed_flag") == F.lit("1")),
-                name="name", label="result_label"),
-        F.when(F.col("_ph"), F.lit("")).otherwise(plain_decimal("converted_result")).alias("result_value"),
-        F.when(F.col("_ph"), F.lit("")).otherwise(level_text()).alias("screening_level"),
-        F.col("detected").alias("detect_flag"),
-        "exceed_flag",
+        *run.scope, "facility_id", "subfacility_name", "task_code", "sys_sample_code", "sys_loc_code", "loc_name",
+        "sample_type_code", "sample_date", "x_coord", "y_coord", "slot", "_ph",
+        _shown("--", "converted_result_unit").alias("Units"),
+        F.col("display_name").alias("_count_name"),
+        F.col("display_name").alias("chem"),
+        _shown("--", "result_label").alias("result_label"),
+        *layout(pad_name=True, pad_label=~F.col("_ph"), name="display_name", label="result_label"),
+        _shown("", plain_decimal("converted_result")).alias("result_value"),
+        _shown("", level_text()).alias("screening_level"),
+        _shown("", "detected").alias("detect_flag"),
+        _shown("", "exceed_flag").alias("exceed_flag"),
     )
     cells = with_group_name(cells.withColumn("_type_code", F.col("sample_type_code")), run)
     cells = cells.withColumns(_date_columns())
@@ -435,23 +458,14 @@ def details_pass(t: Tables, run: Run) -> DataFrame:
     and ``_sample_has_detail`` samples that have one."""
     rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="starts", detects=None)
     v = view_rows(t, run, rows, coords_how="inner")
-    is_detail = detect_filter("by_run", run)
-    v = v.withColumn("_is_detail", is_detail)
+    v = v.withColumn("_is_detail", detect_filter("by_run", run))
     return sample_pass(v, run, {"_sample_has_detail": F.col("_is_detail")})
 
 
-def sample_roster(t: Tables, run: Run, rows: DataFrame | None = None) -> DataFrame:
+def sample_roster(t: Tables, run: Run) -> DataFrame:
     """Every eligible sample of the group, detected or not, with chosen coordinates."""
-    rows = rows if rows is not None else details_pass(t, run)
-    return rows.select(*run.scope, *ROSTER_COLUMNS).distinct()
-
-
-def details_rows(t: Tables, run: Run, rows: DataFrame | None = None) -> DataFrame:
-    """Detections (and non-detects unless detections only) with a coordinate, numbered."""
-    rows = rows if rows is not None else details_pass(t, run)
-    v = rows.filter(F.col("_is_detail")).withColumn("_lname", F.lower("chemical_name"))
-    v = number_slots(v, [*run.scope, *DETAIL_SLOT_KEYS], DETAIL_SLOT_ORDER)
-    return v.drop("_lname")
+    rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="starts", detects=None)
+    return attach_coordinates(rows, t.coordinate, run.coord, "inner").select(*run.scope, *ROSTER_COLUMNS).distinct()
 
 
 DETAILS_COLUMNS = (
@@ -461,40 +475,36 @@ DETAILS_COLUMNS = (
 )
 
 
-def report_details(t: Tables, run: Run, legacy: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The roster and the unpadded long table of the detects-and-non-detects report."""
-    passed = details_pass(t, run)
-    roster = sample_roster(t, run, passed)
-    rows = details_rows(t, run, passed)
-    detail = rows.select(
+def report_details(t: Tables, run: Run, legacy: bool = False) -> DataFrame:
+    """The unpadded long table of the detects-and-non-detects report.
+
+    Detections (and non-detects unless detections only) with a coordinate,
+    numbered, and a placeholder for each roster sample that has none.
+    """
+    rows = number_with_placeholders(
+        details_pass(t, run), F.col("_is_detail"), ~F.col("_sample_has_detail"), run, DETAIL_SLOT_KEYS, DETAIL_SLOT_ORDER,
+        ROSTER_COLUMNS,
+    )
+    long = rows.select(
         *run.scope, "facility_id", "task_code", "sys_sample_code", "sys_loc_code", "sample_type_code", "fraction",
-        "sample_date", "x_coord", "y_coord", "slot", "chemical_name", "result_label",
-        F.col("converted_result").alias("result_value"), "action_level", F.col("detected").alias("detect_flag"),
-        "exceed_flag", "converted_result_unit", F.lit(False).alias("is_placeholder"),
+        "sample_date", "x_coord", "y_coord", "slot", "chemical_name",
+        _shown("No Detections", "result_label").alias("result_label"), F.col("converted_result").alias("result_value"),
+        "action_level", _shown("0", "detected").alias("detect_flag"), _shown("", "exceed_flag").alias("exceed_flag"),
+        "converted_result_unit", F.col("_ph").alias("is_placeholder"),
     )
-    # Roster samples with no long-table row receive a placeholder.
-    missing = passed.filter(~F.col("_sample_has_detail")).select(*run.scope, *ROSTER_COLUMNS).distinct()
-    if legacy:
-        # The old placeholders took event, sample code, type and fraction
-        # from the unmatched side, so all four are NULL.
-        missing = missing.withColumns(
-            {c: F.lit(None).cast("string") for c in ("task_code", "sys_sample_code", "sample_type_code")}
-        ).distinct()
-    ph = missing.select(
-        *run.scope, "facility_id", "task_code", "sys_sample_code", "sys_loc_code", "sample_type_code",
-        F.lit(None).cast("string").alias("fraction"), "sample_date", "x_coord", "y_coord",
-        F.lit(None).cast("int").alias("slot"), F.lit(None).cast("string").alias("chemical_name"),
-        F.lit("No Detections").alias("result_label"), F.lit(None).cast("decimal(38,12)").alias("result_value"),
-        F.lit(None).cast("decimal(38,12)").alias("action_level"), F.lit("0").alias("detect_flag"),
-        F.lit("").alias("exceed_flag"), F.lit(None).cast("string").alias("converted_result_unit"),
-        F.lit(True).alias("is_placeholder"),
+    if not legacy:
+        return long
+    # The old placeholders took event, sample code, type and fraction from
+    # the unmatched side, so all four are NULL and samples fall together.
+    ph = long.filter("is_placeholder").withColumns(
+        {c: F.lit(None).cast("string") for c in ("task_code", "sys_sample_code", "sample_type_code")}
     )
-    return roster, detail.unionByName(ph)
+    return long.filter(~F.col("is_placeholder")).unionByName(ph.distinct())
 
 
 def detects_nds_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | None = None) -> Cells:
     """R3: one row per sample and fraction; names and labels padded."""
-    _, long = report_details(t, run, legacy)
+    long = report_details(t, run, legacy)
     if max_slots is not None:
         long = guard_slots(long, max_slots)
     ph = F.col("is_placeholder")
@@ -542,7 +552,7 @@ def depth_long(t: Tables, run: Run) -> DataFrame:
     """Every group result by location, date, type and depth; a name keeps its slot across dates."""
     rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="starts", detects=None)
     v = view_rows(t, run, rows).withColumn("sample_depth", depth_label())
-    return rank_depth_slots(v, [*run.scope, *DEPTH_RANK_KEYS])
+    return rank_depth_slots(v, [*run.scope, *DEPTH_RANK_KEYS], names=rows)
 
 
 def depth_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | None = None) -> Cells:
@@ -631,7 +641,7 @@ def fraction_report(t: Tables, spec: ReportSpec) -> DataFrame:
 def detects_nds_report(t: Tables, spec: ReportSpec) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Roster, long table and label table."""
     run = run_for(t, spec)
-    roster, long = report_details(t, run, spec.legacy)
+    roster, long = sample_roster(t, run), report_details(t, run, spec.legacy)
     wide = detects_nds_wide(t, run, spec.legacy, spec.max_slots)
     return roster, long, wide
 

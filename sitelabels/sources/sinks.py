@@ -66,6 +66,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def complete_runs(spark: SparkSession, target: str) -> list[str]:
     """Run ids under ``target`` whose write committed, oldest first."""
     fs, root, jvm = _fs(spark, target)

@@ -1,9 +1,14 @@
 """Base tables: declared schemas, normalisation of codes, and staging.
 
-A source is a folder holding one Parquet dataset per table, named
-``<table>.parquet`` (a file or a folder of part files). Tables are read
-with their declared schema, so a drifting file fails loudly instead of
-silently changing types.
+A source is one of three (:func:`open_tables` tells them apart):
+
+* a raw folder with one Parquet dataset per table, named ``<table>.parquet``
+  (a file or a folder of part files);
+* a folder of stored tables, made by :func:`stage_tables`;
+* the name of a schema whose catalog tables :func:`register_tables` made.
+
+Tables are read with their declared schema, so a drifting file fails loudly
+instead of silently changing types.
 
 Normalising codes here, once, keeps every later comparison a plain
 equality. Staging the normalised tables (:func:`stage_tables`) partitioned
@@ -15,13 +20,14 @@ the raw files cannot do.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass, field
 
-from dataclasses import dataclass, field, fields
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelabels.functions.codes import code, unit
+from sitelabels.sources.sinks import RUN_PREFIX, complete_runs, mark_complete, new_run_id, path_exists
 
 SCHEMAS: dict[str, str] = {
     "dt_result": (
@@ -53,6 +59,10 @@ SCHEMAS: dict[str, str] = {
         "show_unvalidated_yn string, requested_at timestamp_ntz"
     ),
 }
+SCHEMAS["standing_requests"] = SCHEMAS["report_requests"]
+
+# Tables a source may lack: only the jobs over requests need them.
+OPTIONAL_TABLES = ("report_requests", "standing_requests")
 
 # Code columns compared ignoring case and trailing blanks: upper-cased.
 CODE_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -69,7 +79,6 @@ CODE_COLUMNS: dict[str, tuple[str, ...]] = {
     "dt_location": ("sys_loc_code", "subfacility_code"),
     "dt_coordinate": ("sys_loc_code", "coord_type_code"),
     "dt_subfacility": ("subfacility_code",),
-    "report_requests": (),
 }
 
 # Unit columns: lower-cased.
@@ -131,6 +140,7 @@ class Tables:
     coordinate: DataFrame
     subfacility: DataFrame
     requests: DataFrame | None = None
+    standing: DataFrame | None = None
     _checked: dict = field(default_factory=dict, repr=False)
 
     def lookup(self, name: str) -> DataFrame:
@@ -160,70 +170,108 @@ TABLE_FIELDS = {
     "coordinate": "dt_coordinate",
     "subfacility": "dt_subfacility",
     "requests": "report_requests",
+    "standing": "standing_requests",
 }
 
 
-def load_tables(spark: SparkSession, source: str, with_requests: bool = True) -> Tables:
-    """Read every base table of ``source`` with its schema and normalise its codes."""
+def _read_all(read) -> Tables:
+    """Tables from ``read(name)``; an optional table that does not exist is None."""
     frames = {}
     for attr, name in TABLE_FIELDS.items():
-        if name == "report_requests" and not with_requests:
+        try:
+            frames[attr] = read(name)
+        except AnalysisException as e:
+            if name not in OPTIONAL_TABLES or e.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
             frames[attr] = None
-            continue
-        frames[attr] = normalise(read_table(spark, source, name), name)
     return Tables(**frames)
 
 
+def load_tables(spark: SparkSession, source: str) -> Tables:
+    """Read every base table of a raw folder with its schema and normalise its codes."""
+    return _read_all(lambda name: normalise(read_table(spark, source, name), name))
+
+
+def stored_schema(name: str) -> str:
+    """Columns of a stored table: the base table's, and the code that group names are matched by."""
+    return SCHEMAS[name] + (", grp_code string" if name == "method_group_members" else "")
+
+
+def stored_columns(name: str) -> list[str]:
+    return re.findall(r"(\w+) \w+(?:\(\d+,\d+\))?(?:,|$)", stored_schema(name))
+
+
 def stage_tables(tables: Tables, target: str) -> str:
     """Store the normalised tables under ``target`` for later report runs.
 
     Each staging is a new version ``<target>/run=<id>``, marked complete
     once every table is stored; nothing earlier is deleted. Site tables are
-    partitioned by ``facility_id``. Read the latest complete version with
+    partitioned by ``facility_id``: rows are gathered by site, so the number
+    of files follows the data, and adaptive execution splits a large site
+    over several tasks. Read the latest complete version with
     :func:`load_staged`. Returns the version's folder.
     """
-    from sitelabels.sources.sinks import RUN_PREFIX, mark_complete, new_run_id
-
     folder = f"{target.rstrip('/')}/{RUN_PREFIX}{new_run_id()}"
-    for f in fields(Tables):
-        if f.name.startswith("_"):
-            continue
-        df = getattr(tables, f.name)
+    for attr, name in TABLE_FIELDS.items():
+        df = getattr(tables, attr)
         if df is None:
             continue
-        name = TABLE_FIELDS[f.name]
-        writer = df.write.mode("errorifexists")
         if name in SITE_TABLES:
-            # No repartition by site: a large site would land in one task.
-            # Each task writes its own rows into the site folders instead.
-            writer = df.sortWithinPartitions("facility_id").write.mode("errorifexists").partitionBy("facility_id")
-        writer.parquet(table_path(folder, name))
-    mark_complete(df.sparkSession, folder)
+            writer = df.hint("rebalance", "facility_id").write.partitionBy("facility_id")
+        else:
+            writer = df.write
+        writer.mode("errorifexists").parquet(table_path(folder, name))
+    mark_complete(tables.result.sparkSession, folder)
     return folder
 
 
 def load_staged(spark: SparkSession, target: str) -> Tables:
     """Read the latest complete staging of :func:`stage_tables`, codes normalised."""
-    from sitelabels.sources.sinks import RUN_PREFIX, complete_runs
-
     runs = complete_runs(spark, target)
     if not runs:
         raise FileNotFoundError(f"no complete staging under {target}")
     folder = f"{target.rstrip('/')}/{RUN_PREFIX}{runs[-1]}"
-    frames = {}
-    for attr, name in TABLE_FIELDS.items():
+    return _read_all(
+        lambda name: spark.read.schema(stored_schema(name)).parquet(table_path(folder, name)).select(*stored_columns(name))
+    )
+
+
+def register_tables(spark: SparkSession, folder: str, schema: str) -> None:
+    """Make the tables stored in ``folder`` (from :func:`stage_tables`) the catalog tables of ``schema``.
+
+    The catalog tables only point at the stored files, so replacing an
+    earlier registration deletes no data. A table of the same name that
+    owns its files is left alone and fails the run.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{_quoted(folder)}/catalog'")
+    for name in TABLE_FIELDS.values():
+        full = f"`{schema}`.`{name}`"
+        if spark.catalog.tableExists(full):
+            if spark.catalog.getTable(full).tableType != "EXTERNAL":
+                raise ValueError(f"{full} owns its files and is not replaced")
+            spark.sql(f"DROP TABLE {full}")
         path = table_path(folder, name)
-        try:
-            df = spark.read.parquet(path)
-        except Exception:
-            if name == "report_requests":
-                frames[attr] = None
-                continue
-            raise
-        cols = [c for c in _schema_columns(name)] + (["grp_code"] if name == "method_group_members" else [])
-        frames[attr] = df.select(*cols)
-    return Tables(**frames)
+        if name in OPTIONAL_TABLES and not path_exists(spark, path):
+            continue
+        by_site = "PARTITIONED BY (facility_id)" if name in SITE_TABLES else ""
+        spark.sql(f"CREATE TABLE {full} ({stored_schema(name)}) USING parquet {by_site} LOCATION '{_quoted(path)}'")
+        if by_site:
+            spark.catalog.recoverPartitions(full)
+
+
+def _quoted(path: str) -> str:
+    return path.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def load_catalog(spark: SparkSession, schema: str) -> Tables:
+    """Read the catalog tables of ``schema`` (from :func:`register_tables`), codes normalised."""
+    return _read_all(lambda name: spark.table(f"`{schema}`.`{name}`").select(*stored_columns(name)))
 
 
-def _schema_columns(name: str) -> list[str]:
-    return re.findall(r"(\w+) \w+(?:\(\d+,\d+\))?(?:,|$)", SCHEMAS[name])
+def open_tables(spark: SparkSession, source: str) -> Tables:
+    """The base tables of a raw folder, a folder of stored tables or a catalog schema."""
+    if "/" not in source and spark.catalog.databaseExists(source):
+        return load_catalog(spark, source)
+    if complete_runs(spark, source):
+        return load_staged(spark, source)
+    return load_tables(spark, source)

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "dt_result", "dt_test", "dt_sample", "rt_analyte", "method_group_members", "dt_action_level_parameter",
-    "unit_factors", "dt_location", "dt_coordinate", "dt_subfacility", "report_requests",
+    "unit_factors", "dt_location", "dt_coordinate", "dt_subfacility", "report_requests", "standing_requests",
 )
 
 
