@@ -11,8 +11,6 @@ never hinted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +33,9 @@ VIEW_COLUMNS = (
     "interpreted_qualifiers",
 )
 
+#: What samples may bring along from their location.
+LOCATION_COLUMNS = ("loc_name", "subfacility_code", "x_coord", "y_coord", "_surveys")
+
 MEASURE = "decimal(38,12)"
 
 
@@ -47,15 +48,18 @@ def join_sample_results(
     """One row per result with its test, sample and analyte (inner joins).
 
     Pre-filtered ``result``/``test``/``sample`` frames may be passed so the
-    filters run before the shuffles.
+    filters run before the shuffles; what :data:`LOCATION_COLUMNS` the samples
+    carry is kept.
     """
     r = result if result is not None else t.result
     te = (test if test is not None else t.test).select(
         "facility_id", "test_id", "sample_id", "analytic_method", "fraction"
     )
-    s = (sample if sample is not None else t.sample).select(
+    s = sample if sample is not None else t.sample
+    located = [c for c in LOCATION_COLUMNS if c in s.columns]
+    s = s.select(
         "facility_id", "sample_id", "sys_sample_code", "sys_loc_code", "task_code", "sample_type_code",
-        "matrix_code", "sample_date", "start_depth", "end_depth",
+        "matrix_code", "sample_date", "start_depth", "end_depth", *located,
     )
     analytes = t.lookup("analyte").select("cas_rn", "chemical_name")
     joined = (
@@ -63,7 +67,7 @@ def join_sample_results(
         .join(s, ["facility_id", "sample_id"])
         .join(analytes, "cas_rn")
     )
-    return joined.select(*SAMPLE_RESULT_COLUMNS)
+    return joined.select(*SAMPLE_RESULT_COLUMNS, *located)
 
 
 def convert_units(
@@ -85,11 +89,11 @@ def convert_units(
     f = factors.select(F.col("from_unit").alias("_from"), F.col("to_unit").alias("_to"), F.col("factor").alias("_factor"))
     if isinstance(target, str):
         tgt = norm_unit(target)
-        f = F.broadcast(f.filter(F.col("_to") == F.lit(tgt)).drop("_to").distinct())
+        f = f.filter(F.col("_to") == F.lit(tgt)).drop("_to").distinct()
         joined = df.join(f, df[unit] == f["_from"], "left")
         target_col = F.lit(tgt)
     else:
-        f = F.broadcast(f.distinct())
+        f = f.distinct()
         joined = df.join(f, (df[unit] == f["_from"]) & (target == f["_to"]), "left")
         target_col = target
     has = F.col("_factor").isNotNull()
@@ -110,27 +114,13 @@ def coordinates_of_type(coords: DataFrame, coord_type: str) -> DataFrame:
     )
 
 
-def attach_coordinates(
-    df: DataFrame, coords: DataFrame, coord_type: str | Column, how: str = "left"
-) -> DataFrame:
+def attach_coordinates(df: DataFrame, coords: DataFrame, coord_type: str, how: str = "left") -> DataFrame:
     """Attach ``x_coord``/``y_coord`` of one coordinate type.
 
     ``inner`` drops rows whose location lacks that type; a location with
     several rows of the type repeats the row once per coordinate row.
-    ``coord_type`` is a type code or a column holding each row's type.
     """
-    if isinstance(coord_type, str):
-        c = coordinates_of_type(coords, coord_type)
-        return df.join(c, ["facility_id", "sys_loc_code"], how)
-    c = coords.select(
-        F.col("facility_id").alias("_cf"),
-        F.col("sys_loc_code").alias("_cl"),
-        F.col("coord_type_code").alias("_ct"),
-        "x_coord",
-        "y_coord",
-    )
-    cond = (df["facility_id"] == c["_cf"]) & (df["sys_loc_code"] == c["_cl"]) & (coord_type == c["_ct"])
-    return df.join(c, cond, how).drop("_cf", "_cl", "_ct")
+    return df.join(coordinates_of_type(coords, coord_type), ["facility_id", "sys_loc_code"], how)
 
 
 def attach_location(df: DataFrame, location: DataFrame) -> DataFrame:
@@ -141,17 +131,16 @@ def attach_location(df: DataFrame, location: DataFrame) -> DataFrame:
 
 def results_view(
     t: Tables,
-    units: str | Column,
-    coord_type: str | Column,
-    base: DataFrame | None = None,
+    units: str,
+    coord_type: str,
 ) -> DataFrame:
-    """One flat row per result with location, chosen coordinates and converted value."""
-    rows = base if base is not None else join_sample_results(t)
-    rows = attach_location(rows, t.location)
-    rows = attach_coordinates(rows, t.coordinate, coord_type, "left")
-    rows = convert_units(rows, units, t.lookup("factors"))
-    keep = [c for c in VIEW_COLUMNS] + [c for c in rows.columns if c not in VIEW_COLUMNS and c not in SAMPLE_RESULT_COLUMNS]
-    return rows.select(*keep)
+    """One flat row per result with location, chosen coordinates and converted value.
+
+    Locations and coordinates join the samples, so results never gather by location.
+    """
+    samples = attach_coordinates(attach_location(t.sample, t.location), t.coordinate, coord_type, "left")
+    rows = convert_units(join_sample_results(t, sample=samples), units, t.lookup("factors"))
+    return rows.select(*VIEW_COLUMNS)
 
 
 def attach_subfacility(locations: DataFrame, subfacility: DataFrame) -> DataFrame:
@@ -162,9 +151,3 @@ def attach_subfacility(locations: DataFrame, subfacility: DataFrame) -> DataFram
         .join(sub, ["facility_id", "subfacility_code"], "left")
         .select("facility_id", "sys_loc_code", "subfacility_code", "subfacility_name", cut("loc_name").alias("loc_name"))
     )
-
-
-def attach_area_names(df: DataFrame, subfacility: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Attach ``subfacility_name`` to rows carrying ``subfacility_code``; cut ``loc_name``."""
-    sub = subfacility.select("facility_id", "subfacility_code", "subfacility_name").distinct()
-    return df.join(sub, ["facility_id", "subfacility_code"], "left").withColumn("loc_name", cut("loc_name"))

@@ -44,7 +44,7 @@ def run_screening_levels(
     Returns ``scope + (param_code, action_level, action_level_unit)``.
     """
     chosen = runs.select(*scope, "_level_set", "_units").join(
-        F.broadcast(levels), F.col("_level_set") == F.col("action_level_code")
+        levels, F.col("_level_set") == F.col("action_level_code")
     )
     if not convert:
         return chosen.select(
@@ -67,7 +67,7 @@ def attach_screening_levels(df: DataFrame, levels: DataFrame, scope: Sequence[st
     A set with two rows for one analyte repeats the result once per row.
     """
     lv = levels.select(*scope, F.col("param_code").alias("cas_rn"), "action_level", "action_level_unit")
-    return df.join(F.broadcast(lv) if not scope else lv, [*scope, "cas_rn"], "left")
+    return df.join(lv, [*scope, "cas_rn"], "left")
 
 
 def detected(c: str = "detect_flag") -> Column:
@@ -86,7 +86,3 @@ def exceeds(units: str | Column, value: str = "converted_result", unit: str = "c
         & (F.col(value) >= F.col("action_level"))
     )
     return F.when(F.coalesce(hit, F.lit(False)), F.lit("1")).otherwise(F.lit("0"))
-
-
-def flag_exceedances(df: DataFrame, units: str | Column) -> DataFrame:
-    return df.withColumns({"detected": detected(), "exceed_flag": exceeds(units)})

@@ -43,10 +43,6 @@ def reportable(mode: str = "exact", c: str = "reportable_result") -> Column:
     raise ValueError(f"unknown reportable mode {mode!r}")
 
 
-def filter_reportable(df: DataFrame, mode: str = "exact") -> DataFrame:
-    return df.filter(reportable(mode))
-
-
 def filter_target_results(df: DataFrame) -> DataFrame:
     """Keep target analytes; drop surrogates, internal standards and TICs."""
     return df.filter(F.col("result_type_code").isin(list(RESULT_TYPES_KEPT)))
@@ -60,13 +56,6 @@ def detect_mode(mode: str, c: str = "detect_flag") -> Column:
     return F.coalesce(F.col(c).isin(list(DETECT_MODES[mode])), F.lit(False))
 
 
-def filter_detects(df: DataFrame, mode: str) -> DataFrame:
-    """Detections, non-detects or both; ``all`` keeps every flag, NULL included."""
-    if mode == "all":
-        return df
-    return df.filter(detect_mode(mode))
-
-
 def fraction_kept(dissolved: bool | Column, c: str = "fraction") -> Column:
     """Total (``T`` or not-applicable ``N``) or dissolved rows of a fraction report."""
     folded = fold_fraction(c)
@@ -75,11 +64,6 @@ def fraction_kept(dissolved: bool | Column, c: str = "fraction") -> Column:
     return F.coalesce(folded == F.when(dissolved, F.lit("D")).otherwise(F.lit("T")), F.lit(False))
 
 
-def filter_fraction(df: DataFrame, t_or_d: str) -> DataFrame:
-    """``T`` (any case) keeps total rows; any other value keeps dissolved rows."""
-    return df.filter(fraction_kept(norm_text(t_or_d) != "T"))
-
-
 def list_filter(c: str | Column, values: str | None) -> Column:
     """Membership in a pipe-delimited list; a NULL list keeps nothing."""
     items = parse_list(values)
@@ -105,13 +89,13 @@ def select_tasks(sample: DataFrame, codes: str | None, facility: int | None = No
     return s.select("facility_id", "task_code").distinct()
 
 
-def number_tasks(tasks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def number_tasks(tasks: DataFrame) -> DataFrame:
     """1-based ``task_id`` per site in event-code order.
 
     The window is partitioned by site: the number of events of one site is
     small whatever the data volume.
     """
-    w = Window.partitionBy(*scope, "facility_id").orderBy("task_code")
+    w = Window.partitionBy("facility_id").orderBy("task_code")
     return tasks.withColumn("task_id", F.row_number().over(w).cast("int"))
 
 
@@ -132,64 +116,36 @@ def resolve_method_group(
         if not names:
             return m.limit(0).select("grp_name", "analytic_method", "fraction", "cas_rn", "parameter")
         wanted = analytes.filter(F.upper(F.col("chemical_name")).isin(names)).select("cas_rn").distinct()
-        m = m.join(F.broadcast(wanted), "cas_rn", "left_semi")
+        m = m.join(wanted, "cas_rn", "left_semi")
     elif group is None:
         raise ValueError("give an analyte group, a name list or both")
     return m.select("grp_name", "analytic_method", "fraction", "cas_rn", "parameter").distinct()
 
 
-def member_keys(members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Distinct ``(method, fraction, cas_rn)`` membership keys of a resolved group."""
-    return members.select(*scope, "analytic_method", "fraction", "cas_rn").distinct()
-
-
-def group_member_filter(df: DataFrame, members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def group_member_filter(df: DataFrame, members: DataFrame) -> DataFrame:
     """Keep rows whose (method, folded fraction, analyte) belongs to the group.
 
     Only the result side is folded, so a member coded ``N`` never matches.
     A semi-join: membership never repeats a result.
     """
-    keys = member_keys(members, scope).withColumnRenamed("fraction", "_member_fraction")
+    keys = members.select("analytic_method", F.col("fraction").alias("_folded_fraction"), "cas_rn").distinct()
     rows = df.withColumn("_folded_fraction", fold_fraction("fraction"))
-    cond = [rows[c] == keys[c] for c in (*scope, "analytic_method", "cas_rn")]
-    cond.append(rows["_folded_fraction"] == keys["_member_fraction"])
-    joined = rows.join(F.broadcast(keys) if not scope else keys, cond, "left_semi")
-    return joined.drop("_folded_fraction")
+    return rows.join(keys, ["analytic_method", "_folded_fraction", "cas_rn"], "left_semi").drop("_folded_fraction")
 
 
-def join_method_group(df: DataFrame, members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def join_method_group(df: DataFrame, members: DataFrame) -> DataFrame:
     """Join rows to their group member rows (alias and stored group name attached).
 
     One row per row and matching member row; the fraction returned is the
     row's own normalised code.
     """
     m = members.select(
-        *scope,
-        "analytic_method",
-        F.col("fraction").alias("_member_fraction"),
-        "cas_rn",
-        "grp_name",
-        "parameter",
+        "analytic_method", F.col("fraction").alias("_folded_fraction"), "cas_rn", "grp_name", "parameter"
     )
     rows = df.withColumn("_folded_fraction", fold_fraction("fraction"))
-    joined = rows.join(
-        F.broadcast(m) if not scope else m,
-        [*scope, "analytic_method", "cas_rn"],
-        "inner",
-    ).filter(F.col("_folded_fraction") == F.col("_member_fraction"))
-    return joined.drop("_folded_fraction", "_member_fraction")
-
-
-def join_tasks(df: DataFrame, tasks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Keep rows of the numbered events and attach ``task_id``; NULL events drop out.
-
-    For a request batch the event table also carries ``request_id``: the
-    join is where a result meets every request that wants its event.
-    """
-    on = [c for c in (*scope, "facility_id", "task_code") if c in df.columns]
-    return df.join(tasks.select(*scope, "facility_id", "task_code", "task_id"), on)
+    return rows.join(m, ["analytic_method", "_folded_fraction", "cas_rn"]).drop("_folded_fraction")
 
 
-def expand_list(df: DataFrame, column: str, out: str) -> DataFrame:
-    """One row per distinct item of a pipe-delimited list column; a NULL list gives none."""
-    return df.withColumn(out, F.explode(F.array_distinct(split_list(column))))
+def join_tasks(df: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Keep rows of the numbered events and attach ``task_id``; NULL events drop out."""
+    return df.join(tasks.select("facility_id", "task_code", "task_id"), ["facility_id", "task_code"])

@@ -309,7 +309,7 @@ def sample_exceedances(spark: SparkSession, source: str, spec: ReportSpec = GW_V
     """Every site's qualifying detections with their screening level and exceedance flag."""
     t = _tables(spark, source)
     run = spec_run(t, spec)
-    rows = base_rows(t, run, types=R.SAMPLE_TYPES, reportable_mode="exact", detects="detects")
+    rows = base_rows(t, run, types=R.SAMPLE_TYPES, reportable_mode="exact", detects="detects", coords="left")
     return view_rows(t, run, rows).select(
         "facility_id", "sys_sample_code", "sys_loc_code", "task_code", "sample_type_code", "cas_rn", "chemical_name",
         "converted_result", "converted_result_unit", "action_level", "exceed_flag",

@@ -26,9 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelabels.functions.text import cut, depth_label, plain_decimal
-from sitelabels.operators.joins import attach_coordinates
 from sitelabels.operators.placeholders import placeholder_status
-from sitelabels.operators.selection import number_tasks, select_tasks
 from sitelabels.operators.slots import (
     attach_widths,
     collect_cells,
@@ -43,7 +41,7 @@ from sitelabels.operators.slots import (
 )
 from sitelabels.sources.sinks import checkpoint_dir
 from sitelabels.operators.selection import fraction_kept
-from sitelabels.plans.runs import Run, base_rows, detect_filter, spec_run, spec_tasks, view_rows
+from sitelabels.plans.runs import Run, base_rows, detect_filter, spec_run, view_rows
 from sitelabels.sources.tables import Tables
 from sitelabels.spec import ReportSpec
 
@@ -122,7 +120,7 @@ def detects_pass(
     without a fraction filter); ``_sample_detected`` marks samples with a
     qualifying detection in it.
     """
-    rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="exact", detects="both", with_alias=with_alias)
+    rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="exact", detects="both", with_alias=with_alias, coords="left")
     v = view_rows(t, run, rows, check_unit=check_unit)
     v = v.withColumn("_in_fraction", fraction_kept(run.dissolved) if fraction else F.lit(True))
     detection = (F.col("detect_flag") == F.lit("Y")) & F.col("_in_fraction")
@@ -143,7 +141,9 @@ def detections_only(
     t: Tables, run: Run, fraction: bool = False, with_alias: bool = False, check_unit: bool = True
 ) -> DataFrame:
     """Qualifying detections alone, for a long table built without its placeholders."""
-    rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="exact", detects="detects", with_alias=with_alias)
+    rows = base_rows(
+        t, run, types=SAMPLE_TYPES, reportable_mode="exact", detects="detects", with_alias=with_alias, coords="left"
+    )
     v = view_rows(t, run, rows, check_unit=check_unit)
     return v.withColumn("_in_fraction", fraction_kept(run.dissolved) if fraction else F.lit(True))
 
@@ -456,16 +456,15 @@ ROSTER_COLUMNS = (
 def details_pass(t: Tables, run: Run) -> DataFrame:
     """Eligible rows with a coordinate, read once; ``_is_detail`` marks long-table rows
     and ``_sample_has_detail`` samples that have one."""
-    rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="starts", detects=None)
-    v = view_rows(t, run, rows, coords_how="inner")
+    v = view_rows(t, run, base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="starts", detects=None, coords="inner"))
     v = v.withColumn("_is_detail", detect_filter("by_run", run))
     return sample_pass(v, run, {"_sample_has_detail": F.col("_is_detail")})
 
 
 def sample_roster(t: Tables, run: Run) -> DataFrame:
     """Every eligible sample of the group, detected or not, with chosen coordinates."""
-    rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="starts", detects=None)
-    return attach_coordinates(rows, t.coordinate, run.coord, "inner").select(*run.scope, *ROSTER_COLUMNS).distinct()
+    rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="starts", detects=None, coords="inner")
+    return rows.select(*run.scope, *ROSTER_COLUMNS).distinct()
 
 
 DETAILS_COLUMNS = (
@@ -550,9 +549,11 @@ DEPTH_RANK_KEYS = ("facility_id", "sys_loc_code", "sample_type_code", "start_dep
 
 def depth_long(t: Tables, run: Run) -> DataFrame:
     """Every group result by location, date, type and depth; a name keeps its slot across dates."""
-    rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="starts", detects=None)
-    v = view_rows(t, run, rows).withColumn("sample_depth", depth_label())
-    return rank_depth_slots(v, [*run.scope, *DEPTH_RANK_KEYS], names=rows)
+    def rows(coords: str | None) -> DataFrame:
+        return base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="starts", detects=None, coords=coords)
+
+    v = view_rows(t, run, rows("left")).withColumn("sample_depth", depth_label())
+    return rank_depth_slots(v, [*run.scope, *DEPTH_RANK_KEYS], names=rows(None))
 
 
 def depth_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | None = None) -> Cells:

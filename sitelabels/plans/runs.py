@@ -5,6 +5,10 @@ values and fold into constant filters. For a batch of report requests they
 are columns: the events, group members and screening levels of every
 request become small keyed tables, and ``request_id`` joins every key, so
 all requests run in one distributed job rather than a driver loop.
+
+Whatever a row takes from its location is joined to the samples, before the
+results: a location with very many results then never gathers them in one
+task, and each join moves one row per sample.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitelabels.functions.codes import fold_fraction
 from sitelabels.functions.text import date_text, with_result_label
 from sitelabels.operators.joins import (
     attach_coordinates,
@@ -26,14 +31,13 @@ from sitelabels.operators.screening import attach_screening_levels, detected, ex
 from sitelabels.operators.selection import (
     DETECT_MODES,
     filter_facility,
+    filter_sample_types,
     fraction_kept,
     group_member_filter,
     join_method_group,
-    join_tasks,
-    number_tasks,
+    list_filter,
     reportable,
     resolve_method_group,
-    select_tasks,
 )
 from sitelabels.sources.tables import Tables
 from sitelabels.spec import ReportSpec
@@ -41,10 +45,14 @@ from sitelabels.spec import ReportSpec
 
 @dataclass
 class Run:
-    """Parameters of one report, or of many keyed by ``scope``."""
+    """Parameters of one report, or of many keyed by ``scope``.
+
+    ``events`` is a filter on the samples' events, or a table of each
+    request's events.
+    """
 
     scope: tuple[str, ...]
-    tasks: DataFrame
+    events: DataFrame | Column
     members: DataFrame
     levels: DataFrame
     units: str | Column
@@ -63,17 +71,12 @@ class Run:
         return [*self.scope, "facility_id"]
 
 
-def spec_tasks(t: Tables, spec: ReportSpec) -> DataFrame:
-    """The spec's events, numbered per site."""
-    return number_tasks(select_tasks(t.sample, spec.tasks, spec.facility))
-
-
-def spec_run(t: Tables, spec: ReportSpec, convert_levels: bool = True, tasks: DataFrame | None = None) -> Run:
+def spec_run(t: Tables, spec: ReportSpec, convert_levels: bool = True) -> Run:
     members = resolve_method_group(t.lookup("members"), t.lookup("analyte"), spec.group, spec.params)
     levels = screening_levels(t.lookup("levels"), t.lookup("factors"), spec.screening_level, spec.units, convert_levels)
     return Run(
         scope=(),
-        tasks=tasks if tasks is not None else spec_tasks(t, spec),
+        events=F.col("task_code").isNotNull() if spec.tasks is None else list_filter("task_code", spec.tasks),
         members=members,
         levels=levels,
         units=spec.unit,
@@ -101,6 +104,45 @@ def detect_filter(mode: str | None, run: Run) -> Column | None:
     return F.coalesce(F.col("detect_flag").isin(list(DETECT_MODES[mode])), F.lit(False))
 
 
+def locate_samples(t: Tables, run: Run, s: DataFrame, coords: str) -> DataFrame:
+    """Samples with their location's name, area and coordinates.
+
+    A request chooses its own coordinate type later (:func:`choose_survey`),
+    so samples of a batch carry the surveys of their location.
+    """
+    s = attach_location(s, t.location)
+    if not run.scope:
+        return attach_coordinates(s, t.coordinate, run.coord, coords)
+    surveys = t.coordinate.groupBy("facility_id", "sys_loc_code").agg(
+        F.collect_list(F.struct("coord_type_code", "x_coord", "y_coord")).alias("_surveys")
+    )
+    return s.join(surveys, ["facility_id", "sys_loc_code"], coords)
+
+
+def choose_survey(rows: DataFrame, coord: Column, coords: str) -> DataFrame:
+    """One row per survey of the wanted type; ``left`` keeps rows without one."""
+    spread = F.explode if coords == "inner" else F.explode_outer
+    chosen = F.filter("_surveys", lambda c: c["coord_type_code"] == coord)
+    return rows.withColumn("_survey", spread(chosen)).withColumns(
+        {c: F.col("_survey")[c] for c in ("x_coord", "y_coord")}
+    ).drop("_survey", "_surveys")
+
+
+def join_wanted(rows: DataFrame, run: Run, with_alias: bool) -> DataFrame:
+    """Each row once per request that wants its event and its analyte.
+
+    Events and group members are matched in one join, so no row is copied to
+    a request that wants other analytes of the same event.
+    """
+    names = ["grp_name", "parameter"] if with_alias else []
+    members = run.members.select(
+        *run.scope, "analytic_method", F.col("fraction").alias("_folded_fraction"), "cas_rn", *names
+    ).distinct()
+    wanted = run.events.select(*run.scope, "facility_id", "task_code").join(members, list(run.scope))
+    keys = ["facility_id", "task_code", "analytic_method", "_folded_fraction", "cas_rn"]
+    return rows.withColumn("_folded_fraction", fold_fraction("fraction")).join(wanted, keys).drop("_folded_fraction")
+
+
 def base_rows(
     t: Tables,
     run: Run,
@@ -110,44 +152,51 @@ def base_rows(
     detects: str | None,
     fraction: bool = False,
     with_alias: bool = False,
+    coords: str | None = None,
 ) -> DataFrame:
     """Joined sample/test/result/analyte rows of the run's events and analyte group.
 
     Filters on result and sample columns are written once here and pushed
     by the optimizer below the fact joins; the analyte pre-filter shrinks
-    the result side before its shuffle.
+    the result side before its shuffle. ``coords`` adds the location's name,
+    area and coordinates: ``left`` keeps samples without coordinates,
+    ``inner`` drops them.
     """
     r = t.result.filter(
         (F.col("result_type_code") == F.lit("TRG")) & reportable(reportable_mode)
     )
     if detects in DETECT_MODES:
         r = r.filter(detect_filter(detects, run))
-    group_analytes = run.members.select("cas_rn").distinct()
-    r = r.join(F.broadcast(group_analytes), "cas_rn", "left_semi")
-    s = t.sample.filter(F.col("sample_type_code").isin(list(types)) & F.col("task_code").isNotNull())
+    r = r.join(run.members.select("cas_rn").distinct(), "cas_rn", "left_semi")
+    s = filter_sample_types(t.sample, types)
     te = t.test
     if run.facility is not None:
         r, te, s = (filter_facility(x, run.facility) for x in (r, te, s))
+    if run.scope:
+        s = s.join(run.events.select("facility_id", "task_code").distinct(), ["facility_id", "task_code"], "left_semi")
+    else:
+        s = s.filter(run.events)
+    if coords:
+        s = locate_samples(t, run, s, coords)
     rows = join_sample_results(t, r, te, s)
-    rows = join_tasks(rows, run.tasks, run.scope)
-    if run.settings is not None:
-        rows = rows.join(run.settings, list(run.scope))
+    if run.scope:
+        rows = join_wanted(rows, run, with_alias).join(run.settings, list(run.scope))
+        if coords:
+            rows = choose_survey(rows, run.coord, coords)
+    elif with_alias:
+        rows = join_method_group(rows, run.members)
+    else:
+        rows = group_member_filter(rows, run.members)
     if detects == "by_run":
         rows = rows.filter(detect_filter(detects, run))
-    if with_alias:
-        rows = join_method_group(rows, run.members, run.scope)
-    else:
-        rows = group_member_filter(rows, run.members, run.scope)
     if fraction:
         rows = rows.filter(fraction_kept(run.dissolved))
     return rows
 
 
-def view_rows(t: Tables, run: Run, rows: DataFrame, coords_how: str = "left", check_unit: bool = True) -> DataFrame:
-    """Location, coordinates, converted values, screening levels and label text."""
-    v = attach_location(rows, t.location)
-    v = attach_coordinates(v, t.coordinate, run.coord, coords_how)
-    v = convert_units(v, run.units, t.lookup("factors"))
+def view_rows(t: Tables, run: Run, rows: DataFrame, check_unit: bool = True) -> DataFrame:
+    """Located rows with converted values, screening levels and label text."""
+    v = convert_units(rows, run.units, t.lookup("factors"))
     v = attach_screening_levels(v, run.levels, run.scope)
     exceed = exceeds(run.units) if check_unit else _legacy_exceeds()
     v = v.withColumns(
