@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelabels.functions.codes import fold_fraction, split_list
+from sitelabels.functions.codes import fold_fraction
 from sitelabels.operators.joins import join_sample_results
 from sitelabels.operators.selection import reportable
-from sitelabels.plans.batch import request_members, requests
+from sitelabels.plans.batch import listed_events, request_members, requests
 from sitelabels.sources.tables import Tables
 
 
@@ -39,10 +39,9 @@ def request_unit_gaps(t: Tables) -> DataFrame:
     ]
     rq = listed[0].unionByName(listed[1]) if len(listed) == 2 else listed[0]
     kinds = _detection_kinds(t)
-    wanted = rq.select("request_id", "facility_id", F.explode(F.array_distinct(split_list("task_codes"))).alias("task_code"))
     every = rq.filter(F.col("task_codes").isNull() & (F.col("report_kind") == "fraction")).select("request_id", "facility_id")
     # One join for both: a request of all events has no event of its own.
-    events = wanted.unionByName(every.withColumn("task_code", F.lit(None).cast("string")))
+    events = listed_events(rq).unionByName(every.withColumn("task_code", F.lit(None).cast("string")))
     events = events.withColumnRenamed("task_code", "_event")
     rows = kinds.join(events, "facility_id").filter(F.col("_event").isNull() | (F.col("_event") == F.col("task_code")))
     members = request_members(t, rq).select("request_id", "analytic_method", "fraction", "cas_rn").distinct()

@@ -7,11 +7,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from sitelabels.operators.placeholders import placeholder_status
 from sitelabels.plans import batch as B
 from sitelabels.plans import jobs
 from sitelabels.plans import reports as R
 from sitelabels.plans.runs import spec_run
 from sitelabels.sources.tables import load_tables
+from tests.fixtures import golden_rows, write_tables
 
 COLS = ["facility_id", "task_code", "sys_sample_code", "sys_loc_code", "slot", "chemical_name", "result_label",
         "converted_result", "action_level", "exceed_flag", "is_placeholder"]
@@ -20,9 +22,8 @@ COLS = ["facility_id", "task_code", "sys_sample_code", "sys_loc_code", "slot", "
 def single_long(t, kind, spec):
     if kind == "detects":
         run = spec_run(t, spec)
-        rows = R.detects_pass(t, run)
-        long = R.detects_long(t, run, rows).withColumn("is_placeholder", F.lit(False))
-        ph = R.detects_placeholders(t, run, rows).withColumns(
+        long = R.detects_long(t, run).withColumn("is_placeholder", F.lit(False))
+        ph = R.detects_placeholders(t, run).withColumns(
             {"result_label": F.lit("No Detections"), "slot": F.lit(None).cast("int"),
              "chemical_name": F.lit(None).cast("string"), "converted_result": F.lit(None).cast("decimal(38,12)"),
              "action_level": F.lit(None).cast("decimal(38,12)"), "exceed_flag": F.lit(None).cast("string")})
@@ -30,14 +31,17 @@ def single_long(t, kind, spec):
     if kind == "fraction":
         run = spec_run(t, spec)
         long = R.fraction_long(t, run).withColumns({"is_placeholder": F.lit(False), "chemical_name": F.col("display_name")})
-        ph = R.fraction_placeholders(t, run).withColumns(
+        src = R.fraction_pass(t, run).filter(
+            R.is_nd_source() & ~F.col("_sample_detected") & F.col("sys_sample_code").isNotNull()
+        ).withColumn("status", placeholder_status(run.hide_unvalidated))
+        ph = src.select(*R.PLACEHOLDER_COLUMNS, "subfacility_name", "loc_name").distinct().withColumns(
             {"result_label": F.col("status"), "slot": F.lit(None).cast("int"), "chemical_name": F.lit("All ND"),
              "converted_result": F.lit(None).cast("decimal(38,12)"),
              "action_level": F.lit(None).cast("decimal(38,12)"), "exceed_flag": F.lit(None).cast("string"),
              "is_placeholder": F.lit(True)})
         return long.select(*COLS).unionByName(ph.select(*COLS))
     if kind == "detects_nds":
-        _, long = R.report_details(t, spec_run(t, spec))
+        long = R.report_details(t, spec_run(t, spec))
         return long.withColumn("converted_result", F.col("result_value")).select(*COLS)
     long = R.depth_long(t, spec_run(t, spec)).withColumns(
         {"is_placeholder": F.lit(False), "sys_sample_code": F.lit(None).cast("string")})
@@ -67,3 +71,21 @@ def test_report_batch_stores_one_table_per_request(spark, data_dir, scratch):
     assert {r.request_id for r in again.select("request_id").distinct().collect()} <= {
         r.request_id for r in load_tables(spark, source).requests.collect()
     }
+
+
+def test_equal_requests_share_one_parameter_set(spark, data_dir):
+    rq = B.requests(load_tables(spark, str(data_dir / "sf0.001")))
+    again = rq.withColumn("request_id", F.col("request_id") + 1_000_000)
+    sets, askers = B.parameter_sets(rq.unionByName(again))
+    assert sets.count() == rq.drop("request_id").distinct().count()
+    assert askers.count() == 2 * rq.count()
+    labels = B.for_each_request(sets.select("request_id", "mth_grp"), askers)
+    assert Counter(labels.collect()) == Counter(rq.unionByName(again).select("request_id", "mth_grp").collect())
+
+
+def test_repeated_lookup_keys_are_reported_first(spark, scratch):
+    rows = golden_rows()
+    rows["rt_analyte"].append(rows["rt_analyte"][0])
+    t = load_tables(spark, write_tables(spark, scratch / "repeated-keys", rows))
+    found = B.report_key_repeats(t, str(scratch / "key-repeats")).collect()
+    assert [(r.table_name, r.key_text, r.rows) for r in found] == [("rt_analyte", "71-43-2", 2)]

@@ -29,3 +29,30 @@ def test_site_filter_reaches_the_scan(spark, data_dir):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = plan_of(jobs.filter_target_results(spark, str(data_dir / "sf0.001")))
     assert "result_comment" not in plan and "dilution_factor" not in plan
+
+
+@pytest.mark.parametrize("name", ["append_placeholders", "report_details", "detects_report_counts"])
+def test_results_are_read_once(spark, data_dir, name):
+    plan = getattr(jobs, name)(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("dt_result.parquet") == 1
+
+
+def test_results_never_shuffle_by_location(spark, data_dir):
+    """Without broadcasts, only tables without results gather by location."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(jobs.append_placeholders(spark, str(data_dir / "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = plan.splitlines()
+    gathered = 0
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning(facility_id" not in line or "sys_loc_code" not in line:
+            continue
+        gathered += 1
+        depth = line.index("Exchange")
+        for inner in lines[i + 1:]:
+            if len(inner) - len(inner.lstrip(" :+-")) <= depth:
+                break
+            assert not ("FileScan" in inner and "result_value" in inner), line
+    assert gathered
