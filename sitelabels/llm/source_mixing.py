@@ -3,7 +3,11 @@
 The sizes of all documents are summed per source, each source gets a target,
 and target / size is the source's repetition rate. A document is emitted
 floor(rate) times, plus once more with a probability equal to the fraction;
-the draw is a hash of the seed and the document's id, so reruns agree.
+the draw is a hash of a seed and the document's id, so reruns agree.
+
+In a source of few or very uneven documents one draw may end far from the
+target. So the outcome of ``SEEDS`` seeds is summed for every source, and each
+source uses the seed that brings it nearest.
 """
 
 from __future__ import annotations
@@ -18,6 +22,9 @@ from sitelabels.llm.frames import WORD, free_names, settled, text_or_empty
 #: Up to this many sources their rates are sent to every executor; beyond it, documents are joined by source.
 BROADCAST_SOURCES = 100_000
 
+#: So many seeds are tried for each source.
+SEEDS = 32
+
 
 def word_count(text: str) -> Column:
     """Number of words of a text; null has none."""
@@ -54,6 +61,28 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     )
 
 
+def _draw(seed: Column, doc_id: str) -> Column:
+    """The top 53 bits of a hash, as a number from 0 up to 1."""
+    return F.shiftrightunsigned(F.xxhash64(seed.cast("int"), F.col(doc_id)), 11) * F.lit(2.0**-53)
+
+
+def _few(sources: DataFrame) -> DataFrame:
+    """``sources``, to be sent to every executor if they are few enough."""
+    return F.broadcast(sources) if sources.count() <= BROADCAST_SOURCES else sources
+
+
+def _with_seeds(rates: DataFrame, sized: DataFrame, first_seed: int) -> DataFrame:
+    """``rates`` plus ``seed``, the one whose draws add the words nearest to what the whole copies leave open."""
+    seeds = range(first_seed, first_seed + SEEDS)
+    part = F.col("rate") - F.floor("rate")
+    own = _few(rates.select(F.col("source").alias("own"), part.alias("part")))
+    drawn = sized.join(own, F.col("source").eqNullSafe(F.col("own"))).groupBy("own").agg(
+        F.array(*(F.sum(F.when(_draw(F.lit(s), "doc") < F.col("part"), F.col("size")).otherwise(0)) for s in seeds)).alias("drawn")
+    )
+    off = F.transform("drawn", lambda words, i: F.struct(F.abs(words - part * F.col("source_size")), (i + first_seed).alias("seed")))
+    return rates.join(drawn, F.col("source").eqNullSafe(F.col("own"))).select(*rates.columns, F.array_min(off)["seed"].alias("seed"))
+
+
 def plan_copies(
     docs: DataFrame,
     weights: Sequence[float] = (3, 1, 2),
@@ -68,20 +97,21 @@ def plan_copies(
 
     Null is a source of its own. A source without words has the target 0 and
     is not taken. Rows that repeat an id share its draw. Columns with these
-    four names are replaced.
+    four names are replaced. ``seed`` is the first of the seeds that are tried.
     """
     docs = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count(text))
-    sizes = docs.groupBy(F.col(source).alias("source")).agg(F.sum("size").alias("source_size"))
-    own, = free_names(docs, "target_source")
-    rates = settled(source_targets(sizes, weights, share, most)).withColumnRenamed("source", own)
-    if rates.count() <= BROADCAST_SOURCES:
-        rates = F.broadcast(rates)
+    # Stored, so that the words are not counted again for the draws.
+    sized = settled(docs.select(F.col(doc_id).alias("doc"), F.col(source).alias("source"), "size"))
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    # The top 53 bits of the hash, as a number from 0 up to 1.
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 11) * F.lit(2.0**-53)
+    rates = settled(source_targets(sizes, weights, share, most).withColumn("rate", rate))
+    own, own_rate, own_seed = free_names(docs, "target_source", "target_rate", "target_seed")
+    rates = _few(settled(_with_seeds(rates, sized, seed)).withColumnsRenamed({"source": own, "rate": own_rate, "seed": own_seed}))
+    whole = F.floor(own_rate)
     return (
-        docs.join(rates, F.col(source).eqNullSafe(F.col(own)), "left").drop(own)
-        .withColumn("copies", F.floor(rate) + (draw < rate - F.floor(rate)).cast("long"))
+        docs.join(rates, F.col(source).eqNullSafe(F.col(own)), "left")
+        .withColumn("copies", whole + (_draw(F.col(own_seed), doc_id) < F.col(own_rate) - whole).cast("long"))
+        .drop(own, own_rate, own_seed)
     )
 
 

@@ -126,13 +126,22 @@ def test_mix_repeats_rows_as_planned(spark):
     planned = source_mixing.plan_copies(df).collect()
     for source in {r.source for r in planned}:
         mine = [r for r in planned if r.source == source and r.size]
-        assert not mine or sum(r.size * r.copies for r in mine) == pytest.approx(mine[0].target, rel=0.15)
+        assert not mine or sum(r.size * r.copies for r in mine) == pytest.approx(mine[0].target, rel=0.05)
     mixed = source_mixing.mix_sources(df)
     assert mixed.columns == df.columns and mixed.count() == sum(r.copies for r in planned)
     assert sorted(map(str, mixed.collect())) == sorted(map(str, source_mixing.mix_sources(df.repartition(7)).collect()))
     assert source_mixing.mix_sources(df.limit(0)).count() == 0
 
 
+def test_uneven_sources_come_near_their_targets(spark):
+    rng = random.Random(15)
+    df = docs(spark, [(i, words(rng, int(10 * rng.paretovariate(1.2)))) for i in range(150)])
+    planned = source_mixing.plan_copies(df).toPandas()
+    for _, rows in planned.groupby("source"):
+        assert (rows["size"] * rows.copies).sum() == pytest.approx(rows.target.iloc[0], rel=0.03)
+    assert planned.copies.between(0, 2).all()
+
+
 # ------------------------------------------------------------------ sharding
 
 def test_shards_are_even_and_edits_move_little(spark, scratch):
