@@ -79,10 +79,14 @@ def results_view(spark: SparkSession, source: str, units: str = UNITS, coord_typ
     return J.results_view(_tables(spark, source), norm_unit(units), coord_type)
 
 
-def write_labels(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the sample exceedances as a label table and return what was stored."""
+def write_labels(spark: SparkSession, source: str, target: str | None = None, view: str | None = None) -> DataFrame:
+    """Store the sample exceedances as a label table and return what was stored.
+
+    A mapping tool reads the table by the name ``view``, which always shows
+    the latest run alone.
+    """
     target = target or f"{output_root(spark)}/labels/sample_exceedances"
-    return store(sample_exceedances(spark, source), target)
+    return store(sample_exceedances(spark, source), target, view)
 
 
 # ---------------------------------------------------------------- row filters and flags
@@ -574,14 +578,16 @@ def detects_report_legacy(spark: SparkSession, source: str, spec: ReportSpec = S
     return R.detects_report(_tables(spark, source), spec.with_(legacy=True))
 
 
-def fraction_report(spark: SparkSession, source: str, spec: ReportSpec = SITE_PAHS, target: str | None = None) -> DataFrame:
-    """The fraction label table, stored for the mapping tool (a rerun replaces it)."""
+def fraction_report(
+    spark: SparkSession, source: str, spec: ReportSpec = SITE_PAHS, target: str | None = None, view: str | None = None
+) -> DataFrame:
+    """The fraction label table, stored for the mapping tool, which reads it as ``view`` (a rerun replaces it)."""
     wide = R.fraction_report(_tables(spark, source), spec)
     name = "fraction_report_legacy" if spec.legacy else "fraction_report"
     target = target or f"{output_root(spark)}/labels/{name}"
     if spec.legacy:
         return wide
-    return store(wide, target)
+    return store(wide, target, view)
 
 
 def fraction_report_legacy(spark: SparkSession, source: str, spec: ReportSpec = SITE_PAHS) -> DataFrame:
@@ -653,3 +659,11 @@ def report_batch(spark: SparkSession, source: str, target: str | None = None) ->
 
     target = target or f"{output_root(spark)}/labels/report_batch"
     return run_batch(_tables(spark, source), target)
+
+
+def standing_reports(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Run the reports that sites order regularly and store one label table per standing request."""
+    from sitelabels.plans.batch import report_batch as run_batch
+
+    t = _tables(spark, source)
+    return run_batch(t, target or f"{output_root(spark)}/labels/standing_reports", t.standing)

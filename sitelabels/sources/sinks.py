@@ -6,7 +6,8 @@ Every write publishes a new version under the target folder
 ``_SUCCESS``, so a write that stopped half-way is never read. A rerun thus
 replaces what readers get without failing or appending, and a rerun after
 a stop leaves exactly one complete copy visible. Older versions stay on
-disk until the site team's retention removes them.
+disk until the site team's retention removes them. Tools that read tables by
+name are given a catalog view, which each write switches to its own version.
 """
 
 from __future__ import annotations
@@ -109,9 +110,17 @@ def read_latest(spark: SparkSession, target: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{target.rstrip('/')}/{RUN_PREFIX}{runs[-1]}")
 
 
-def write_labels(df: DataFrame, target: str) -> DataFrame:
-    """Publish ``df`` at ``target`` as its new version and read that version back."""
-    publish(df, target)
+def write_labels(df: DataFrame, target: str, view: str | None = None) -> DataFrame:
+    """Publish ``df`` at ``target`` as its new version and read that version back.
+
+    With ``view``, the catalog view of that name is switched to the new version
+    in one step: whoever reads it gets the rows and columns of one run.
+    """
+    run = publish(df, target)
+    if view:
+        name = ".".join(f"`{part}`" for part in view.split("."))
+        path = f"{target.rstrip('/')}/{RUN_PREFIX}{run}".replace("`", "``")
+        df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
     return read_latest(df.sparkSession, target, df.schema)
 
 

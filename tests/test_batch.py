@@ -48,12 +48,13 @@ def single_long(t, kind, spec):
     return long.select(*COLS)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_batch_long_equals_single_runs(spark, data_dir, scale):
-    source = str(data_dir / scale)
-    t = load_tables(spark, source)
-    batch = jobs.requests_long_labels(spark, source)
-    for req in t.requests.collect():
+@pytest.mark.parametrize("scale, listing", [("sf0.001", "requests"), ("sf0.01", "requests"), ("sf0.001", "standing")])
+def test_batch_long_equals_single_runs(spark, data_dir, scale, listing):
+    t = load_tables(spark, str(data_dir / scale))
+    rows = getattr(t, listing)
+    batch = B.requests_long_labels(t, rows).persist()
+    assert listing == "requests" or batch.select("report_kind").distinct().count() == 4
+    for req in rows.collect():
         kind = req["report_kind"].strip().lower()
         spec = B.request_spec(req)
         want = Counter(tuple(r) for r in single_long(t, kind, spec).collect())
@@ -73,6 +74,12 @@ def test_report_batch_stores_one_table_per_request(spark, data_dir, scratch):
     }
 
 
+def test_standing_reports_store_every_kind(spark, data_dir, scratch):
+    stored = jobs.standing_reports(spark, str(data_dir / "sf0.001"), target=str(scratch / "standing"))
+    kinds = {r.report_kind: r.n for r in stored.groupBy("report_kind").agg(F.count("*").alias("n")).collect()}
+    assert set(kinds) == {"detects", "fraction", "detects_nds", "depth"} and stored.where("size(slots) = 0").count() == 0
+
+
 def test_equal_requests_share_one_parameter_set(spark, data_dir):
     rq = B.requests(load_tables(spark, str(data_dir / "sf0.001")))
     again = rq.withColumn("request_id", F.col("request_id") + 1_000_000)

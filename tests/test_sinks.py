@@ -18,6 +18,15 @@ def test_rerun_replaces_and_stopped_write_is_ignored(spark, scratch):
     assert [tuple(r) for r in read_latest(spark, target, first.schema).collect()] == [(3, "c")]
 
 
+def test_view_shows_one_run_only(spark, scratch):
+    target = str(scratch / "sink_view")
+    for rows in ([(1, "a"), (2, "b")], [(3, "c")], []):
+        df = spark.createDataFrame(rows, "id int, v string")
+        write_labels(df, target, view="default.map_labels")
+        shown = spark.table("map_labels")
+        assert shown.columns == ["id", "v"] and [tuple(r) for r in shown.orderBy("id").collect()] == rows
+
+
 def test_partitions_keep_their_latest_version(spark, scratch):
     target = str(scratch / "sink_parts")
     schema = "request_id long, v string"
