@@ -3,9 +3,13 @@
 From every sentence on, the run of at least ``SPAN`` consecutive sentences and
 ``SPAN_WORDS`` words is hashed, and the hashes of all documents are brought
 together. The first place of a run, by document id and
-position, stays; sentences covered by the same run anywhere else go. A sentence
-longer than ``SENTENCE_WORDS`` words counts as several, so a long passage has
-enough of them to be found however it is punctuated.
+position, stays; sentences covered by the same run anywhere else go.
+
+A sentence longer than ``SENTENCE_WORDS`` words counts as several. It is cut
+where a word comes out smallest among its neighbours, so equal words are cut
+alike whatever stands before them, and a passage is found wherever in a
+sentence it begins. Of a passage that begins or ends within a sentence, a few
+words may stay at that end.
 
 Stretches of fewer than ``min_words`` covered words stay: headings, licence
 lines and other short formulas are not passages.
@@ -13,8 +17,6 @@ lines and other short formulas are not passages.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,16 +28,56 @@ SPAN = 3
 SPAN_WORDS = 15
 SENTENCE_WORDS = 12
 MIN_WORDS = 25
-
-#: Up to eleven words that end no sentence and no line, then one more; white space belongs to what follows it.
-_SENTENCE = re.compile(
-    rf"\s*(?:\S*[^\s.!?][^\S\n]+){{0,{SENTENCE_WORDS - 1}}}\S+(?:\s+\Z)?", re.ASCII
-)
+#: Words on either side with which a word is compared for a cut.
+NEAR = 3
+
+_BLANK, _STOP = (np.isin(np.arange(256), list(some)) for some in (b" \t\n\v\f\r", b".!?"))
+#: A number for each byte; those of a word's bytes are added up to compare words.
+_VALUES = np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+_VALUES = np.where(_BLANK, np.uint64(0), (_VALUES ^ (_VALUES >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9))
+
+
+def _cuts(values: np.ndarray, sentence: np.ndarray) -> np.ndarray:
+    """The words that are smaller than those just before them and no larger than those just after, in one sentence."""
+    n = len(values) - 2 * NEAR
+    middle = values[NEAR : NEAR + n]
+    least = sentence[:n] == sentence[2 * NEAR :]
+    for i in range(NEAR):
+        least &= (middle < values[i : i + n]) & (middle <= values[NEAR + 1 + i : NEAR + 1 + i + n])
+    return np.flatnonzero(least) + NEAR
+
+
+def _parts(text: str | None) -> list[bytes]:
+    """The sentences of a text in UTF-8; white space belongs to what follows it, at the end to the last one."""
+    data = (text or "").encode("utf-8", "surrogatepass")
+    raw = np.frombuffer(data, np.uint8)
+    blank = np.ones(len(raw) + 2, bool)
+    blank[1:-1] = _BLANK[raw]
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return []
+    # A sentence begins after a stop and on a new line.
+    begins = np.ones(len(starts) + 1, bool)
+    begins[1:-1] = _STOP[raw[ends[:-1] - 1]]
+    begins[np.searchsorted(starts, np.flatnonzero(raw == 10))] = True
+    first = np.flatnonzero(begins)
+    sizes = np.diff(first)
+    if sizes.max() > SENTENCE_WORDS:
+        sentence = np.repeat(np.arange(len(sizes)), sizes)
+        cuts = _cuts(np.add.reduceat(_VALUES[raw], starts), sentence)
+        begins[cuts[sizes[sentence[cuts]] > SENTENCE_WORDS]] = True
+        # Words that repeat each other may have no smallest one.
+        at = np.arange(len(begins))
+        begins[:-1] |= ((at - np.maximum.accumulate(np.where(begins, at, 0))) % SENTENCE_WORDS == 0)[:-1]
+        first = np.flatnonzero(begins)
+    cuts = [0, *ends[first[1:-1] - 1].tolist(), len(data)]
+    return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 def sentences(text: str | None) -> list[str]:
     """The sentences of a text; put together they are the text again, unless it is only white space."""
-    return _SENTENCE.findall(text or "")
+    return [p.decode("utf-8", "surrogatepass") for p in _parts(text)]
 
 
 def _run_ends(sizes: list[int], span: int) -> np.ndarray:
@@ -48,7 +90,7 @@ def span_hashes(text: str | None, span: int = SPAN) -> np.ndarray:
     """A hash for the run from each sentence on, as long as there is one."""
     import xxhash
 
-    parts = [s.encode("utf-8", "replace").split() for s in sentences(text)]
+    parts = [p.split() for p in _parts(text)]
     ends = _run_ends(list(map(len, parts)), span)
     digests = b"".join([xxhash.xxh64_digest(b" ".join(p)) for p in parts])
     runs = [xxhash.xxh64_intdigest(digests[8 * i : 8 * end]) for i, end in enumerate(ends[ends <= len(parts)].tolist())]
@@ -57,10 +99,10 @@ def span_hashes(text: str | None, span: int = SPAN) -> np.ndarray:
 
 def without_spans(text: str | None, starts: np.ndarray | None, span: int, min_words: int) -> tuple[str | None, int, int]:
     """The text without sentences in the runs that begin at ``starts``; the number of sentences before, and of those removed."""
-    parts = sentences(text)
+    parts = _parts(text)
     if starts is None or not len(starts):
         return text, len(parts), 0
-    sizes = [len(p.encode("utf-8", "replace").split()) for p in parts]
+    sizes = [len(p.split()) for p in parts]
     starts = np.asarray(starts, np.int64)
     starts = starts[starts < len(parts)]
     # Runs open at their start and close at their end.
@@ -72,7 +114,7 @@ def without_spans(text: str | None, starts: np.ndarray | None, span: int, min_wo
     for begin, end in np.flatnonzero(np.diff(np.r_[False, covered])).reshape(-1, 2):
         if sum(sizes[begin:end]) >= min_words:
             drop[begin:end] = True
-    kept = "".join(p for p, gone in zip(parts, drop) if not gone)
+    kept = b"".join(p for p, gone in zip(parts, drop) if not gone).decode("utf-8", "surrogatepass")
     return kept.lstrip() if drop[:1].any() else kept, len(parts), int(drop.sum())
 
 

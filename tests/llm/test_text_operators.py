@@ -100,6 +100,18 @@ def test_passages_stay_in_their_first_place_only(spark):
         assert "".join(sentence_spans.sentences(text)) in (text, "")
 
 
+@pytest.mark.parametrize("stops", [0, 0.1])
+def test_passages_are_found_in_mid_sentence(spark, stops):
+    rng = random.Random(16)
+    some = lambda n: " ".join(words(rng, 1) + "." * (rng.random() < stops) for _ in range(n))
+    passages = [some(60) for _ in range(40)]
+    rows = [(i, f"{some(rng.randint(1, 30))} {passages[i % 40]} {some(rng.randint(1, 30))}") for i in range(120)]
+    out = {r.doc_id: r.text for r in sentence_spans.remove_repeated_spans(docs(spark, rows)).collect()}
+    for i, text in rows:
+        gone = len(text.split()) - len(out[i].split())
+        assert gone == 0 if i < 40 else 30 <= gone <= 60
+
+
 # ------------------------------------------------------------------ source mixing
 
 @pytest.mark.parametrize("sizes", [[100, 100, 100, 100], [5, 1000, 30, 0, 70], [1, 1, 1], [900, 10, 10, 10, 10, 10, 10]])
