@@ -43,9 +43,10 @@ def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as pieces of token ids with their places in sequences of 2,048, and a checksum of the ids."""
+    """Training sequences of up to 2,048 token ids, each with the pieces of documents that it holds."""
     pieces = histogram_packing.tokenize_pieces(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
-    return histogram_packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    packed = histogram_packing.pack_pieces(pieces.withColumn("ids", histogram_packing.squeeze("ids")))
+    return histogram_packing.token_sequences(packed).withColumn("ids", histogram_packing.unsqueeze("ids"))
 
 
 STAGES = [

@@ -10,6 +10,7 @@ piece of a length then finds its place in the plan by its rank.
 
 from __future__ import annotations
 
+import gzip
 import heapq
 import os
 import re
@@ -18,9 +19,11 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from sitelabels.llm.frames import settled
 
@@ -124,6 +127,18 @@ def tokenize_pieces(
     return docs.select(doc_id, text).mapInArrow(run, f"`{doc_id}` {key}, start long, length long, doc_tokens long, ids binary")
 
 
+@F.pandas_udf(BinaryType())
+def squeeze(ids: pd.Series) -> pd.Series:
+    """Bytes as gzip streams, which may be put one after the other: less than half the size for token ids."""
+    return ids.map(lambda data: gzip.compress(data, 1, mtime=0))
+
+
+@F.pandas_udf(BinaryType())
+def unsqueeze(ids: pd.Series) -> pd.Series:
+    """The bytes of one or more gzip streams."""
+    return ids.map(gzip.decompress)
+
+
 def plan_packs(histogram: Iterable[tuple[int, int]], length: int = LENGTH) -> list[tuple[int, int, int, int, int]]:
     """Places for pieces, from (piece length, count) pairs.
 
@@ -173,7 +188,7 @@ def pack_pieces(pieces: DataFrame, doc_id: str = "doc_id", length: int = LENGTH)
     """``pieces`` plus ``sequence_id`` and ``offset``; all other columns stay.
 
     Needs the columns ``start`` and ``length``. Pieces are stored before they
-    are ranked, so leave out ``ids`` where the places are enough.
+    are ranked, so :func:`squeeze` the ``ids`` of large tables first.
     """
     spark = pieces.sparkSession
     stored = settled(pieces.withColumn("part", F.pmod(F.xxhash64(doc_id, "start"), F.lit(RANK_PARTS))))
@@ -201,9 +216,14 @@ def pack_pieces(pieces: DataFrame, doc_id: str = "doc_id", length: int = LENGTH)
     )
 
 
-def token_sequences(packed: DataFrame) -> DataFrame:
-    """(``sequence_id``, ``ids``): the packed token ids of each sequence, from pieces that still have theirs."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+def token_sequences(packed: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """(``sequence_id``, ``ids``, ``pieces``): the token ids of each sequence, and which pieces they come from.
+
+    ``pieces`` holds ``offset``, the document's id, ``start`` and ``length``, in
+    the order of the sequence. Squeezed ids stay squeezed.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", doc_id, "start", "length", "ids")))
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
-        "sequence_id", F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"])).alias("ids")
+        "sequence_id", F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"])).alias("ids"),
+        F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
     )

@@ -322,4 +322,19 @@ def test_stages_hand_documents_on(spark, scratch, some):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, documents, folder).columns == documents.columns, name
     packed = corpus_pipeline.run(spark, folder)
-    assert (packed.select("doc_id").distinct().count() > 50) == some
+    assert (packed.select(F.explode("pieces.doc_id")).distinct().count() > 50) == some
+    assert all(len(r.ids) == 4 * sum(p.length for p in r.pieces) for r in packed.collect())
+
+
+def test_last_stage_returns_the_tokens_of_all_documents(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer, rng = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"), random.Random(17)
+    rows = [(i, words(rng, rng.randint(0, 1500))) for i in range(60)]
+    found = defaultdict(dict)
+    for r in corpus_pipeline.packing(spark, docs(spark, rows), "").collect():
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        for p in r.pieces:
+            found[p.doc_id][p.start] = ids[p.offset : p.offset + p.length]
+    for i, text in rows:
+        assert sum((found[i][s] for s in sorted(found[i])), []) == tokenizer.encode(text, add_special_tokens=False).ids + [1]
