@@ -23,6 +23,8 @@ SAMPLE = 8192
 PARTITIONS = 32
 #: Rows of a partition that one task compares at a time.
 BLOCK = 8192
+#: About as many queries are compared with them at a time.
+QUERY_BLOCK = 32768
 
 
 def _neighbours(unit: np.ndarray, k: int) -> np.ndarray:
@@ -163,10 +165,17 @@ def nearest_neighbours(
 
     indexed = settled(placed(rows, 1))
     sizes = indexed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))  # one row per part
-    blocked = indexed.join(F.broadcast(sizes), "part").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    # No part is visited by more than all queries, so these blocks are small enough in every part.
+    query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    blocked = (
+        indexed.join(F.broadcast(sizes), "part")
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+    )
     asked = (
         placed(usable(queries), router.visits).join(F.broadcast(sizes), "part")
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("query_block", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int"))
     )
 
     def compare(asking: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
@@ -174,9 +183,9 @@ def nearest_neighbours(
             return pd.DataFrame({"query_id": [], "found_id": [], "score": []})
         return nearest_in_block(asking.id.to_numpy(), np.stack(asking.vector), there.id.to_numpy(), np.stack(there.vector), k)
 
-    columns = ["part", "block", "id", "vector"]
+    group = ["part", "block", "query_block"]
     found = (
-        asked.select(columns).groupBy("part", "block").cogroup(blocked.select(columns).groupBy("part", "block"))
+        asked.select(*group, "id", "vector").groupBy(group).cogroup(blocked.select(*group, "id", "vector").groupBy(group))
         .applyInPandas(compare, "query_id long, found_id long, score double")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "found_id")

@@ -259,6 +259,21 @@ def test_neighbours_equal_brute_force(spark):
     assert learned_partitions.nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_few_queries_are_compared_at_a_time(spark, monkeypatch):
+    compare = learned_partitions.nearest_in_block
+
+    def limited(query_ids, *rest):
+        assert len(query_ids) <= 200
+        return compare(query_ids, *rest)
+
+    vectors = np.random.default_rng(18).normal(size=(1000, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    plain = sorted(learned_partitions.nearest_neighbours(df, df).collect())
+    monkeypatch.setattr(learned_partitions, "QUERY_BLOCK", 100)
+    monkeypatch.setattr(learned_partitions, "nearest_in_block", limited)
+    assert sorted(learned_partitions.nearest_neighbours(df, df).collect()) == plain and len(plain) == 5000
+
+
 # ------------------------------------------------------------------ packing
 
 def test_packed_ids_are_those_of_the_tokenizer(spark):
