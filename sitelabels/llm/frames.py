@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelabels.sources.sinks import checkpoint_dir
+from sitelabels.sources.sinks import checkpoint_dir, new_run_id
 
 #: The white space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\f\r"
@@ -20,6 +25,13 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a new Parquet table in the shared checkpoint folder: like :func:`settled`, for large tables."""
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def free_names(df: DataFrame, *names: str) -> list[str]:
     """Column names like ``names`` that ``df`` does not use yet (compared without case)."""
     taken = {c.lower() for c in df.columns}
@@ -32,5 +44,13 @@ def free_names(df: DataFrame, *names: str) -> list[str]:
     return free
 
 
+def text_slices[T: (pa.Array, pa.RecordBatch)](data: T, texts: pa.Array, size: int = 16_000_000) -> Iterator[T]:
+    """``data`` in slices whose ``texts`` have about ``size`` bytes; a longer text has a slice of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield data.slice(start, end - start)
+
+
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelabels.llm import (
-    histogram_packing, language_id, learned_partitions, line_runs, quality_forest, sentence_spans, simhash_ring,
-    slot_sharding, source_mixing,
+    histogram_packing, importance_resampling, language_id, learned_partitions, line_runs, piece_merges, quality_forest,
+    sentence_spans, simhash_ring, slot_sharding, source_mixing, term_divergence,
 )
 from sitelabels.llm.frames import text_or_empty
 from sitelabels.sources.sinks import checkpoint_dir, new_run_id
@@ -106,3 +107,35 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, by its id, among all others."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
     return learned_partitions.nearest_neighbours(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def piece_digests(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Every document encoded and decoded again: the number of its token ids, and digests of ids and text.
+
+    ``model`` is a SentencePiece model file; by default piece_bpe_32k.model in
+    the folder that TOKENIZER_DIR names.
+    """
+    model = model or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    docs = piece_merges.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    return piece_merges.decode_ids(docs, model).select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the word use of sources differs within each language: pairs of sources, and each source's leading terms."""
+    return term_divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def source_divergence_sql() -> str:
+    """The same in SQL for DuckDB, over a view ``documents``."""
+    return Path(__file__).with_name("source_divergence.sql").read_text()
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its likeness to the benchmark's texts; the twentieth that is drawn by it has ranks."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    gains = importance_resampling.bucket_gains(docs, _table(spark, folder, "benchmark"))
+    scored = importance_resampling.score_documents(docs, gains).drop("text")
+    return importance_resampling.draw_documents(scored).select("doc_id", "n_features", "weight", "score", "rank")
