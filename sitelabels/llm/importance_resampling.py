@@ -33,6 +33,9 @@ from sitelabels.operators.layout import order_positions
 
 BUCKETS = 10_000
 
+#: Texts of about so many bytes are worked on at once.
+GROUP_BYTES = 4_000_000
+
 #: What stands between words: everything in ASCII but digits and small letters. Capitals are made small first.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -98,7 +101,7 @@ def bucket_counts(docs: DataFrame, text: str = "text", buckets: int = BUCKETS) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(buckets, np.int64)
         for batch in batches:
-            for some in text_slices(batch, batch.column(0)):
+            for some in text_slices(batch, batch.column(0), GROUP_BYTES):
                 n += np.bincount(np.concatenate(text_features(some.column(0), buckets)[0]), minlength=buckets)
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(n)), pa.array(n[n > 0])], names=["bucket", "n"])
 
@@ -124,7 +127,7 @@ def score_documents(docs: DataFrame, gains: np.ndarray, seed: int = 42, doc_id:
     @F.arrow_udf("struct<n_words: long, n_features: long, weight: long>")
     def weigh(texts: pa.Array) -> pa.Array:
         parts = [np.zeros((3, 0), np.int64)]
-        for some in text_slices(texts, texts):
+        for some in text_slices(texts, texts, GROUP_BYTES):
             found, rows = text_features(some, buckets)
             sums = np.zeros((3, len(some)), np.int64)
             sums[0] = np.bincount(rows[0], minlength=len(some))
