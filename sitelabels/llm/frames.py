@@ -44,7 +44,7 @@ def free_names(df: DataFrame, *names: str) -> list[str]:
     return free
 
 
-def text_slices[T: (pa.Array, pa.RecordBatch)](data: T, texts: pa.Array, size: int = 16_000_000) -> Iterator[T]:
+def text_slices[T: (pa.Array, pa.RecordBatch)](data: T, texts: pa.Array, size: int) -> Iterator[T]:
     """``data`` in slices whose ``texts`` have about ``size`` bytes; a longer text has a slice of its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
     cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]

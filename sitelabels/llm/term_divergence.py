@@ -1,9 +1,10 @@
 """How far the word use of sources differs within a language.
 
 Texts repeat the same chunks between white space over and over, so terms are
-not looked for in the texts. Each document's chunks are counted, the counts are
-summed for each source, and every chunk that differs from all others is cut into
-terms once. Its terms are then joined back to its counts.
+not looked for in the texts. Each document's chunks are counted and the counts
+summed for each source. They are then brought together by chunk, every chunk
+that differs from all others is cut into terms once, and the chunk's counts go
+to its terms.
 
 A language keeps the terms that enough of its documents hold. Each source gives
 every kept term a share, in parts of a billion and with one occurrence added, and
@@ -13,98 +14,119 @@ shares are compared by ``(p - q)² / q`` in whole numbers:
 * part ``term``: the terms that a source uses more than its language does.
 
 Nulls in language, source or text count as empty. Every row is a document of its
-own, also where ids repeat or are null. Ties are ordered by name. Two rows with
-equal id and text are taken apart by their number only, see :func:`count_chunks`.
+own, also where ids repeat or are null: rows are numbered as they are read, so
+``docs`` should come from files. Ties are ordered by name.
 """
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelabels.llm.frames import stored, text_or_empty, text_slices
 
-#: A term is a run of letters; everything outside ASCII counts as one.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: What stands between terms: everything in ASCII but letters. Capitals are made small first.
+BETWEEN = r"[\x00-\x60\x7B-\x7F]+"
 
-#: Shares are whole numbers of this part.
-WHOLE = 1_000_000_000
+#: Texts of about so many bytes are counted at once.
+GROUP_BYTES = 24_000_000
 
-CHUNKS = "lang string, source string, chunk string, n long, n_docs long, first_doc long, last_doc long"
+#: Occurrences and documents of a chunk or term in a source. ``first_doc`` and ``last_doc`` name its one or two
+#: documents; if there are more, which is all that matters then, both are null.
+COUNTS = "n long, first_doc long, last_doc long"
+
+
+def _summed(names: list[pa.DictionaryArray], n: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[pa.Array]:
+    """One row for each combination of ``names``: the names, and the columns of COUNTS. 0 stands for a null document."""
+    key = np.zeros(len(n), np.int64)
+    for name in names:
+        key = key * len(name.dictionary) + name.indices.to_numpy()
+    order = np.argsort(key, kind="stable")
+    starts = np.flatnonzero(np.diff(key[order], prepend=-1))
+    at = order[starts]
+    columns = [name.dictionary.take(name.indices.take(pa.array(at))) for name in names]
+    if not len(at):
+        return columns + [pa.array([], pa.int64())] * 3
+    n, first, last = n[order], first[order], last[order]
+    low, high = np.minimum.reduceat(first, starts), np.maximum.reduceat(last, starts)
+    lows, highs = (np.repeat(x, np.diff(starts, append=len(n))) for x in (low, high))
+    more = (lows == 0) | ((first != lows) & (first != highs)) | ((last != lows) & (last != highs))
+    more = np.logical_or.reduceat(more, starts)
+    return columns + [pa.array(np.add.reduceat(n, starts)), pa.array(low, mask=more), pa.array(high, mask=more)]
 
 
 def _chunk_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row for each language, source and chunk in a batch of (lang, source, doc, text)."""
+    """Counts of the chunks in a batch of (lang, source, document's number from 1, text)."""
     words = pc.ascii_split_whitespace(batch.column(3))
     chunks = pc.list_flatten(words).dictionary_encode()
-    row = pc.list_parent_indices(words).to_numpy()
     size = max(len(chunks.dictionary), 1)
     # Each document's chunks, counted.
-    pairs, n = np.unique(row * size + chunks.indices.to_numpy(), return_counts=True)
+    pairs, n = np.unique(pc.list_parent_indices(words).to_numpy() * size + chunks.indices.to_numpy(), return_counts=True)
     row, chunk = np.divmod(pairs, size)
-    groups = [batch.column(i).dictionary_encode() for i in (0, 1)]
-    lang, source = (g.indices.to_numpy().astype(np.int64)[row] for g in groups)
-    key = (lang * len(groups[1].dictionary) + source) * size + chunk
-    order = np.argsort(key, kind="stable")
-    first = np.flatnonzero(np.diff(key[order], prepend=-1))
-    docs = batch.column(2).to_numpy()[row[order]]
-    at = order[first]
-    total = lambda f, x: f.reduceat(x, first) if len(first) else x
-    columns = [g.dictionary.take(pa.array(i[at])) for g, i in zip(groups, (lang, source))]
-    columns += [chunks.dictionary.take(pa.array(chunk[at])), total(np.add, n[order]), np.diff(first, append=len(order))]
-    columns += [total(np.minimum, docs), total(np.maximum, docs)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[x.split()[0] for x in CHUNKS.split(", ")])
-
-
-def count_chunks(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """For each language, source and chunk: occurrences ``n``, documents ``n_docs``, and two of these documents.
-
-    Counts are summed within batches first, so common chunks are few rows when
-    they are shuffled. Documents are known by a hash of their id and text.
-    """
+    doc = batch.column(2).to_numpy()[row]
+    groups = [batch.column(i).dictionary_encode().take(pa.array(row)) for i in (0, 1)]
+    columns = _summed([*groups, pa.DictionaryArray.from_arrays(pa.array(chunk), chunks.dictionary)], n, doc, doc)
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "source", "chunk", "n", "first_doc", "last_doc"])
+
+
+def _term_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Counts of the terms in a batch of chunk counts; equal chunks stand together, and each is cut once."""
+    chunks = batch.column(2).dictionary_encode()
+    parts = pc.split_pattern_regex(pc.ascii_lower(chunks.dictionary), BETWEEN)
+    terms, chunk = pc.list_flatten(parts), pc.list_parent_indices(parts).to_numpy()
+    there = pc.not_equal(terms, "")  # before the first and after the last term
+    terms, chunk = terms.filter(there).dictionary_encode(), chunk[there.to_numpy(zero_copy_only=False)]
+    # Every row of counts once for each term of its chunk.
+    first, many = np.searchsorted(chunk, np.arange(len(chunks.dictionary))), np.bincount(chunk, minlength=len(chunks.dictionary))
+    of_row = chunks.indices.to_numpy()
+    row = np.repeat(np.arange(len(of_row)), many[of_row])
+    place = np.arange(len(row)) - np.repeat(np.cumsum(many[of_row]) - many[of_row], many[of_row])
+    term = terms.take(pa.array(first[of_row[row]] + place))
+    groups = [batch.column(i).dictionary_encode().take(pa.array(row)) for i in (0, 1)]
+    counts = [pc.fill_null(batch.column(i), 0).to_numpy()[row] for i in (3, 4, 5)]
+    return pa.RecordBatch.from_arrays(_summed([*groups, term], *counts), names=["lang", "source", "term", "n", "first_doc", "last_doc"])
+
+
+def count_chunks(docs: DataFrame) -> DataFrame:
+    """For each language, source and chunk of the ``docs`` of a batch: COUNTS. A chunk may come from several batches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from map(_chunk_counts, text_slices(batch, batch.column(3), 64_000_000))
+            yield from map(_chunk_counts, text_slices(batch, batch.column(3), GROUP_BYTES))
 
     rows = docs.select(
         text_or_empty("lang").alias("lang"), text_or_empty("source").alias("source"),
-        F.xxhash64(doc_id, "text").alias("doc"), text_or_empty("text").alias("text"),
-    )
-    return rows.mapInArrow(run, CHUNKS).groupBy("lang", "source", "chunk").agg(
-        F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"), F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc")
+        (F.monotonically_increasing_id() + 1).alias("doc"), text_or_empty("text").alias("text"),
     )
+    return rows.mapInArrow(run, f"lang string, source string, chunk string, {COUNTS}")
 
 
 def count_terms(chunks: DataFrame, min_documents: int = 3) -> DataFrame:
-    """(``lang``, ``term``, ``sources``): kept terms with their occurrences in each source that has them.
+    """(``lang``, ``term``, ``n``, ``sources``): kept terms, with their occurrences in each source that has them.
 
-    ``min_documents`` is 3 at most. A chunk of three or more documents settles
-    its terms; of any other, :func:`count_chunks` has named all documents, so
-    the different ones of a term can be counted.
+    ``min_documents`` is 3 at most, as COUNTS tell apart no larger numbers.
     """
     if not 1 <= min_documents <= 3:
         raise ValueError("min_documents must be 1, 2 or 3")
-    lower = F.translate("chunk", string.ascii_uppercase, string.ascii_lowercase)
-    terms = chunks.select("chunk").distinct().withColumn("terms", F.regexp_extract_all(lower, F.lit(TERM), F.lit(0)))
-    known = F.when(F.col("n_docs") > 2, F.array(F.struct(F.lit(None).cast("long").alias("doc"), F.lit(0).alias("copy"), "n")))
-    no_more = F.lit(0).cast("long").alias("n")
-    # Two equal rows have one hash: the second is its second copy.
-    second = F.struct(F.col("last_doc").alias("doc"), (F.col("first_doc") == F.col("last_doc")).cast("int").alias("copy"), no_more)
-    first = F.struct(F.col("first_doc").alias("doc"), F.lit(0).alias("copy"), "n")
-    seen = known.otherwise(F.when(F.col("n_docs") == 2, F.array(first, second)).otherwise(F.array(first)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(_term_counts, batches)
+
+    terms = chunks.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(run, f"lang string, source string, term string, {COUNTS}")
+    # A document belongs to one source. The count of a row goes with its first document.
+    one = lambda doc, n: F.struct(F.col(doc).alias("doc"), n.alias("n"))
+    first, second = one("first_doc", F.col("n")), one("last_doc", F.lit(0).cast("long"))
+    docs = F.when(F.col("first_doc") < F.col("last_doc"), F.array(first, second)).otherwise(F.array(first))
     return (
-        chunks.join(terms.where(F.size("terms") > 0), "chunk")
-        .select("lang", "source", F.explode("terms").alias("term"), seen.alias("seen"))
-        .select("lang", "source", "term", F.inline("seen"))
-        .groupBy("lang", "source", "term", "doc", "copy").agg(F.sum("n").alias("n"))
-        .groupBy("lang", "source", "term")
+        terms.repartition("lang", "term")  # serves all three groupings
+        .select("lang", "source", "term", F.inline(docs))
+        .groupBy("lang", "term", "source", "doc").agg(F.sum("n").alias("n"))
+        .groupBy("lang", "term", "source")
         .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("doc").isNull(), 3).otherwise(1)).alias("n_docs"))
         .groupBy("lang", "term")
         .agg(F.sum("n_docs").alias("n_docs"), F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("sources"))
@@ -113,10 +135,13 @@ def count_terms(chunks: DataFrame, min_documents: int = 3) -> DataFrame:
     )
 
 
-def share(n: Column, total: Column, kept: Column) -> Column:
-    """The share of a term with ``n`` of ``total`` occurrences, among ``kept`` terms; never 0."""
-    above = (n + 1).cast("decimal(20,0)") * F.lit(WHOLE).cast("decimal(10,0)")
-    return F.call_function("div", above, (total + kept).cast("decimal(20,0)")) + 1
+def shares(n: np.ndarray, total: np.ndarray, kept: int) -> np.ndarray:
+    """Shares of terms with ``n`` of ``total`` occurrences among ``kept`` terms, never 0: a long division, three digits at a time."""
+    whole, rest = np.divmod(n + 1, total + kept)
+    for _ in range(3):
+        digits, rest = np.divmod(rest * 1000, total + kept)
+        whole = whole * 1000 + digits
+    return 1 + whole
 
 
 def language_groups(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -133,53 +158,50 @@ def language_groups(docs: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For batches of (lang, shares by source): sums of (p - q)² / q for each two sources, by their numbers."""
-    for batch in batches:
-        for lang in batch.column(0).unique():
-            shares = batch.column(1).filter(pc.equal(batch.column(0), lang))
-            p = shares.flatten().to_numpy().reshape(len(shares), -1)
-            size = p.shape[1]
-            sums = np.stack([((p - q) ** 2 // q).sum(0) for q in p.T[:, :, None]], 1)
-            source, other = np.divmod(np.arange(size * size), size)
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(lang, size * size), pa.array(source), pa.array(other), pa.array(sums.ravel())],
-                names=["lang", "source_no", "item_no", "value"],
-            )
-
-
-def source_divergence(docs: DataFrame, min_documents: int = 3, top: int = 200, doc_id: str = "doc_id") -> DataFrame:
+def _compared(rows: pa.RecordBatch, top: int) -> Iterator[tuple[str, pa.Array, pa.Array, np.ndarray]]:
+    """For terms of one language, as (part, sources, items, values): sums for each two sources, and each source's leading terms."""
+    total, kept = (rows.column(i)[0].as_py() for i in (4, 5))
+    groups = rows.column(6)[0].values
+    names, totals = groups.field("source"), groups.field("total").to_numpy()
+    cells = rows.column(3).flatten()
+    n = np.zeros((len(rows), len(names)), np.int64)
+    n[pc.list_parent_indices(rows.column(3)).to_numpy(), pc.index_in(cells.field("source"), names).to_numpy()] = cells.field("n").to_numpy()
+    p, q = shares(n, totals, kept), shares(rows.column(2).to_numpy(), total, kept)
+    for i, source in enumerate(names):
+        other = p[:, [i]]
+        yield "pair", names, pa.repeat(source, len(names)), ((p - other) ** 2 // other).sum(0)
+        used = np.flatnonzero((n[:, i] > 0) & (p[:, i] > q))
+        value = (p[used, i] - q[used]) ** 2 // q[used]
+        if len(used) > top:  # all that are as good as the last one of these
+            best = value >= np.partition(value, -top)[-top]
+            used, value = used[best], value[best]
+        yield "term", pa.repeat(source, len(used)), rows.column(1).take(pa.array(used)), value
+
+
+def source_divergence(docs: DataFrame, min_documents: int = 3, top: int = 200) -> DataFrame:
     """(``lang``, ``source``, ``part``, ``item``, ``value``, ``rank``), see the module's description.
 
     Part ``pair`` has every pair of sources of a language, part ``term`` the
     ``top`` terms of each source. Other columns of ``docs`` are not used.
     """
-    terms = stored(count_terms(stored(count_chunks(docs, doc_id), "chunk-counts"), min_documents), "term-counts")
+    terms = stored(count_terms(count_chunks(docs), min_documents), "term-counts")
     groups = stored(language_groups(docs, terms), "language-groups")
 
-    n_of = F.map_from_entries("sources")
-    cell = lambda g: F.struct(g["source"].alias("source"), F.coalesce(F.try_element_at(n_of, g["source"]), F.lit(0)).alias("n"), g["total"].alias("total"))
-    shares = (
-        terms.withColumnRenamed("n", "lang_n").join(groups, "lang")
-        .withColumn("q", share(F.col("lang_n"), F.col("total"), F.col("kept")))
-        .withColumn("cells", F.transform("groups", cell))
-        .withColumn("p", F.transform("cells", lambda c: share(c["n"], c["total"], F.col("kept"))))
-    )
-    p, q = F.col("p"), F.col("q")
-    leading = (
-        shares.select("lang", "term", "q", F.inline(F.arrays_zip("cells", "p")))
-        .where((F.col("cells.n") > 0) & (p > q))
-        .select("lang", F.col("cells.source").alias("source"), F.lit("term").alias("part"), F.col("term").alias("item"),
-                F.call_function("div", (p - q) * (p - q), q).alias("value"))
-    )
-
-    sums = shares.select("lang", "p").mapInArrow(_pair_sums, "lang string, source_no long, item_no long, value long")
-    numbered = groups.select("lang", F.posexplode("groups").alias("source_no", "source"), "groups")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in batch.column(0).unique():
+                for part, source, item, value in _compared(batch.filter(pc.equal(batch.column(0), lang)), top):
+                    columns = [pa.repeat(lang, len(value)), source, pa.repeat(part, len(value)), item, pa.array(value)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "part", "item", "value"])
+
+    rows = terms.join(groups, "lang").select("lang", "term", "n", "sources", groups["total"], "kept", "groups")
+    found = stored(rows.mapInArrow(run, "lang string, source string, part string, item string, value long"), "compared")
+    others = groups.select("lang", F.explode("groups.source").alias("source"), F.col("groups.source").alias("item"))
     pairs = (
-        numbered.select("lang", "source_no", F.col("source.source").alias("source"), F.posexplode("groups").alias("item_no", "item"))
-        .where("source_no <> item_no")
-        .join(sums.groupBy("lang", "source_no", "item_no").agg(F.sum("value").alias("value")), ["lang", "source_no", "item_no"], "left")
-        .select("lang", "source", F.lit("pair").alias("part"), F.col("item.source").alias("item"), F.coalesce("value", F.lit(0)).alias("value"))
+        others.select("lang", "source", F.explode("item").alias("item"), F.lit("pair").alias("part"), F.lit(0).cast("long").alias("value"))
+        .unionByName(found.where("part = 'pair'"))  # languages without kept terms have zeros only
+        .where("source <> item").groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
     )
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
-    return pairs.withColumn("rank", rank).unionByName(leading.withColumn("rank", rank).where(F.col("rank") <= top))
+    leading = found.where("part = 'term'").withColumn("rank", rank).where(F.col("rank") <= top)
+    return pairs.withColumn("rank", rank).unionByName(leading)
