@@ -10,38 +10,39 @@ piece of a length then finds its place in the plan by its rank.
 
 from __future__ import annotations
 
-import gzip
 import heapq
 import os
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from sitelabels.llm.frames import settled
+from sitelabels.llm.frames import encode_by_word, settled, stored, text_slices
 
 LENGTH = 2048
 
 #: Pieces of one length are ranked in so many parts.
 RANK_PARTS = 64
 
-#: Token ids of at most so many words are kept by each Python worker.
-KNOWN_WORDS = 700_000
+#: Each Python worker keeps the ids of about so many words for its next texts.
+KNOWN_WORDS = 250_000
+
+#: Texts of about so many bytes are encoded at once.
+GROUP_BYTES = 8_000_000
 
 
 class WordTokens:
-    """Token ids of texts, as little-endian 32-bit numbers, looked up word by word.
+    """Token ids of texts, worked out word by word.
 
     Tokenizers that drop white space give a text the ids of its words one after
-    the other, so a word is encoded only when it is new. Others, told by a
-    trial, encode every text.
+    the other, so each different word of a call is encoded once. Others, told by
+    a trial, encode every text.
     """
 
     def __init__(self, path: str):
@@ -49,8 +50,8 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {"": b""}
         trial = "Ab, cd  Efgh.\nij's É1 "
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = ids(trial) == [i for word in re.split("[ \n]", trial) for i in ids(word)]
@@ -58,11 +59,11 @@ class WordTokens:
         self.caseless = self.by_word and ids("ABCÉ") == ids("abcé") and ids("abc, é. 1.") == ids("abc , é . 1 .")
         self.uneven = re.compile(r"[^\x00-\xff]|[^\sa-zß-öø-ÿ0-9][.,](?:\s|\Z)").search
 
-    def _words(self, text: str) -> list[str]:
-        """The text in parts that have their ids by themselves; fewer different ones if case and stops allow it."""
+    def _spaced(self, text: str) -> str:
+        """The text with a blank between parts that have their ids by themselves; fewer different ones if case and stops allow it."""
         if self.caseless and not self.uneven(low := text.lower()):
-            return f"{low} ".replace("\n", " ").replace(". ", " . ").replace(", ", " , ").split(" ")
-        return text.replace("\n", " ").split(" ")
+            return f"{low} ".replace("\n", " ").replace(". ", " . ").replace(", ", " , ")
+        return text.replace("\n", " ")
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, many in one call."""
@@ -70,23 +71,30 @@ class WordTokens:
             lists = [words[j : j + 200] for j in range(i, min(i + 20_000, len(words)), 200)]
             encoded = self.tokenizer.encode_batch(lists, is_pretokenized=True, add_special_tokens=False)
             for some, found in zip(lists, encoded):
-                ids = np.array(found.ids, "<u4")
-                ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(some)), "right")
-                data, at = ids.tobytes(), 0
+                data, at = np.array(found.ids, "<u4").tobytes(), 0
+                ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
                 for word, end in zip(some, ends.tolist()):
                     self.known[word], at = data[4 * at : 4 * end], end
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        if not self.by_word:
-            return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words behind each other, and how many each has."""
         if len(self.known) > KNOWN_WORDS:
-            self.known = {"": b""}
-        words = list(map(self._words, texts))
-        self._learn(list(set(chain.from_iterable(words)).difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, x)) for x in words]
+            self.known.clear()
+        self._learn([w for w in words if w not in self.known])
+        found = [self.known[w] for w in words]
+        return np.frombuffer(b"".join(found), "<u4"), np.array([len(x) // 4 for x in found], np.int64)
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        if not self.by_word:
+            return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        ids, ends = encode_by_word(pa.array(map(self._spaced, texts), pa.large_string()), self._encode)
+        return np.split(ids, ends[1:-1])
 
 
-_tokens: dict[str, WordTokens] = {}
+@lru_cache(maxsize=2)
+def load_tokens(path: str) -> WordTokens:
+    """The tokenizer at ``path``, read once by every Python worker."""
+    return WordTokens(path)
 
 
 def tokenize_pieces(
@@ -102,41 +110,37 @@ def tokenize_pieces(
     ``tokenizer`` is the path of a tokenizer file that every executor can read.
     Each document ends with ``end_id``, so an empty or null text is one token.
     Pieces have ``length`` tokens, a document's last one may have fewer.
-    ``ids`` holds little-endian unsigned 32-bit numbers.
+    ``ids`` holds little-endian unsigned numbers, of 16 bits if the vocabulary
+    allows it, which halves what packing has to move; see :func:`full_ids`.
     """
-    end = np.uint32(end_id).astype("<u4").tobytes()
     key = docs.schema[doc_id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _tokens.get(tokenizer) or _tokens.setdefault(tokenizer, WordTokens(tokenizer))
+        tokens = load_tokens(tokenizer)
+        kind = "<u2" if max(tokens.tokenizer.get_vocab_size(), end_id + 1) <= 2**16 else "<u4"
         for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
+            for batch in text_slices(whole, whole.column(1), GROUP_BYTES):
                 rows: list[tuple] = []
                 texts = [t or "" for t in batch.column(1).to_pylist()]
-                for row, data in enumerate(tokens(texts)):
-                    data += end
-                    total = len(data) // 4
-                    rows += [(row, s, min(length, total - s), total, data[4 * s : 4 * (s + length)]) for s in range(0, total, length)]
-                row, start, size, total, ids = map(list, zip(*rows))
+                for row, ids in enumerate(tokens(texts) if texts else []):
+                    ids = np.append(ids, end_id).astype(kind)
+                    total = len(ids)
+                    rows += [(row, s, min(length, total - s), total, ids[s : s + length].tobytes()) for s in range(0, total, length)]
+                row, start, size, total, ids = map(list, zip(*rows)) if rows else [[]] * 5
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row)), *(pa.array(x, pa.int64()) for x in (start, size, total)), pa.array(ids, pa.binary())],
+                    [batch.column(0).take(pa.array(row, pa.int64())), *(pa.array(x, pa.int64()) for x in (start, size, total)), pa.array(ids, pa.binary())],
                     names=[doc_id, "start", "length", "doc_tokens", "ids"],
                 )
 
     return docs.select(doc_id, text).mapInArrow(run, f"`{doc_id}` {key}, start long, length long, doc_tokens long, ids binary")
 
 
-@F.pandas_udf(BinaryType())
-def squeeze(ids: pd.Series) -> pd.Series:
-    """Bytes as gzip streams, which may be put one after the other: less than half the size for token ids."""
-    return ids.map(lambda data: gzip.compress(data, 1, mtime=0))
-
-
-@F.pandas_udf(BinaryType())
-def unsqueeze(ids: pd.Series) -> pd.Series:
-    """The bytes of one or more gzip streams."""
-    return ids.map(gzip.decompress)
+@F.arrow_udf(BinaryType())
+def full_ids(ids: pa.Array, length: pa.Array) -> pa.Array:
+    """``ids`` of so many tokens as little-endian unsigned 32-bit numbers."""
+    size = {2: "<u2", 4: "<u4"}
+    pairs = zip(ids.to_pylist(), length.to_pylist())
+    return pa.array([np.frombuffer(x, size[len(x) // n]).astype("<u4").tobytes() for x, n in pairs], pa.binary())
 
 
 def plan_packs(histogram: Iterable[tuple[int, int]], length: int = LENGTH) -> list[tuple[int, int, int, int, int]]:
@@ -188,11 +192,12 @@ def pack_pieces(pieces: DataFrame, doc_id: str = "doc_id", length: int = LENGTH)
     """``pieces`` plus ``sequence_id`` and ``offset``; all other columns stay.
 
     Needs the columns ``start`` and ``length``. Pieces are stored before they
-    are ranked, so :func:`squeeze` the ``ids`` of large tables first.
+    are ranked. Pieces of equal id and start, as repeated documents have, get
+    their places in any order.
     """
     spark = pieces.sparkSession
-    stored = settled(pieces.withColumn("part", F.pmod(F.xxhash64(doc_id, "start"), F.lit(RANK_PARTS))))
-    counts = settled(stored.groupBy("length", "part").agg(F.count("*").alias("n")))
+    kept = stored(pieces.withColumn("part", F.pmod(F.xxhash64(doc_id, "start"), F.lit(RANK_PARTS))), "pieces", "zstd")
+    counts = settled(kept.groupBy("length", "part").agg(F.count("*").alias("n")))
     histogram = counts.groupBy("length").agg(F.sum("n")).collect()  # one row per length
     places = spark.createDataFrame(
         plan_packs(map(tuple, histogram), length), "length long, first_rank long, sequences long, sequence long, offset long"
@@ -204,7 +209,7 @@ def pack_pieces(pieces: DataFrame, doc_id: str = "doc_id", length: int = LENGTH)
     before = counts.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     rank = F.row_number().over(Window.partitionBy("length", "part").orderBy(doc_id, "start")) - 1
     return (
-        stored.withColumn("rank", rank)
+        kept.withColumn("rank", rank)
         .join(before, ["length", "part"])
         .withColumn("rank", F.col("rank") + F.col("before"))
         .join(F.broadcast(by_length), "length")  # one row per length
@@ -220,7 +225,7 @@ def token_sequences(packed: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """(``sequence_id``, ``ids``, ``pieces``): the token ids of each sequence, and which pieces they come from.
 
     ``pieces`` holds ``offset``, the document's id, ``start`` and ``length``, in
-    the order of the sequence. Squeezed ids stay squeezed.
+    the order of the sequence.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", doc_id, "start", "length", "ids")))
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(

@@ -73,9 +73,8 @@ def pack_documents(spark: SparkSession, folder: str, tokenizer: str | None = Non
     """
     tokenizer = tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     pieces = histogram_packing.tokenize_pieces(_table(spark, folder, "documents"), tokenizer)
-    packed = histogram_packing.pack_pieces(pieces.withColumn("ids", histogram_packing.squeeze("ids")))
-    return packed.select(
-        "doc_id", "start", "length", F.crc32(histogram_packing.unsqueeze("ids")).alias("ids_crc32"), "doc_tokens",
+    return histogram_packing.pack_pieces(pieces).select(
+        "doc_id", "start", "length", F.crc32(histogram_packing.full_ids("ids", "length")).alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset",
     )
 

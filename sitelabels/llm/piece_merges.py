@@ -20,11 +20,10 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelabels.llm.frames import text_slices
+from sitelabels.llm.frames import encode_by_word, text_slices
 
 BLANK = "▁"
 
@@ -181,15 +180,8 @@ class PieceModel:
         """The ids of each text, with those for begin and end. Null counts as empty."""
         if not texts:
             return []
-        words = pc.split_pattern(pa.array([_one_blank_each(t) if t else None for t in texts], pa.large_string()), " ")
-        flat = pc.list_flatten(words).dictionary_encode()
-        ids, sizes = self.merge_words([BLANK + w for w in flat.dictionary.to_pylist()])
-        coded = pa.Array.from_buffers(
-            pa.large_binary(), len(sizes), [None, pa.py_buffer(4 * np.append(0, np.cumsum(sizes))), pa.py_buffer(ids)]
-        ).take(flat.indices)
-        ends = np.frombuffer(coded.buffers()[1], np.int64)[: len(coded) + 1] // 4
-        ends = ends[np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(words), 0).to_numpy()))]
-        ids = np.frombuffer(coded.buffers()[2] or b"", np.int32)[: ends[-1]]
+        spaced = pa.array([_one_blank_each(t) if t else None for t in texts], pa.large_string())
+        ids, ends = encode_by_word(spaced, lambda words: self.merge_words([BLANK + w for w in words]))
         both = np.insert(ids, np.stack([ends[:-1], ends[1:]], 1).ravel(), [self.begin, self.end] * len(texts))
         return np.split(both, ends[1:-1] + 2 * np.arange(1, len(texts)))
 

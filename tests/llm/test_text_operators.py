@@ -287,10 +287,10 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
     packed = histogram_packing.pack_pieces(histogram_packing.tokenize_pieces(docs(spark, rows), path, length=256), length=256).cache()
     pieces = defaultdict(dict)
     for r in packed.collect():
-        pieces[r.doc_id][r.start] = np.frombuffer(r.ids, "<u4").tolist()
+        pieces[r.doc_id][r.start] = np.frombuffer(r.ids, "<u2").tolist()
     for i, text in rows:
         assert sum((pieces[i][s] for s in sorted(pieces[i])), []) == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
-    sequences = [len(r.ids) // 4 for r in histogram_packing.token_sequences(packed).collect()]
+    sequences = [len(r.ids) // 2 for r in histogram_packing.token_sequences(packed).collect()]
     assert max(sequences) <= 256 and sum(sequences) > 0.97 * 256 * len(sequences)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end")).where("n <> end").count() == 0
     assert histogram_packing.pack_pieces(histogram_packing.tokenize_pieces(docs(spark, rows).limit(0), path)).count() == 0
