@@ -45,8 +45,9 @@ def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Training sequences of up to 2,048 token ids, each with the pieces of documents that it holds."""
     pieces = histogram_packing.tokenize_pieces(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
-    packed = histogram_packing.pack_pieces(pieces.withColumn("ids", histogram_packing.squeeze("ids")))
-    return histogram_packing.token_sequences(packed).withColumn("ids", histogram_packing.unsqueeze("ids"))
+    sequences = histogram_packing.token_sequences(histogram_packing.pack_pieces(pieces))
+    length = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, piece: n + piece["length"])
+    return sequences.withColumn("ids", histogram_packing.full_ids("ids", length))
 
 
 STAGES = [
