@@ -12,7 +12,7 @@ from sitelabels.llm import (
     histogram_packing, importance_resampling, language_id, learned_partitions, line_runs, piece_merges, quality_forest,
     sentence_spans, simhash_ring, slot_sharding, source_mixing, term_divergence,
 )
-from sitelabels.llm.frames import text_or_empty
+from sitelabels.llm.frames import stored, text_or_empty
 from sitelabels.sources.sinks import checkpoint_dir, new_run_id
 
 
@@ -28,8 +28,9 @@ def _work_folder(spark: SparkSession, name: str) -> str:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the number of its lines, how many were dropped as repeated, and a digest of the rest."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    runs = line_runs.LineRuns(_work_folder(spark, "line-runs")).add(docs, batches=8)
-    return line_runs.strip_lines(docs, runs).select(
+    hashed = stored(line_runs.hash_lines(docs), "line-hashes")
+    runs = line_runs.LineRuns(_work_folder(spark, "line-runs")).add_hashed(hashed, batches=8)
+    return line_runs.strip_lines(docs, runs, hashed=hashed).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty("text"), 256).alias("kept_sha256")
     )
 

@@ -34,23 +34,28 @@ HASH = ["line_hash", "line_check"]
 
 
 def line_key(line: Column) -> Column:
-    return F.translate(F.btrim(line, F.lit(BLANKS)), string.ascii_uppercase, string.ascii_lowercase)
+    bare = F.btrim(line, F.lit(BLANKS))
+    ascii_only = F.octet_length(bare) == F.length(bare)  # for these, lower() is the same and much faster
+    return F.when(ascii_only, F.lower(bare)).otherwise(F.translate(bare, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def _lines(text: str) -> Column:
     return F.split(text_or_empty(text), "\n")
 
 
-def line_hashes(docs: DataFrame, doc_id: str, text: str, min_chars: int) -> DataFrame:
-    """(doc, hash) once for each document and long enough line; rows without an id are left out."""
+def hash_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
+    """Every long enough line by its place: (``doc``, ``text_hash``, ``place`` from 1, hash); rows without an id are left out.
+
+    Store the result to use it both for :meth:`LineRuns.add_hashed` and
+    :func:`strip_lines`: hashing is most of their work.
+    """
     return (
         docs.where(F.col(doc_id).isNotNull())
-        .select(F.col(doc_id).alias("doc"), F.explode(_lines(text)).alias("line"))
+        .select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("text_hash"), F.posexplode(_lines(text)).alias("place", "line"))
         .where(F.length("line") >= min_chars)
-        .select("doc", line_key(F.col("line")).alias("key"))
+        .select("doc", "text_hash", (F.col("place") + 1).alias("place"), line_key(F.col("line")).alias("key"))
         .where(F.length("key") >= min_chars)
-        .select("doc", F.xxhash64("key").alias(HASH[0]), F.hash("key").alias(HASH[1]))
-        .distinct()
+        .select("doc", "text_hash", "place", F.xxhash64("key").alias(HASH[0]), F.hash("key").alias(HASH[1]))
     )
 
 
@@ -63,14 +68,17 @@ class LineRuns:
     min_chars: int = MIN_CHARS
 
     def add(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text", batches: int = 1) -> LineRuns:
-        """Store what ``docs`` hold as new runs, and compact the levels that are full.
+        """Store what ``docs`` hold as new runs, and compact the levels that are full."""
+        return self.add_hashed(hash_lines(docs, doc_id, text, self.min_chars), batches)
+
+    def add_hashed(self, lines: DataFrame, batches: int = 1) -> LineRuns:
+        """The same for lines that :func:`hash_lines` gave. A document must come in one call only, or it counts twice.
 
         A large table may come as several ``batches`` at once: they are told
         apart by document id and written by one job, each as a run of its own.
         """
-        found = line_hashes(docs, doc_id, text, self.min_chars)
         runs = (
-            found.groupBy(F.pmod(F.xxhash64("doc"), F.lit(batches)).alias("batch"), *HASH)
+            lines.select("doc", *HASH).distinct().groupBy(F.pmod(F.xxhash64("doc"), F.lit(batches)).alias("batch"), *HASH)
             .agg(F.count("*").alias("n_docs"), F.max("doc").alias("last_doc"))
             .repartition("batch", F.pmod(HASH[0], F.lit(64)))
             .sortWithinPartitions("batch", *HASH)
@@ -79,7 +87,7 @@ class LineRuns:
         runs.write.partitionBy("batch").parquet(path)
         new = tuple(f"{path}/batch={b}" for b in range(batches))
         first, *rest = self.levels or ((),)
-        return replace(self, levels=((*first, *new), *rest))._compacted(docs.sparkSession)
+        return replace(self, levels=((*first, *new), *rest))._compacted(lines.sparkSession)
 
     def _compacted(self, spark: SparkSession) -> LineRuns:
         levels = [list(x) for x in self.levels]
@@ -110,39 +118,33 @@ def _merged(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def strip_lines(
-    docs: DataFrame, runs: LineRuns, doc_id: str = "doc_id", text: str = "text", min_documents: int = MIN_DOCUMENTS
+    docs: DataFrame, runs: LineRuns, doc_id: str = "doc_id", text: str = "text", min_documents: int = MIN_DOCUMENTS,
+    hashed: DataFrame | None = None,
 ) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``, plus ``n_lines`` and ``n_dropped``.
 
     A document whose id is null keeps all its lines. Null text counts as one
     empty line and stays null. Rows that repeat an id are cleaned alike.
-    Columns named ``n_lines`` and ``n_dropped`` are replaced.
+    Columns named ``n_lines`` and ``n_dropped`` are replaced. ``hashed`` has
+    the lines of ``docs`` if they have been hashed before.
     """
-    spark = docs.sparkSession
-    drop, key = free_names(docs, "drop_lines", "drop_doc")
-    common = runs.merged(spark).where(F.col("n_docs") >= min_documents)
+    drop, key, text_hash = free_names(docs, "drop_places", "drop_doc", "drop_text")
+    common = runs.merged(docs.sparkSession).where(F.col("n_docs") >= min_documents)
     dropped = (
-        line_hashes(docs, doc_id, text, runs.min_chars)
+        (hash_lines(docs, doc_id, text, runs.min_chars) if hashed is None else hashed)
         .join(common, HASH)
         .where(F.col("doc") != F.col("last_doc"))
-        .groupBy(F.col("doc").alias(key))
-        .agg(F.collect_set(F.struct(*HASH)).alias(drop))
+        .groupBy(F.col("doc").alias(key), F.col("text_hash").alias(text_hash))
+        .agg(F.collect_set("place").alias(drop))
     )
-
-    def stays(line: Column) -> Column:
-        k = line_key(line)
-        return ~(
-            (F.length(line) >= runs.min_chars)
-            & F.array_contains(F.col(drop), F.struct(F.xxhash64(k).alias(HASH[0]), F.hash(k).alias(HASH[1])))
-        )
-
-    lines, kept = free_names(docs, "all_lines", "kept_lines")
+    lines, kept = free_names(docs, "all_lines", "kept_places")
     return (
-        docs.join(dropped, F.col(doc_id) == F.col(key), "left")
+        docs.join(dropped, (F.col(doc_id) == F.col(key)) & (F.xxhash64(text) == F.col(text_hash)), "left")
         .withColumn(lines, _lines(text))
-        .withColumn(kept, F.when(F.col(drop).isNull(), F.col(lines)).otherwise(F.filter(lines, stays)))
-        .withColumn(text, F.when(F.col(drop).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
+        .withColumn(kept, F.when(F.col(drop).isNotNull(), F.array_except(F.sequence(F.lit(1), F.size(lines)), drop)))
         .withColumn("n_lines", F.size(lines).cast("long"))
-        .withColumn("n_dropped", (F.size(lines) - F.size(kept)).cast("long"))
-        .drop(lines, kept, drop, key)
+        .withColumn("n_dropped", F.when(F.col(drop).isNull(), 0).otherwise(F.size(lines) - F.size(kept)).cast("long"))
+        .withColumn(text, F.when(F.col(drop).isNull(), F.col(text)).otherwise(
+            F.array_join(F.transform(kept, lambda place: F.element_at(lines, place)), "\n")))
+        .drop(lines, kept, drop, key, text_hash)
     )
