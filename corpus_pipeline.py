@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelabels.llm import histogram_packing, line_runs, quality_forest, simhash_ring, source_mixing
+from sitelabels.llm.frames import stored
 from sitelabels.sources.sinks import checkpoint_dir, new_run_id
 
 
@@ -25,8 +26,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that many of them repeat; ``n_chars`` follows the new text."""
-    runs = line_runs.LineRuns(f"{checkpoint_dir(spark)}/line-runs-{new_run_id()}").add(docs, batches=8)
-    stripped = line_runs.strip_lines(docs, runs)
+    hashed = stored(line_runs.hash_lines(docs), "line-hashes")
+    runs = line_runs.LineRuns(f"{checkpoint_dir(spark)}/line-runs-{new_run_id()}").add_hashed(hashed, batches=8)
+    stripped = line_runs.strip_lines(docs, runs, hashed=hashed)
     return stripped.withColumn(
         "n_chars", F.when(F.col("n_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     ).select(docs.columns)
