@@ -34,7 +34,7 @@ from sitelabels.llm.frames import stored, text_or_empty, text_slices
 BETWEEN = r"[\x00-\x60\x7B-\x7F]+"
 
 #: Texts of about so many bytes are counted at once.
-GROUP_BYTES = 24_000_000
+GROUP_BYTES = 16_000_000
 
 #: Occurrences and documents of a chunk or term in a source. ``first_doc`` and ``last_doc`` name its one or two
 #: documents; if there are more, which is all that matters then, both are null.
