@@ -31,7 +31,6 @@ from sitelabels.operators.layout import attach_location_widths, order_positions
 from sitelabels.operators.layout import location_widths as widths_of
 from sitelabels.operators.placeholders import collapse_nd_samples as collapse
 from sitelabels.operators.placeholders import placeholder_status
-from sitelabels.operators.placeholders import samples_missing_results as missing_results
 from sitelabels.operators.screening import attach_screening_levels as attach_levels
 from sitelabels.operators.screening import detected, exceeds
 from sitelabels.operators.screening import screening_levels as levels_of
@@ -42,7 +41,8 @@ from sitelabels.operators.slots import slot_count as count_slots
 from sitelabels.operators.slots import unpivot_slots
 from sitelabels.plans import exceedances as E
 from sitelabels.plans import reports as R
-from sitelabels.plans.checks import checked_laws, dimension_key_repeats, label_law_violations
+from sitelabels.plans import statistics as ST
+from sitelabels.plans.checks import checked_laws, dimension_key_repeats, label_law_violations, warn_of_key_repeats
 from sitelabels.plans.runs import base_rows, spec_run, view_rows
 from sitelabels.sources import tables as T
 from sitelabels.sources.sinks import checkpoint_dir, output_root
@@ -56,10 +56,22 @@ SITE = 47
 COCS = "gw site COCs"
 
 
+#: The names under which a mapping tool finds the latest stored labels.
+EXCEEDANCE_VIEW = "sample_exceedance_labels"
+FRACTION_VIEW = "fraction_labels"
+
+
 def _tables(spark: SparkSession, source: str) -> T.Tables:
     return T.open_tables(spark, source)
 
 
+def _report_tables(spark: SparkSession, source: str) -> T.Tables:
+    """The tables of a report, after repeated keys of the lookup tables have been reported in the log."""
+    t = _tables(spark, source)
+    warn_of_key_repeats(t)
+    return t
+
+
 # ---------------------------------------------------------------- sources
 
 def load_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -79,11 +91,13 @@ def results_view(spark: SparkSession, source: str, units: str = UNITS, coord_typ
     return J.results_view(_tables(spark, source), norm_unit(units), coord_type)
 
 
-def write_labels(spark: SparkSession, source: str, target: str | None = None, view: str | None = None) -> DataFrame:
+def write_labels(
+    spark: SparkSession, source: str, target: str | None = None, view: str | None = EXCEEDANCE_VIEW
+) -> DataFrame:
     """Store the sample exceedances as a label table and return what was stored.
 
     A mapping tool reads the table by the name ``view``, which always shows
-    the latest run alone.
+    the latest run alone; each run replaces what that name stands for.
     """
     target = target or f"{output_root(spark)}/labels/sample_exceedances"
     return store(sample_exceedances(spark, source), target, view)
@@ -358,8 +372,16 @@ def location_widths(spark: SparkSession, source: str) -> DataFrame:
     return widths_of(long, {"name_width": "chemical_name", "label_width": "result_label"})
 
 
+def _stored_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The long table's names and labels, stored once: widths are taken from the copy, not from the results again."""
+    checkpoint_dir(spark)
+    return _detects_long(_tables(spark, source)).select(
+        "facility_id", "sys_sample_code", "sys_loc_code", "slot", "chemical_name", "result_label", "exceed_flag"
+    ).checkpoint()
+
+
 def attach_location_width(spark: SparkSession, source: str) -> DataFrame:
-    return _with_name_width(_detects_long(_tables(spark, source))).select(
+    return _with_name_width(_stored_texts(spark, source)).select(
         "facility_id", "sys_sample_code", "sys_loc_code", "slot", "chemical_name", "loc_width"
     )
 
@@ -370,14 +392,14 @@ def _with_name_width(long: DataFrame) -> DataFrame:
 
 
 def pad_columns(spark: SparkSession, source: str) -> DataFrame:
-    rows = _with_name_width(_detects_long(_tables(spark, source)))
+    rows = _with_name_width(_stored_texts(spark, source))
     return rows.select(
         "facility_id", "sys_sample_code", "sys_loc_code", "slot", pad("chemical_name", "loc_width", 3).alias("padded_name")
     )
 
 
 def mark_exceedances(spark: SparkSession, source: str) -> DataFrame:
-    long = _detects_long(_tables(spark, source))
+    long = _stored_texts(spark, source)
     widths = widths_of(long, {"label_width": "result_label"})
     rows = attach_location_widths(long, widths)
     return rows.select(
@@ -518,10 +540,9 @@ def report_details(spark: SparkSession, source: str, spec: ReportSpec = GW_DETEC
 
 
 def samples_missing_results(spark: SparkSession, source: str, spec: ReportSpec = GW_DETECTS_ONLY) -> DataFrame:
+    """Roster samples without a row in the long table: those that a placeholder stands for."""
     t = _tables(spark, source)
-    run = spec_run(t, spec)
-    roster, long = R.sample_roster(t, run), R.report_details(t, run)
-    return missing_results(roster, long.filter(~F.col("is_placeholder"))).select(*R.ROSTER_COLUMNS)
+    return R.samples_without_details(t, spec_run(t, spec))
 
 
 def order_labels(spark: SparkSession, source: str, spec: ReportSpec = GW_DETECTS_ONLY) -> DataFrame:
@@ -571,18 +592,19 @@ SITE_VOLATILES_WITH_NDS = SITE_VOLATILES.with_(show_detects_only="n")
 
 
 def detects_report(spark: SparkSession, source: str, spec: ReportSpec = SITE_VOLATILES) -> DataFrame:
-    return R.detects_report(_tables(spark, source), spec)
+    return R.detects_report(_report_tables(spark, source), spec)
 
 
 def detects_report_legacy(spark: SparkSession, source: str, spec: ReportSpec = SITE_VOLATILES) -> DataFrame:
-    return R.detects_report(_tables(spark, source), spec.with_(legacy=True))
+    return R.detects_report(_report_tables(spark, source), spec.with_(legacy=True))
 
 
 def fraction_report(
-    spark: SparkSession, source: str, spec: ReportSpec = SITE_PAHS, target: str | None = None, view: str | None = None
+    spark: SparkSession, source: str, spec: ReportSpec = SITE_PAHS, target: str | None = None,
+    view: str | None = FRACTION_VIEW,
 ) -> DataFrame:
     """The fraction label table, stored for the mapping tool, which reads it as ``view`` (a rerun replaces it)."""
-    wide = R.fraction_report(_tables(spark, source), spec)
+    wide = R.fraction_report(_report_tables(spark, source), spec)
     name = "fraction_report_legacy" if spec.legacy else "fraction_report"
     target = target or f"{output_root(spark)}/labels/{name}"
     if spec.legacy:
@@ -595,19 +617,19 @@ def fraction_report_legacy(spark: SparkSession, source: str, spec: ReportSpec =
 
 
 def detects_nds_report(spark: SparkSession, source: str, spec: ReportSpec = SITE_VOLATILES_WITH_NDS) -> DataFrame:
-    return R.detects_nds_report(_tables(spark, source), spec)[2]
+    return R.detects_nds_report(_report_tables(spark, source), spec)[2]
 
 
 def detects_nds_report_legacy(spark: SparkSession, source: str, spec: ReportSpec = SITE_VOLATILES) -> DataFrame:
-    return R.detects_nds_report(_tables(spark, source), spec.with_(legacy=True))[2]
+    return R.detects_nds_report(_report_tables(spark, source), spec.with_(legacy=True))[2]
 
 
 def depth_report(spark: SparkSession, source: str, spec: ReportSpec = SITE_AIR) -> DataFrame:
-    return R.depth_report(_tables(spark, source), spec)
+    return R.depth_report(_report_tables(spark, source), spec)
 
 
 def depth_report_legacy(spark: SparkSession, source: str, spec: ReportSpec = SITE_AIR) -> DataFrame:
-    return R.depth_report(_tables(spark, source), spec.with_(legacy=True))
+    return R.depth_report(_report_tables(spark, source), spec.with_(legacy=True))
 
 
 def catalog_site_labels(
@@ -638,6 +660,20 @@ def exceedance_points(spark: SparkSession, source: str, spec: ReportSpec = GW_VO
     return E.exceedance_points(t, spec_run(t, spec))
 
 
+# ---------------------------------------------------------------- statistics
+
+def censored_statistics(spark: SparkSession, source: str, spec: ReportSpec = GW_VOLATILES, upper: float = 0.95) -> DataFrame:
+    """Mean and upper percentile of each analyte at each location, with non-detects taken as "less than"."""
+    t = _tables(spark, source)
+    return ST.censored_statistics(t, spec_run(t, spec), upper)
+
+
+def duplicate_agreement(spark: SparkSession, source: str, spec: ReportSpec = GW_VOLATILES, limit: float = 30.0) -> DataFrame:
+    """How well field duplicates agree with the primary samples of their location and day."""
+    t = _tables(spark, source)
+    return ST.duplicate_agreement(t, spec_run(t, spec), limit)
+
+
 # ---------------------------------------------------------------- request batch
 
 def check_request_units(spark: SparkSession, source: str) -> DataFrame:

@@ -467,6 +467,12 @@ def sample_roster(t: Tables, run: Run) -> DataFrame:
     return rows.select(*run.scope, *ROSTER_COLUMNS).distinct()
 
 
+def samples_without_details(t: Tables, run: Run) -> DataFrame:
+    """Roster rows whose sample has no row in the long table, from the pass that makes both."""
+    missing = ~F.col("_sample_has_detail") | F.col("sys_sample_code").isNull()
+    return details_pass(t, run).filter(missing).select(*run.scope, *ROSTER_COLUMNS).distinct()
+
+
 DETAILS_COLUMNS = (
     "facility_id", "task_code", "sys_sample_code", "sys_loc_code", "sample_type_code", "fraction", "sample_date",
     "x_coord", "y_coord", "slot", "chemical_name", "result_label", "result_value", "action_level", "detect_flag",

@@ -92,9 +92,9 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS"), False).close()
 
 
-def publish(df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
+def publish(df: DataFrame, target: str, partition_by: list[str] | None = None, run: str | None = None) -> str:
     """Write ``df`` as a new version under ``target``; return its run id."""
-    run = new_run_id()
+    run = run or new_run_id()
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -134,21 +134,26 @@ def write_partitioned(df: DataFrame, target: str, by: list[str], covered: DataFr
     value from the latest complete version holding it: a request's new
     output replaces its old one while other requests keep theirs.
     """
-    run = publish(df, target, by)
+    # The list comes first: if the run stops before its rows are complete, readers pass over both.
+    run = new_run_id()
     covered.select(*by).distinct().withColumn("_run", F.lit(run)).write.mode("append").parquet(f"{target.rstrip('/')}/_covered")
-    return run
+    return publish(df, target, by, run)
 
 
 def read_latest_partitions(spark: SparkSession, target: str, schema, by: list[str]) -> DataFrame:
-    """For each value of ``by``, its rows from the latest complete version that covers it."""
+    """For each value of ``by``, its rows from the latest complete version that covers it.
+
+    Versions that no value needs any more are not opened.
+    """
     runs = complete_runs(spark, target)
     if not runs:
         return spark.createDataFrame([], schema)
+    covered = spark.read.parquet(f"{target.rstrip('/')}/_covered").where(F.col("_run").isin(runs))
+    latest = covered.groupBy(*by).agg(F.max("_run").alias("_run"))
+    runs = [r["_run"] for r in latest.select("_run").distinct().collect()]
     paths = [f"{target.rstrip('/')}/{RUN_PREFIX}{r}" for r in runs]
     rows = (
         spark.read.schema(schema).option("basePath", target).parquet(*paths)
         .withColumn("_run", F.regexp_extract(F.input_file_name(), RUN_PREFIX + r"([^/]+)", 1))
     )
-    covered = spark.read.parquet(f"{target.rstrip('/')}/_covered").where(F.col("_run").isin(runs))
-    latest = covered.groupBy(*by).agg(F.max("_run").alias("_run"))
     return rows.join(latest, [*by, "_run"], "left_semi").drop("_run")

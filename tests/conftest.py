@@ -38,3 +38,11 @@ def spark(scratch: Path) -> SparkSession:
     session.conf.set("spark.sitelabels.outputDir", str(scratch / "output"))
     yield session
     session.stop()
+
+
+@pytest.fixture(autouse=True)
+def release_cached_tables(request):
+    """A cached table keeps its plan, and with it every table the plan has broadcast."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()

@@ -31,12 +31,19 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "result_comment" not in plan and "dilution_factor" not in plan
 
 
-@pytest.mark.parametrize("name", ["append_placeholders", "report_details", "detects_report_counts"])
+@pytest.mark.parametrize("name", ["append_placeholders", "report_details", "detects_report_counts", "samples_missing_results"])
 def test_results_are_read_once(spark, data_dir, name):
     plan = getattr(jobs, name)(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("dt_result.parquet") == 1
 
 
+@pytest.mark.parametrize("name", ["attach_location_width", "pad_columns", "mark_exceedances"])
+def test_widths_come_from_the_stored_rows(spark, data_dir, name):
+    """The results are read when the rows are stored, and not again for the widths."""
+    plan = getattr(jobs, name)(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+    assert "dt_result.parquet" not in plan
+
+
 def test_results_never_shuffle_by_location(spark, data_dir):
     """Without broadcasts, only tables without results gather by location."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

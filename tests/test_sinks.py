@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from sitelabels.plans import jobs
 from sitelabels.sources.sinks import read_latest, read_latest_partitions, write_labels, write_partitioned
 
 
@@ -27,6 +30,15 @@ def test_view_shows_one_run_only(spark, scratch):
         assert shown.columns == ["id", "v"] and [tuple(r) for r in shown.orderBy("id").collect()] == rows
 
 
+@pytest.mark.parametrize("job, view", [(jobs.write_labels, jobs.EXCEEDANCE_VIEW), (jobs.fraction_report, jobs.FRACTION_VIEW)])
+def test_default_runs_replace_the_named_labels(spark, data_dir, scratch, job, view):
+    for scale in ("sf0.01", "sf0.001"):
+        stored = job(spark, str(data_dir / scale), target=str(scratch / view))
+        shown = spark.table(view)
+        assert shown.schema.names == stored.schema.names and shown.count() == stored.count() > 0
+        assert shown.exceptAll(stored).count() == 0
+
+
 def test_partitions_keep_their_latest_version(spark, scratch):
     target = str(scratch / "sink_parts")
     schema = "request_id long, v string"
@@ -34,5 +46,11 @@ def test_partitions_keep_their_latest_version(spark, scratch):
     write_partitioned(spark.createDataFrame([(1, "old"), (2, "old"), (3, "old")], schema), target, ["request_id"], ids(1, 2, 3))
     # Request 3 runs again too, but has no rows any more.
     write_partitioned(spark.createDataFrame([(2, "new")], schema), target, ["request_id"], ids(2, 3))
-    rows = read_latest_partitions(spark, target, spark.createDataFrame([], schema).schema, ["request_id"])
-    assert sorted((r.request_id, r.v) for r in rows.collect()) == [(1, "old"), (2, "new")]
+    read = lambda: read_latest_partitions(spark, target, spark.createDataFrame([], schema).schema, ["request_id"])
+    assert sorted((r.request_id, r.v) for r in read().collect()) == [(1, "old"), (2, "new")]
+    # A run that stopped before its rows were complete has listed its requests only.
+    ids(1).selectExpr("request_id", "'99999999999999999999-stopped' AS _run").write.mode("append").parquet(f"{target}/_covered")
+    assert sorted((r.request_id, r.v) for r in read().collect()) == [(1, "old"), (2, "new")]
+    # Once request 1 has run again, nothing needs the first version.
+    write_partitioned(spark.createDataFrame([(1, "new")], schema), target, ["request_id"], ids(1))
+    assert len({f.split("run=")[1].split("/")[0] for f in read().inputFiles() if "run=" in f}) == 2
