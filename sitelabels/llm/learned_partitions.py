@@ -9,11 +9,12 @@ exactly. How many parts a query needs is measured on the sample.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelabels.llm.frames import settled
@@ -102,6 +103,12 @@ class Router:
         """The parts of each vector, most probable first."""
         return np.argsort(-(_unit(vectors) @ self.weights[:-1] + self.weights[-1]), axis=1, kind="stable")
 
+    def visited(self, vectors: np.ndarray, sizes: np.ndarray, least: int) -> list[np.ndarray]:
+        """The parts that each query visits: ``visits`` of them, and more until they hold ``least`` rows."""
+        order = self.order(vectors)
+        needed = (np.cumsum(sizes[order], axis=1) < least).sum(1) + 1
+        return [parts[:n] for parts, n in zip(order.astype(np.int32), np.maximum(needed, self.visits))]
+
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Vectors of length 1; first scaled, so that no square leaves the range of numbers."""
@@ -122,8 +129,9 @@ def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray
             some = np.flatnonzero((scores >= least[i]) & (scores > -np.inf))
             some = some[np.argsort(-scores[some], kind="stable")[:k]]
             exact = np.clip((queries[at + i] * rows[some]).sum(1), -1, 1)
-            out.append(pd.DataFrame({"query_id": query_ids[at + i], "found_id": ids[some], "score": exact}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "found_id": [], "score": []})
+            out.append((np.full(len(some), query_ids[at + i]), ids[some], exact))
+    columns = map(np.concatenate, zip(*out)) if out else ([], [], [])
+    return pd.DataFrame(dict(zip(("query_id", "found_id", "score"), columns)))
 
 
 def nearest_neighbours(
@@ -152,19 +160,25 @@ def nearest_neighbours(
     width = int(some.vector.map(len).mode()[0])
     router = Router.fit(np.stack([v for v in some.vector if len(v) == width]), partitions)
 
-    def routed(visits: int):
-        @F.pandas_udf("array<int>")
-        def parts(vectors: pd.Series) -> pd.Series:
-            return pd.Series(list(router.order(np.stack(vectors))[:, :visits].astype(np.int32)))
-
-        return parts
+    @F.pandas_udf("array<int>")
+    def home(vectors: pd.Series) -> pd.Series:
+        return pd.Series(list(router.order(np.stack(vectors))[:, :1].astype(np.int32)))
 
-    def placed(df: DataFrame, visits: int) -> DataFrame:
+    def placed(df: DataFrame, parts: Callable[[Column], Column]) -> DataFrame:
         df = df.where(F.size("vector") == width).groupBy("id").agg(F.min("vector").alias("vector"))
-        return df.withColumn("part", F.explode(routed(visits)(F.col("vector"))))
+        return df.withColumn("part", F.explode(parts(F.col("vector"))))
+
+    indexed = settled(placed(rows, home))
+    counts = indexed.groupBy("part").agg(F.count("*").alias("n"))  # one row per part
+    held = np.zeros(router.weights.shape[1], np.int64)
+    for part, n in counts.collect():
+        held[part] = n
+
+    @F.pandas_udf("array<int>")
+    def visited(vectors: pd.Series) -> pd.Series:
+        return pd.Series(router.visited(np.stack(vectors), held, k + 1))  # a query may find itself
 
-    indexed = settled(placed(rows, 1))
-    sizes = indexed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))  # one row per part
+    sizes = counts.select("part", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     # No part is visited by more than all queries, so these blocks are small enough in every part.
     query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     blocked = (
@@ -173,7 +187,7 @@ def nearest_neighbours(
         .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
     )
     asked = (
-        placed(usable(queries), router.visits).join(F.broadcast(sizes), "part")
+        placed(usable(queries), visited).join(F.broadcast(sizes), "part")
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("query_block", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int"))
     )

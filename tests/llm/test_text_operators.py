@@ -259,6 +259,19 @@ def test_neighbours_equal_brute_force(spark):
     assert learned_partitions.nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_every_query_finds_enough_rows(spark):
+    """Tight clusters with many copies: some parts hold next to nothing."""
+    rng = np.random.default_rng(21)
+    for _ in range(4):
+        centres = rng.normal(size=(6, 8))
+        vectors = centres[rng.choice(6, 400, p=[0.6, 0.3, 0.07, 0.01, 0.01, 0.01])] + rng.choice([0, 1e-3], (400, 1)) * rng.normal(size=(400, 8))
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        found = learned_partitions.nearest_neighbours(df, df).groupBy("query_id").count().collect()
+        assert len(found) == 400 and {r["count"] for r in found} == {5}
+    router = learned_partitions.Router(np.array([[3.0, 2, 1], [0, 0, 0]]), 1)
+    assert [x.tolist() for x in router.visited(np.ones((1, 1)), np.array([2, 0, 9]), 3)] == [[0, 1, 2]]
+
+
 def test_few_queries_are_compared_at_a_time(spark, monkeypatch):
     compare = learned_partitions.nearest_in_block
 
