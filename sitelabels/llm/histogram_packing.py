@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -31,10 +32,10 @@ LENGTH = 2048
 RANK_PARTS = 64
 
 #: Each Python worker keeps the ids of about so many words for its next texts.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 150_000
 
 #: Texts of about so many bytes are encoded at once.
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 3_000_000
 
 
 class WordTokens:
@@ -138,9 +139,13 @@ def tokenize_pieces(
 @F.arrow_udf(BinaryType())
 def full_ids(ids: pa.Array, length: pa.Array) -> pa.Array:
     """``ids`` of so many tokens as little-endian unsigned 32-bit numbers."""
-    size = {2: "<u2", 4: "<u4"}
-    pairs = zip(ids.to_pylist(), length.to_pylist())
-    return pa.array([np.frombuffer(x, size[len(x) // n]).astype("<u4").tobytes() for x, n in pairs], pa.binary())
+    ids = ids.cast(pa.binary())
+    ends = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset : ids.offset + len(ids) + 1]
+    data = np.frombuffer(ids.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]] if len(ids) else b""
+    if not len(data) or len(data) == 4 * pc.sum(length).as_py():
+        return ids
+    wide = data.view("<u2").astype("<u4")
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(2 * (ends - ends[0])), pa.py_buffer(wide)])
 
 
 def plan_packs(histogram: Iterable[tuple[int, int]], length: int = LENGTH) -> list[tuple[int, int, int, int, int]]:
