@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -67,6 +68,27 @@ def test_windows_hold_every_turn_once_within_budget(spark):
     assert chat_windows.format_windows(df.limit(0)).count() == 0
 
 
+def test_long_turns_stay_within_budget_and_answers_keep_their_questions(spark):
+    rng = random.Random(22)
+    sizes = {1: [100, 1500, 1400], 2: [60, 1200, 900, 1100, 30], 3: [rng.randint(600, 1900) for _ in range(80)]}
+    sizes |= {4: [rng.choice([20, 300, 700, 1300, 1900]) for _ in range(200)], 5: [3000, 50, 60, 2500]}
+    roles = ("user", "assistant")
+    turns = [(c, -1, "system", "brief") for c in (2, 4)]
+    turns += [(c, i, roles[i % 2], f"t{i} " + "x " * n) for c, ns in sizes.items() for i, n in enumerate(ns)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(4)
+    length = {(c, i): len(regex.findall(chat_windows.TOKEN, f"{role} {text}")) + 4 for c, i, role, text in turns}
+    fresh = defaultdict(list)
+    for w in chat_windows.format_windows(df).collect():
+        c, fixed = w.conv_id, length.get((w.conv_id, -1), 0)
+        held = [int(i) for i in regex.findall(r"<\|im_sep\|>t(\d+)", w.formatted)]
+        assert held == list(range(held[0], held[-1] + 1))
+        assert fixed + sum(length[c, i] for i in held) <= 2048 or len(held) == 1
+        for i in held[-w.n_new :]:
+            fresh[c].append(i)
+            assert i % 2 == 0 or i - 1 in held or fixed + length[c, i - 1] + length[c, i] > 2048
+    assert {c: sorted(found) for c, found in fresh.items()} == {c: list(range(len(ns))) for c, ns in sizes.items()}
+
+
 # ------------------------------------------------------------------ language identification
 
 def test_languages_are_told_apart(spark):
