@@ -29,7 +29,7 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the number of its lines, how many were dropped as repeated, and a digest of the rest."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     hashed = stored(line_runs.hash_lines(docs), "line-hashes")
-    runs = line_runs.LineRuns(_work_folder(spark, "line-runs")).add_hashed(hashed, batches=8)
+    runs = line_runs.LineRuns(_work_folder(spark, "line-runs")).add(hashed)
     return line_runs.strip_lines(docs, runs, hashed=hashed).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty("text"), 256).alias("kept_sha256")
     )

@@ -1,14 +1,17 @@
 """Removing lines that many documents repeat, with levelled sorted runs of line hashes.
 
-A *run* is a stored table, sorted by line hash, that says for each line in how
-many documents it was found and which of them has the largest id. Every batch
-of documents adds one run at level 0. As soon as a level holds ``FANOUT`` runs
-they are merged into one run of the next level, so a corpus of n batches is
-described by about log(n) runs, and a new batch never rewrites the old ones.
-
-:func:`strip_lines` merges the runs with a batch's own line hashes and drops
-the lines that are known from enough documents, except in the document with
-the largest id.
+A *run* is a stored table, sorted by line hash, of repeated lines and the
+document in which each of them stays. Documents come in batches, those with the
+largest ids first. Each batch is merge-joined with the runs: the lines that no
+run has yet stay in this batch, in its document with the largest id, and become
+a run of their own at level 0. As soon as a level holds ``FANOUT`` runs they are
+merged into one run of the next level, so n batches are described by about
+log(n) runs, and a new batch never rewrites all of the old ones. No line is in
+two runs.
+
+:func:`strip_lines` drops the lines in the runs from every document but the one
+in which they stay. Runs can be kept for later corpora: what an earlier one has
+shown to be repeated then goes from all of the new documents.
 
 A line's key is the line without white space at both ends and with A-Z in
 lower case. Hashes have 96 bits.
@@ -18,12 +21,11 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelabels.llm.frames import BLANKS, free_names, text_or_empty
+from sitelabels.llm.frames import BLANKS, free_names, stored, text_or_empty
 from sitelabels.sources.sinks import new_run_id
 
 FANOUT = 4
@@ -31,6 +33,7 @@ MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 
 HASH = ["line_hash", "line_check"]
+RUN = "line_hash long, line_check int, last_doc long"
 
 
 def line_key(line: Column) -> Column:
@@ -46,7 +49,7 @@ def _lines(text: str) -> Column:
 def hash_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
     """Every long enough line by its place: (``doc``, ``text_hash``, ``place`` from 1, hash); rows without an id are left out.
 
-    Store the result to use it both for :meth:`LineRuns.add_hashed` and
+    Store the result to use it both for :meth:`LineRuns.add` and
     :func:`strip_lines`: hashing is most of their work.
     """
     return (
@@ -59,67 +62,69 @@ def hash_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_
     )
 
 
+def _batches(lines: DataFrame, batches: int) -> Column:
+    """The batch of ``doc``: from 0, which has the largest ids, in parts with about as many lines each."""
+    cuts = lines.agg(F.percentile_approx("doc", [i / batches for i in range(1, batches)])).first()[0] if batches > 1 else []
+    return sum(((F.col("doc") <= cut).cast("int") for cut in cuts or []), F.lit(0))
+
+
 @dataclass(frozen=True)
 class LineRuns:
     """The runs under ``folder``; ``levels[n]`` has the paths of level n."""
 
     folder: str
     levels: tuple[tuple[str, ...], ...] = ()
-    min_chars: int = MIN_CHARS
-
-    def add(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text", batches: int = 1) -> LineRuns:
-        """Store what ``docs`` hold as new runs, and compact the levels that are full."""
-        return self.add_hashed(hash_lines(docs, doc_id, text, self.min_chars), batches)
 
-    def add_hashed(self, lines: DataFrame, batches: int = 1) -> LineRuns:
-        """The same for lines that :func:`hash_lines` gave. A document must come in one call only, or it counts twice.
+    def add(self, lines: DataFrame, batches: int = 8, min_documents: int = MIN_DOCUMENTS) -> LineRuns:
+        """Take in a corpus whose lines :func:`hash_lines` gave: those that at least ``min_documents`` of its documents hold.
 
-        A large table may come as several ``batches`` at once: they are told
-        apart by document id and written by one job, each as a run of its own.
+        A line counts once for each document id. Ids are integers.
         """
-        runs = (
-            lines.select("doc", *HASH).distinct().groupBy(F.pmod(F.xxhash64("doc"), F.lit(batches)).alias("batch"), *HASH)
+        spark = lines.sparkSession
+        counts = (
+            lines.select("doc", *HASH).distinct().groupBy(_batches(lines, batches).alias("batch"), *HASH)
             .agg(F.count("*").alias("n_docs"), F.max("doc").alias("last_doc"))
             .repartition("batch", F.pmod(HASH[0], F.lit(64)))
-            .sortWithinPartitions("batch", *HASH)
         )
-        path = f"{self.folder}/level-0-{new_run_id()}"
-        runs.write.partitionBy("batch").parquet(path)
-        new = tuple(f"{path}/batch={b}" for b in range(batches))
-        first, *rest = self.levels or ((),)
-        return replace(self, levels=((*first, *new), *rest))._compacted(lines.sparkSession)
-
-    def _compacted(self, spark: SparkSession) -> LineRuns:
-        levels = [list(x) for x in self.levels]
+        path = f"{self.folder}/counts-{new_run_id()}"
+        counts.write.partitionBy("batch").parquet(path)
+        counts = spark.read.schema(counts.schema).parquet(path)
+        repeated = stored(counts.groupBy(*HASH).agg(F.sum("n_docs").alias("n")).where(F.col("n") >= min_documents).select(*HASH), "repeated-lines")
+        runs = self
+        for batch in range(batches):
+            runs = runs._with_batch(counts.where(F.col("batch") == batch).join(repeated, HASH, "left_semi"))
+        return runs
+
+    def _with_batch(self, lines: DataFrame) -> LineRuns:
+        """One more run, of the ``lines`` that no run has, and full levels merged."""
+        spark = lines.sparkSession
+        new = lines.join(self.lines(spark).hint("merge"), HASH, "left_anti")
+        levels = [list(level) for level in self.levels or ((),)]
+        levels[0].append(self._store(new, 0))
         for n, level in enumerate(levels):
             if len(level) >= FANOUT:
-                path = f"{self.folder}/level-{n + 1}-{new_run_id()}"
-                _merged(spark, level).sortWithinPartitions(*HASH).write.parquet(path)
-                level.clear()
                 if n + 1 == len(levels):
                     levels.append([])
-                levels[n + 1].append(path)
+                levels[n + 1].append(self._store(_read(spark, level).repartition(*HASH), n + 1))
+                level.clear()
         return replace(self, levels=tuple(map(tuple, levels)))
 
-    def merged(self, spark: SparkSession) -> DataFrame:
-        """All runs as one table: hash, ``n_docs``, ``last_doc``."""
-        return _merged(spark, [path for level in self.levels for path in level])
+    def _store(self, lines: DataFrame, level: int) -> str:
+        path = f"{self.folder}/level-{level}-{new_run_id()}"
+        lines.select(*HASH, "last_doc").sortWithinPartitions(*HASH).write.parquet(path)
+        return path
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """All runs as one table: each line's hash once, and ``last_doc``, where it stays."""
+        return _read(spark, [path for level in self.levels for path in level])
 
 
-def _merged(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One row per line hash over all runs in ``paths``; a batch without long lines left no files."""
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    there = [p for p in map(jvm.org.apache.hadoop.fs.Path, paths) if p.getFileSystem(conf).exists(p)]
-    schema = "line_hash long, line_check int, n_docs long, last_doc long"
-    if not there:
-        return spark.createDataFrame([], schema)
-    runs = reduce(DataFrame.unionByName, (spark.read.parquet(p.toString()) for p in there))
-    return runs.groupBy(*HASH).agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
+def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.schema(RUN).parquet(*paths) if paths else spark.createDataFrame([], RUN)
 
 
 def strip_lines(
-    docs: DataFrame, runs: LineRuns, doc_id: str = "doc_id", text: str = "text", min_documents: int = MIN_DOCUMENTS,
-    hashed: DataFrame | None = None,
+    docs: DataFrame, runs: LineRuns, doc_id: str = "doc_id", text: str = "text", hashed: DataFrame | None = None,
 ) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``, plus ``n_lines`` and ``n_dropped``.
 
@@ -129,10 +134,9 @@ def strip_lines(
     the lines of ``docs`` if they have been hashed before.
     """
     drop, key, text_hash = free_names(docs, "drop_places", "drop_doc", "drop_text")
-    common = runs.merged(docs.sparkSession).where(F.col("n_docs") >= min_documents)
     dropped = (
-        (hash_lines(docs, doc_id, text, runs.min_chars) if hashed is None else hashed)
-        .join(common, HASH)
+        (hash_lines(docs, doc_id, text) if hashed is None else hashed)
+        .join(runs.lines(docs.sparkSession), HASH)
         .where(F.col("doc") != F.col("last_doc"))
         .groupBy(F.col("doc").alias(key), F.col("text_hash").alias(text_hash))
         .agg(F.collect_set("place").alias(drop))

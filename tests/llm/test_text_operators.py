@@ -337,9 +337,8 @@ def test_lines_stay_in_the_last_document_only(spark, scratch):
     rng = random.Random(11)
     pool = [words(rng, 14) for _ in range(30)] + ["short line", ""]
     rows = [(i, "\n".join(rng.choice([" {}\t", "{}"]).format(rng.choice([str.title, str])(rng.choice(pool))) for _ in range(6))) for i in range(60)] + ODD
-    df, runs = docs(spark, rows), line_runs.LineRuns(str(scratch / "line_runs"))
-    for part in range(5):
-        runs = runs.add(df.where(F.coalesce(F.col("doc_id"), F.lit(0)) % 5 == part))
+    df = docs(spark, rows)
+    runs = line_runs.LineRuns(str(scratch / "line_runs")).add(line_runs.hash_lines(df), batches=5)
     assert [len(level) for level in runs.levels] == [1, 1]
     key = lambda line: line.strip(" \t\n\x0b\f\r").encode().lower().decode()
     where = defaultdict(set)
@@ -354,8 +353,23 @@ def test_lines_stay_in_the_last_document_only(spark, scratch):
         kept = [x for x in lines if not gone(i, x)]
         expected.append((str(i), len(lines), len(lines) - len(kept), str(text if text is None else "\n".join(kept))))
     assert found == sorted(expected)
-    empty = line_runs.LineRuns(str(scratch / "no_runs")).add(df.limit(0))
-    assert line_runs.strip_lines(df, empty).where("n_dropped > 0").count() == 0
+    held = runs.lines(spark).collect()
+    assert len(held) == len({r[:2] for r in held}) == sum(len(k) >= 40 and len(where[k]) >= 5 for k in where)
+    for kept in (line_runs.LineRuns(str(scratch / "no_runs")), line_runs.LineRuns(str(scratch / "no_runs")).add(line_runs.hash_lines(df.limit(0)))):
+        assert line_runs.strip_lines(df, kept).where("n_dropped > 0").count() == 0
+
+
+def test_runs_carry_over_to_later_documents(spark, scratch):
+    rng = random.Random(23)
+    old, new, own = (words(rng, 14) for _ in range(3))
+    first = docs(spark, [(i, f"{old}\nfirst {i}") for i in range(20)])
+    runs = line_runs.LineRuns(str(scratch / "kept_runs")).add(line_runs.hash_lines(first), batches=2)
+    later = docs(spark, [(i, f"{old}\n{new}\n{own}" if i < 104 else f"{old}\n{new}") for i in range(100, 110)])
+    runs = runs.add(line_runs.hash_lines(later), batches=2)
+    assert {r.doc_id: r.text for r in line_runs.strip_lines(later, runs).collect()} == {
+        i: own if i < 104 else new if i == 109 else "" for i in range(100, 110)
+    }
+    assert line_runs.strip_lines(first, runs).where("n_dropped = 0").first().text == f"{old}\nfirst 19"
 
 
 # ------------------------------------------------------------------ the pipeline
