@@ -27,7 +27,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that many of them repeat; ``n_chars`` follows the new text."""
     hashed = stored(line_runs.hash_lines(docs), "line-hashes")
-    runs = line_runs.LineRuns(f"{checkpoint_dir(spark)}/line-runs-{new_run_id()}").add_hashed(hashed, batches=8)
+    runs = line_runs.LineRuns(f"{checkpoint_dir(spark)}/line-runs-{new_run_id()}").add(hashed)
     stripped = line_runs.strip_lines(docs, runs, hashed=hashed)
     return stripped.withColumn(
         "n_chars", F.when(F.col("n_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
