@@ -14,7 +14,7 @@ task, and each join moves one row per sample.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,8 @@ class Run:
     """Parameters of one report, or of many keyed by ``scope``.
 
     ``events`` is a filter on the samples' events, or a table of each
-    request's events.
+    request's events. ``stored`` holds the joined rows of the run's requests
+    if they were stored before (:func:`store_rows`).
     """
 
     scope: tuple[str, ...]
@@ -65,6 +66,7 @@ class Run:
     settings: DataFrame | None = None
     kind: Column | None = None
     legacy_levels: bool = False
+    stored: DataFrame | None = None
 
     @property
     def keys(self) -> list[str]:
@@ -116,7 +118,7 @@ def locate_samples(t: Tables, run: Run, s: DataFrame, coords: str) -> DataFrame:
     surveys = t.coordinate.groupBy("facility_id", "sys_loc_code").agg(
         F.collect_list(F.struct("coord_type_code", "x_coord", "y_coord")).alias("_surveys")
     )
-    return s.join(surveys, ["facility_id", "sys_loc_code"], coords)
+    return s.join(surveys, ["facility_id", "sys_loc_code"], "inner" if coords == "inner" else "left")
 
 
 def choose_survey(rows: DataFrame, coord: Column, coords: str) -> DataFrame:
@@ -143,6 +145,31 @@ def join_wanted(rows: DataFrame, run: Run, with_alias: bool) -> DataFrame:
     return rows.withColumn("_folded_fraction", fold_fraction("fraction")).join(wanted, keys).drop("_folded_fraction")
 
 
+def store_rows(t: Tables, run: Run, types: Sequence[str], folder: str) -> Run:
+    """The run with its joined rows stored at ``folder``, from where each report kind picks its own.
+
+    The facts are then read and joined once for all kinds of requests. Rows
+    carry the group alias, their request's settings and the surveys of its
+    coordinate type, and lie in one partition for each ``report_kind``.
+    """
+    rows = base_rows(t, run, types=types, reportable_mode="starts", detects=None, with_alias=True, coords="every")
+    rows = rows.withColumn("_surveys", F.filter("_surveys", lambda c: c["coord_type_code"] == run.coord))
+    rows.write.partitionBy("report_kind").parquet(folder)
+    return replace(run, stored=rows.sparkSession.read.schema(rows.schema).parquet(folder))
+
+
+def pick_rows(
+    run: Run, types: Sequence[str], reportable_mode: str, detects: str | None, fraction: bool, coords: str | None
+) -> DataFrame:
+    """The stored rows that :func:`base_rows` would read from the facts."""
+    rows = filter_sample_types(run.stored, types).filter(reportable(reportable_mode))
+    if detects:
+        rows = rows.filter(detect_filter(detects, run))
+    if fraction:
+        rows = rows.filter(fraction_kept(run.dissolved))
+    return choose_survey(rows, run.coord, coords) if coords else rows
+
+
 def base_rows(
     t: Tables,
     run: Run,
@@ -160,8 +187,11 @@ def base_rows(
     by the optimizer below the fact joins; the analyte pre-filter shrinks
     the result side before its shuffle. ``coords`` adds the location's name,
     area and coordinates: ``left`` keeps samples without coordinates,
-    ``inner`` drops them.
+    ``inner`` drops them, and ``every`` leaves a batch's surveys to be chosen
+    from later.
     """
+    if run.stored is not None:
+        return pick_rows(run, types, reportable_mode, detects, fraction, coords)
     r = t.result.filter(
         (F.col("result_type_code") == F.lit("TRG")) & reportable(reportable_mode)
     )
@@ -181,7 +211,7 @@ def base_rows(
     rows = join_sample_results(t, r, te, s)
     if run.scope:
         rows = join_wanted(rows, run, with_alias).join(run.settings, list(run.scope))
-        if coords:
+        if coords in ("left", "inner"):
             rows = choose_survey(rows, run.coord, coords)
     elif with_alias:
         rows = join_method_group(rows, run.members)

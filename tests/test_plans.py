@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from sitelabels.plans import jobs
+from sitelabels.plans.batch import request_run, requests, requests_long_labels
+from sitelabels.plans.runs import base_rows
+from sitelabels.sources.tables import load_tables
 
 JOBS = ["long_results", "report_details", "depth_long_results", "fraction_long_results", "pivot_slots",
         "detects_report_counts", "order_labels", "requests_long_labels"]
@@ -44,6 +47,15 @@ def test_widths_come_from_the_stored_rows(spark, data_dir, name):
     assert "dt_result.parquet" not in plan
 
 
+def test_all_kinds_of_requests_share_one_read_of_the_results(spark, data_dir):
+    t = load_tables(spark, str(data_dir / "sf0.001"))
+    run = request_run(t, requests(t))
+    rows = base_rows(t, run, types=("N", "FD"), reportable_mode="starts", detects=None, with_alias=True, coords="every")
+    assert rows._jdf.queryExecution().sparkPlan().toString().count("dt_result.parquet") == 1
+    labels = requests_long_labels(t)._jdf.queryExecution().sparkPlan().toString()
+    assert "dt_result.parquet" not in labels
+
+
 def test_results_never_shuffle_by_location(spark, data_dir):
     """Without broadcasts, only tables without results gather by location."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
