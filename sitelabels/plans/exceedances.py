@@ -1,18 +1,19 @@
-"""Exceedances by location and day: what changed between sampling days, and the map's point layer.
+"""Exceedances by location and day: what changed between sampling days, the map's point layer, and the nearest exceedances.
 
-Both read the results once, reduce them to days before anything else is
+All read the results once, reduce them to days before anything else is
 joined, and compare a value with the lowest level of its analyte: a result
 reaches any of its levels exactly when it reaches the lowest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelabels.operators.joins import convert_units, coordinates_of_type
 from sitelabels.operators.screening import exceeds
 from sitelabels.plans.runs import Run, base_rows
+from sitelabels.sources.sinks import checkpoint_dir
 from sitelabels.sources.tables import Tables
 
 
@@ -72,3 +73,46 @@ def exceedance_points(t: Tables, run: Run) -> DataFrame:
         .withColumnRenamed("day", "latest_date")
         .withColumn("status", status)
     )
+
+
+#: Side of the smallest grid cells, in units of the coordinates, and how often it is doubled.
+CELL, LEVELS = 64.0, 24
+
+
+def _cells(points: DataFrame, level: Column, reach: int) -> DataFrame:
+    """Each point once for every grid cell of ``level`` up to ``reach`` cells away."""
+    steps = F.sequence(F.lit(-reach), F.lit(reach))
+    side = F.lit(CELL) * F.pow(F.lit(2.0), F.col("level"))
+    return (
+        points.withColumn("level", level)
+        .withColumn("cell_x", F.explode(F.transform(steps, lambda d: F.floor(F.col("x_coord") / side) + d)))
+        .withColumn("cell_y", F.explode(F.transform(steps, lambda d: F.floor(F.col("y_coord") / side) + d)))
+    )
+
+
+def nearest_exceedances(t: Tables, run: Run) -> DataFrame:
+    """For each location without an exceedance on its latest day, the nearest one of its site that has one.
+
+    A grid is searched whose cells double in size from level to level. The first
+    level with an exceedance in a neighbouring cell tells how far the nearest one
+    can be: less than three cells. Only those cells are then compared, never all
+    locations of a site. Locations of sites without exceedances have no nearest one.
+    """
+    points = exceedance_points(t, run)
+    checkpoint_dir(points.sparkSession)
+    points = points.checkpoint()  # one small row per location, read by each step below
+    hit = F.col("status") == "exceedance"
+    place, cell = ["facility_id", "sys_loc_code"], ["facility_id", "level", "cell_x", "cell_y"]
+    clean, hits = points.filter(~hit), points.filter(hit)
+    every_level = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))
+    placed = _cells(hits, every_level, 0)
+    first = _cells(clean, every_level, 1).join(placed.select(*cell), cell, "left_semi").groupBy(*place).agg(F.min("level").alias("_first"))
+    near = placed.select(*cell, F.col("sys_loc_code").alias("nearest_loc_code"), F.col("x_coord").alias("_x"), F.col("y_coord").alias("_y"))
+    dx, dy = F.col("x_coord") - F.col("_x"), F.col("y_coord") - F.col("_y")
+    nearest = (
+        _cells(clean.join(first, place), F.col("_first"), 3).join(near, cell)
+        .groupBy(*place).agg(F.min(F.struct(F.sqrt(dx * dx + dy * dy).alias("distance"), "nearest_loc_code")).alias("_nearest"))
+    )
+    return clean.select(*place, "latest_date", "status").distinct().join(nearest, place, "left").select(
+        *place, "latest_date", "status", "_nearest.nearest_loc_code", "_nearest.distance"
+    )

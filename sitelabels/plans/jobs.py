@@ -660,6 +660,12 @@ def exceedance_points(spark: SparkSession, source: str, spec: ReportSpec = GW_VO
     return E.exceedance_points(t, spec_run(t, spec))
 
 
+def nearest_exceedances(spark: SparkSession, source: str, spec: ReportSpec = GW_VOLATILES) -> DataFrame:
+    """How far each location without an exceedance is from the nearest one of its site that has one."""
+    t = _tables(spark, source)
+    return E.nearest_exceedances(t, spec_run(t, spec))
+
+
 # ---------------------------------------------------------------- statistics
 
 def censored_statistics(spark: SparkSession, source: str, spec: ReportSpec = GW_VOLATILES, upper: float = 0.95) -> DataFrame:
@@ -668,6 +674,14 @@ def censored_statistics(spark: SparkSession, source: str, spec: ReportSpec = GW_
     return ST.censored_statistics(t, spec_run(t, spec), upper)
 
 
+def analyte_trends(
+    spark: SparkSession, source: str, spec: ReportSpec = GW_VOLATILES, least: int = 8, since: str = "1950-01-01"
+) -> DataFrame:
+    """Whether each analyte rises or falls at each location over the years, and how fast."""
+    t = _tables(spark, source)
+    return ST.analyte_trends(t, spec_run(t, spec), least, since)
+
+
 def duplicate_agreement(spark: SparkSession, source: str, spec: ReportSpec = GW_VOLATILES, limit: float = 30.0) -> DataFrame:
     """How well field duplicates agree with the primary samples of their location and day."""
     t = _tables(spark, source)

@@ -1,6 +1,6 @@
-"""Statistics of results in which non-detects only say "less than": location averages and duplicate checks.
+"""Statistics of results in which non-detects only say "less than": location averages, trends and duplicate checks.
 
-Both read the results once and reduce them to one row per value or day before
+All read the results once and reduce them to one row per value, day or quarter before
 anything is ordered, so a location that is sampled very often stays small.
 """
 
@@ -60,6 +60,59 @@ def censored_statistics(t: Tables, run: Run, upper: float) -> DataFrame:
     )
 
 
+def analyte_trends(t: Tables, run: Run, least: int, since: str) -> DataFrame:
+    """Mann-Kendall test and Theil-Sen slope of each analyte at each location, from primary samples.
+
+    A quarter counts with its highest detection. Quarters without one are equal
+    to each other and lower than any detection; in the slope they stand at half
+    their highest reporting limit. Series of fewer than ``least`` quarters are left
+    out, and so are dates before ``since``, which only fill in for unknown ones.
+    ``trend`` is ``rising`` or ``falling`` where chance explains at most one in
+    twenty such series, else ``steady``.
+    """
+    place = ["facility_id", "sys_loc_code", "cas_rn"]
+    hit, limit = F.col("_hit").cast("double"), F.col("_limit").cast("double")
+    quarters = (
+        _comparable(t, run, ("N",)).filter(F.col("sample_date") >= F.lit(since).cast("timestamp_ntz"))
+        .groupBy(*place, (F.year("sample_date") * 4 + F.quarter("sample_date")).alias("quarter"))
+        .agg(F.max(F.when(F.col("detect_flag") == "Y", F.col("converted_result"))).alias("_hit"),
+             F.max("converted_result").alias("_limit"))
+    )
+    point = F.struct("quarter", F.coalesce(hit, F.lit(float("-inf"))).alias("rank"), F.coalesce(hit, limit / 2).alias("value"))
+    series = quarters.groupBy(*place).agg(
+        F.count("*").alias("quarters"), F.count("_hit").alias("detections"), F.sort_array(F.collect_list(point)).alias("_points")
+    ).filter(F.col("quarters") >= least)
+
+    # A series has four points a year at most, however many results there are, so its pairs stay few.
+    def to_later(a: Column, place_of_a: Column) -> Column:
+        return F.transform(F.slice("_points", place_of_a + 2, F.size("_points")), lambda b: F.struct(
+            ((b["rank"] > a["rank"]).cast("int") - (b["rank"] < a["rank"]).cast("int")).alias("step"),
+            ((b["value"] - a["value"]) * 4 / (b["quarter"] - a["quarter"])).alias("slope"),
+        ))
+
+    def equals(a: Column) -> Column:
+        return F.size(F.filter("_points", lambda b: b["rank"] == a["rank"]))
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, x: so_far + x)
+
+    n, slopes = F.col("quarters"), F.col("_slopes")
+    middle = [F.get(slopes, F.floor((F.size(slopes) - odd) / 2).cast("int")) for odd in (1, 0)]
+    spread = (n * (n - 1) * (2 * n + 5) - F.col("_ties")) / 18
+    return (
+        series.withColumn("_pairs", F.flatten(F.transform("_points", to_later)))
+        .withColumns({
+            "score": total(F.col("_pairs.step")), "_slopes": F.array_sort(F.col("_pairs.slope")),
+            "_ties": total(F.transform(F.transform("_points", equals), lambda c: (c - 1) * (2 * c + 5))),
+        })
+        .withColumn("z", F.when(spread > 0, (F.col("score") - F.signum("score")) / F.sqrt(spread)).otherwise(0.0))
+        .select(
+            *place, "quarters", "detections", "score", "z", ((middle[0] + middle[1]) / 2).alias("slope_per_year"),
+            F.when(F.col("z") > 1.96, "rising").when(F.col("z") < -1.96, "falling").otherwise("steady").alias("trend"),
+        )
+    )
+
+
 def duplicate_agreement(t: Tables, run: Run, limit: float) -> DataFrame:
     """Field duplicates against the primary samples of the same location, day, fraction and analyte.
 

@@ -1,4 +1,4 @@
-"""Censored statistics and duplicate checks against worked and plain results. All measurements are made up for the tests."""
+"""Censored statistics, trends, distances and duplicate checks against worked and plain results. All measurements are made up for the tests."""
 
 from __future__ import annotations
 
@@ -75,3 +75,44 @@ def test_duplicates_are_compared_by_day(spark, scratch):
         ("MW-1", 0): ("close", pytest.approx(200 / 11)), ("MW-1", 1): ("apart", 100.0), ("MW-1", 2): ("one detected", None),
         ("MW-2", 2): ("none detected", None),
     }
+
+
+def test_trends_by_quarter(spark, scratch):
+    quarters = [i * 91 + 20 for i in range(8)]
+    measured = [("MW-1", day, "N", "Y", i + 1) for i, day in enumerate(quarters)]  # every pair rises
+    measured += [("MW-1", quarters[3] + 1, "N", "Y", 2), ("MW-1", quarters[0], "FD", "Y", 99)]  # neither is the quarter's highest
+    measured += [("MW-2", day, "N", "N" if i < 4 else "Y", 2 if i < 4 else 5) for i, day in enumerate(quarters)]
+    measured += [("MW-3", day, "N", "N", i + 1) for i, day in enumerate(quarters)]  # never detected
+    measured += [("MW-4", day, "N", "Y", i + 1) for i, day in enumerate(quarters[:7])]  # too short
+    found = {r.sys_loc_code: r for r in jobs.analyte_trends(spark, site(spark, scratch / "trends", measured), SPEC).collect()}
+    assert set(found) == {"MW-1", "MW-2", "MW-3"}
+    one, two, three = (found[f"MW-{i}"] for i in (1, 2, 3))
+    assert (one.quarters, one.detections, one.score, one.slope_per_year, one.trend) == (8, 8, 28, 4.0, "rising")
+    assert one.z == pytest.approx(27 / (8 * 7 * 21 / 18) ** 0.5)
+    # Four equal quarters before and after: 16 rising pairs, and two ties of four.
+    assert (two.detections, two.score, two.trend) == (4, 16, "rising")
+    assert two.z == pytest.approx(15 / ((8 * 7 * 21 - 2 * 4 * 3 * 13) / 18) ** 0.5)
+    assert (three.detections, three.score, three.z, three.trend) == (0, 0, 0.0, "steady")
+
+
+def test_nearest_exceedance_equals_all_distances(spark, scratch):
+    rng = random.Random(7)
+    rows = golden_rows() | {t: [] for t in ("dt_sample", "dt_test", "dt_result", "dt_location", "dt_coordinate")}
+    spots = {}
+    for i in range(1, 161):
+        facility = rng.choice([47, 48, 49])
+        reach = rng.choice([10, 1_000, 1_000_000])  # close together, and very far apart
+        x, y = (float(rng.randint(-reach, reach)) for _ in range(2))
+        over = facility != 49 and rng.random() < 0.2
+        spots[facility, f"P{i}"] = (x, y, over)
+        rows["dt_coordinate"].append((facility, f"P{i}", "SP", x, y))
+        rows["dt_location"].append((facility, f"P{i}", None, None, "MW"))
+        rows["dt_sample"].append((i, facility, f"S{i}", f"P{i}", "T1", "N", "WG", dt.datetime(2017, 1, 1), None, None))
+        rows["dt_test"].append((i, facility, i, "M1", "T", None))
+        rows["dt_result"].append((i, facility, BENZENE, Decimal(9 if over else 1), "ug/l", "Y", "Yes", "TRG", "Y", None, None, None, None, None, None, None))
+    found = jobs.nearest_exceedances(spark, write_tables(spark, scratch / "nearest", rows), SPEC.with_(facility=None)).collect()
+    assert len(found) == sum(not over for *_, over in spots.values())
+    for r in found:
+        x, y, _ = spots[r.facility_id, r.sys_loc_code]
+        others = [(((x - a) ** 2 + (y - b) ** 2) ** 0.5, code) for (f, code), (a, b, over) in spots.items() if over and f == r.facility_id]
+        assert (r.distance, r.nearest_loc_code) == (min(others) if others else (None, None))
