@@ -25,10 +25,9 @@ from sitelabels.llm.frames import text_or_empty
 BUCKETS = 1 << 15
 DIMENSIONS = 16
 
-#: Labelled documents used for training, and for calibration; and subwords drawn from each in training.
+#: Labelled documents used for training, and for calibration.
 TRAINING_ROWS = 8_000
 CALIBRATION_ROWS = 2_000
-DRAWN = 256
 
 UNKNOWN = "und"
 
@@ -71,30 +70,33 @@ class LanguageModel:
 
     @classmethod
     def train(
-        cls, drawn: list[np.ndarray], labels: list[str], epochs: int = 6, batch: int = 32, rate: float = 2.0, seed: int = 3
+        cls, found: list[np.ndarray], shares: list[np.ndarray], labels: list[str],
+        epochs: int = 6, batch: int = 32, rate: float = 2.0, least_steps: int = 600, seed: int = 3,
     ) -> LanguageModel:
+        """A model of texts given by their different subwords and the share that each has of its text.
+
+        Few texts are gone through more often, until ``least_steps`` batches are learnt.
+        """
         rng, languages = np.random.default_rng(seed), sorted(set(labels))
         truth = np.searchsorted(languages, labels)
-        table = rng.normal(0, 0.1, (BUCKETS + 1, DIMENSIONS)).astype(np.float32)
+        table = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
         weights = rng.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32)
         bias = np.zeros(len(languages), np.float32)
-        rows = np.full((len(drawn), DRAWN), BUCKETS)  # the last row of the table stays 0 and fills short texts up
-        for i, x in enumerate(drawn):
-            rows[i, : len(x)] = x
-        sizes, table[BUCKETS] = (rows < BUCKETS).sum(1, keepdims=True).astype(np.float32), 0
-        steps, step = max(1, epochs * len(rows) // batch), 0
+        batches = max(1, len(found) // batch)
+        epochs = max(epochs, -(-least_steps // batches))
+        steps, step = epochs * batches, 0
         for _ in range(epochs):
-            for some in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // batch)):
+            for some in np.array_split(rng.permutation(len(found)), batches):
                 speed, step = rate * max(0.05, 1 - step / steps), step + 1
-                mean = table[rows[some]].sum(1) / sizes[some]
+                mean = np.stack([shares[i] @ table[found[i]] for i in some])
                 error = _softmax(mean @ weights + bias)
                 error[np.arange(len(some)), truth[some]] -= 1
-                back = error @ weights.T / sizes[some]
+                back = speed * error @ weights.T
                 weights -= speed * mean.T @ error / len(some)
                 bias -= speed * error.mean(0)
-                np.subtract.at(table, rows[some], speed * back[:, None, :])
-                table[BUCKETS] = 0
-        return cls(languages, table[:BUCKETS] @ weights, bias)
+                for i, change in zip(some, back):
+                    table[found[i]] -= np.outer(shares[i], change)
+        return cls(languages, table @ weights, bias)
 
     def logits(self, texts: list[str]) -> np.ndarray:
         """Class scores of whole texts, before the temperature."""
@@ -142,26 +144,26 @@ def train_language_model(
 ) -> LanguageModel | None:
     """A model of the languages in ``label``; None if no labelled text has a letter.
 
-    Training sees up to ``DRAWN`` subwords, drawn from the whole text, of about
-    ``training_rows`` documents; calibration sees about ``calibration_rows``
-    other documents entirely.
+    Training sees the whole texts of about ``training_rows`` documents, each as
+    its different subwords (``BUCKETS`` at most) and their shares; calibration sees
+    about ``calibration_rows`` other documents.
     """
 
-    @F.pandas_udf("array<int>")
-    def draw(texts: pd.Series) -> pd.Series:
-        def some(text: str) -> np.ndarray:
-            found, _ = subwords([text])
-            rng = np.random.default_rng(len(found))
-            return rng.choice(found, min(DRAWN, len(found)), replace=False).astype(np.int32)
-
-        return texts.map(some)
+    @F.pandas_udf("found array<int>, shares array<float>")
+    def count(texts: pd.Series) -> pd.DataFrame:
+        counts = [np.unique(subwords([text])[0], return_counts=True) for text in texts]
+        return pd.DataFrame({
+            "found": [found.astype(np.int32) for found, _ in counts],
+            "shares": [(n / max(1, n.sum())).astype(np.float32) for _, n in counts],
+        })
 
     docs = docs.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull() & has_letter(text))
-    rows = _sample(docs, label, doc_id, training_rows, 0).select(F.col(label).alias("label"), draw(F.col(text)).alias("drawn")).toPandas()
-    rows = rows[rows.drawn.map(len) > 0]
+    counted = _sample(docs, label, doc_id, training_rows, 0).select(F.col(label).alias("label"), count(F.col(text)).alias("subwords"))
+    rows = counted.select("label", "subwords.*").toPandas()
+    rows = rows[rows.found.map(len) > 0]
     if not len(rows):
         return None
-    model = LanguageModel.train(list(rows.drawn), list(rows.label))
+    model = LanguageModel.train([*map(np.asarray, rows.found)], [*map(np.asarray, rows.shares)], list(rows.label))
 
     @F.pandas_udf("array<double>")
     def logits(texts: pd.Series) -> pd.Series:
