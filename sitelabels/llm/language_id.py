@@ -149,12 +149,12 @@ def train_language_model(
     about ``calibration_rows`` other documents.
     """
 
-    @F.pandas_udf("found array<int>, shares array<float>")
+    @F.pandas_udf("found binary, shares binary")  # arrays would reach the driver as lists of Python numbers
     def count(texts: pd.Series) -> pd.DataFrame:
         counts = [np.unique(subwords([text])[0], return_counts=True) for text in texts]
         return pd.DataFrame({
-            "found": [found.astype(np.int32) for found, _ in counts],
-            "shares": [(n / max(1, n.sum())).astype(np.float32) for _, n in counts],
+            "found": [found.astype(np.int16).tobytes() for found, _ in counts],
+            "shares": [(n / max(1, n.sum())).astype(np.float32).tobytes() for _, n in counts],
         })
 
     docs = docs.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull() & has_letter(text))
@@ -163,7 +163,8 @@ def train_language_model(
     rows = rows[rows.found.map(len) > 0]
     if not len(rows):
         return None
-    model = LanguageModel.train([*map(np.asarray, rows.found)], [*map(np.asarray, rows.shares)], list(rows.label))
+    found, shares = ([np.frombuffer(x, kind) for x in rows[c]] for c, kind in (("found", np.int16), ("shares", np.float32)))
+    model = LanguageModel.train(found, shares, list(rows.label))
 
     @F.pandas_udf("array<double>")
     def logits(texts: pd.Series) -> pd.Series:
