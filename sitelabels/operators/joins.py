@@ -1,9 +1,8 @@
 """Joins of the fact tables and their dimensions.
 
-The fact joins (result -> test -> sample) are equi-joins on
-``(facility_id, id)`` and are left to adaptive execution, which
-broadcasts a side only when its runtime size is under the threshold and
-otherwise shuffles both. The fixed-size lookups (analytes, unit factors,
+Tests take their samples first, so the results, by far the largest table,
+are shuffled once, by test. The tests then become a hash table in each task:
+results are not sorted, and a task needs memory for its tests only. The fixed-size lookups (analytes, unit factors,
 group members, screening levels) are broadcast after their size check in
 :meth:`Tables.lookup`. Location-level dimensions grow with the data and are
 never hinted.
@@ -39,6 +38,22 @@ LOCATION_COLUMNS = ("loc_name", "subfacility_code", "x_coord", "y_coord", "_surv
 MEASURE = "decimal(38,12)"
 
 
+def tests_with_samples(t: Tables, test: DataFrame | None = None, sample: DataFrame | None = None) -> DataFrame:
+    """Tests with the columns of their samples, and with what :data:`LOCATION_COLUMNS` those carry.
+
+    Marked to be the hashed side of a join with results.
+    """
+    te = (test if test is not None else t.test).select(
+        "facility_id", "test_id", "sample_id", "analytic_method", "fraction"
+    )
+    s = sample if sample is not None else t.sample
+    s = s.select(
+        "facility_id", "sample_id", "sys_sample_code", "sys_loc_code", "task_code", "sample_type_code",
+        "matrix_code", "sample_date", "start_depth", "end_depth", *(c for c in LOCATION_COLUMNS if c in s.columns),
+    )
+    return te.join(s, ["facility_id", "sample_id"]).hint("shuffle_hash")
+
+
 def join_sample_results(
     t: Tables,
     result: DataFrame | None = None,
@@ -52,21 +67,10 @@ def join_sample_results(
     carry is kept.
     """
     r = result if result is not None else t.result
-    te = (test if test is not None else t.test).select(
-        "facility_id", "test_id", "sample_id", "analytic_method", "fraction"
-    )
-    s = sample if sample is not None else t.sample
-    located = [c for c in LOCATION_COLUMNS if c in s.columns]
-    s = s.select(
-        "facility_id", "sample_id", "sys_sample_code", "sys_loc_code", "task_code", "sample_type_code",
-        "matrix_code", "sample_date", "start_depth", "end_depth", *located,
-    )
+    tests = tests_with_samples(t, test, sample)
+    located = [c for c in LOCATION_COLUMNS if c in tests.columns]
     analytes = t.lookup("analyte").select("cas_rn", "chemical_name")
-    joined = (
-        r.join(te, ["facility_id", "test_id"])
-        .join(s, ["facility_id", "sample_id"])
-        .join(analytes, "cas_rn")
-    )
+    joined = r.join(tests, ["facility_id", "test_id"]).join(analytes, "cas_rn")
     return joined.select(*SAMPLE_RESULT_COLUMNS, *located)
 
 

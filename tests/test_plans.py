@@ -75,3 +75,24 @@ def test_results_never_shuffle_by_location(spark, data_dir):
                 break
             assert not ("FileScan" in inner and "result_value" in inner), line
     assert gathered
+
+
+def steps_above(plan: str, table: str) -> list[str]:
+    """The steps that rows of a scanned table pass through, from the scan upwards."""
+    lines = plan.splitlines()
+    at = next(i for i, line in enumerate(lines) if "FileScan" in line and table in line)
+    depth, above = len(lines[at]), []
+    for line in reversed(lines[: at + 1]):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent < depth:
+            depth = indent
+            above.append(line)
+    return above[1:]
+
+
+@pytest.mark.parametrize("name", ["join_sample_results"])
+def test_results_are_shuffled_once_and_not_sorted_for_their_tests(spark, data_dir, name):
+    above = steps_above(plan_of(getattr(jobs, name)(spark, str(data_dir / "sf0.001"))), "dt_result")
+    joined = next(i for i, line in enumerate(above) if "ShuffledHashJoin" in line)
+    assert sum("Exchange hashpartitioning" in line for line in above[:joined]) == 1
+    assert not any("SortMergeJoin" in line or "Sort [" in line for line in above)
