@@ -90,6 +90,14 @@ def test_equal_requests_share_one_parameter_set(spark, data_dir):
     assert Counter(labels.collect()) == Counter(rq.unionByName(again).select("request_id", "mth_grp").collect())
 
 
+def test_a_request_has_one_stored_row_for_each_test(spark, data_dir):
+    """Results stay inside their test until labels are made."""
+    t = load_tables(spark, str(data_dir / "sf0.001"))
+    runs = B.kind_runs(t, B.parameter_sets(B.requests(t))[0])
+    per_test = runs["detects"].stored.groupBy("request_id", "facility_id", "test_id").count()
+    assert per_test.count() > 0 and per_test.filter("count > 1").count() == 0
+
+
 def test_repeated_lookup_keys_are_reported_first(spark, scratch):
     rows = golden_rows()
     rows["rt_analyte"].append(rows["rt_analyte"][0])
