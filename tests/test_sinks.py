@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from sitelabels.plans import jobs
@@ -54,3 +56,12 @@ def test_partitions_keep_their_latest_version(spark, scratch):
     # Once request 1 has run again, nothing needs the first version.
     write_partitioned(spark.createDataFrame([(1, "new")], schema), target, ["request_id"], ids(1))
     assert len({f.split("run=")[1].split("/")[0] for f in read().inputFiles() if "run=" in f}) == 2
+
+
+def test_each_value_is_stored_in_one_file(spark, scratch):
+    """Not in one file for each task that has rows of it."""
+    target = str(scratch / "few-files")
+    rows = spark.range(400).selectExpr("id % 5 AS request_id", "id AS n").repartition(8, "n")
+    run = write_partitioned(rows, target, ["request_id"], covered=rows.select("request_id"))
+    files = list(Path(target, f"run={run}").glob("request_id=*/part-*"))
+    assert len(files) == 5 and spark.read.parquet(f"{target}/run={run}").count() == 400
