@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -227,6 +228,21 @@ def test_unusual_documents_are_rejected(spark):
     assert quality_forest.judge_quality(df.limit(0), labels).count() == 0
 
 
+def test_a_forest_counts_every_row_it_is_given(spark):
+    """Trees that have grown from a few equal rows learn from the others how common different ones are."""
+    rows = pd.DataFrame([[100, 500, 0, 10, 0, 0, 5, 10]] * 300 + [[100, 500, 60, 10, 0, 0, 5, 10]] * 900, columns=quality_forest.STATISTICS)
+    shares = quality_forest.features(rows.to_numpy(float))
+    few = quality_forest.IsolationForest.fit(shares[:300], trees=20)
+    every = few.count(spark.createDataFrame(rows).repartition(5))
+    assert every.paths(shares[-1:]) > few.paths(shares[-1:]) + 5 and every.paths(shares[:1]) < few.paths(shares[:1])
+
+
+def test_a_threshold_follows_the_counts_of_both_kinds():
+    cuts = np.array([1.0, 2.0, 3.0, 4.0])
+    assert quality_forest.calibrate(cuts, np.array([0, 0, 10, 90]), np.array([5, 5, 0, 0])) == 2.5
+    assert quality_forest.calibrate(cuts, np.array([0, 0, 10, 90]), np.zeros(4)) == -np.inf
+
+
 # ------------------------------------------------------------------ near-duplicates
 
 @pytest.mark.parametrize("bits", [0, 1, 3, 5])
