@@ -96,3 +96,11 @@ def test_results_are_shuffled_once_and_not_sorted_for_their_tests(spark, data_di
     joined = next(i for i, line in enumerate(above) if "ShuffledHashJoin" in line)
     assert sum("Exchange hashpartitioning" in line for line in above[:joined]) == 1
     assert not any("SortMergeJoin" in line or "Sort [" in line for line in above)
+
+
+@pytest.mark.parametrize("name", ["rank_depth_slots"])
+def test_results_are_not_sorted_for_their_tests(spark, data_dir, name):
+    """A task then needs memory for its tests only."""
+    above = steps_above(plan_of(getattr(jobs, name)(spark, str(data_dir / "sf0.001"))), "dt_result")
+    joined = next(i for i, line in enumerate(above) if "ShuffledHashJoin" in line)
+    assert not any("SortMergeJoin" in line or "Sort [" in line for line in above[:joined])
