@@ -98,7 +98,7 @@ def test_results_are_shuffled_once_and_not_sorted_for_their_tests(spark, data_di
     assert not any("SortMergeJoin" in line or "Sort [" in line for line in above)
 
 
-@pytest.mark.parametrize("name", ["rank_depth_slots", "duplicate_agreement", "analyte_trends"])
+@pytest.mark.parametrize("name", ["rank_depth_slots", "duplicate_agreement", "analyte_trends", "append_placeholders"])
 def test_results_are_not_sorted_for_their_tests(spark, data_dir, name):
     """A task then needs memory for its tests only."""
     above = steps_above(plan_of(getattr(jobs, name)(spark, str(data_dir / "sf0.001"))), "dt_result")
