@@ -104,3 +104,17 @@ def test_results_are_not_sorted_for_their_tests(spark, data_dir, name):
     above = steps_above(plan_of(getattr(jobs, name)(spark, str(data_dir / "sf0.001"))), "dt_result")
     joined = next(i for i, line in enumerate(above) if "ShuffledHashJoin" in line)
     assert not any("SortMergeJoin" in line or "Sort [" in line for line in above[:joined])
+
+
+def test_requested_results_gather_by_test_only(spark, data_dir):
+    """Without broadcasts by size, results still meet the wanted analytes and their names without a shuffle."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        t = load_tables(spark, str(data_dir / "sf0.001"))
+        run = request_run(t, requests(t))
+        rows = base_rows(t, run, types=("N", "FD"), reportable_mode="starts", detects=None, with_alias=True, coords="every")
+        above = steps_above(plan_of(rows), "dt_result")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    first = next(line for line in above if "Exchange hashpartitioning" in line)
+    assert "hashpartitioning(facility_id" in first and "test_id" in first
