@@ -27,6 +27,27 @@ def number_slots(df: DataFrame, partition: Sequence[str], order: Sequence[Column
     return df.withColumn(out, F.row_number().over(w).cast("int"))
 
 
+def distinct_names(rows: DataFrame, partition: Sequence[str], analytes: DataFrame, name: str = "chemical_name") -> DataFrame:
+    """The distinct lower-case analyte names of each ``partition``; ``analytes`` has every name that ``rows`` may have.
+
+    Each name is one bit of a number, 64 of them to a row, so a task keeps a few
+    rows for each partition that it meets and not one for each name there.
+    """
+    every = analytes.agg(F.sort_array(F.collect_set(F.struct(F.lower(name).alias("name")))).alias("_names"))
+    at, bit = F.col("_at"), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_at") % 64)
+    numbered = every.select(F.posexplode("_names").alias("_at", "_name")).select(
+        F.col("_name.name").alias("_lname"), F.floor(at / 64).cast("int").alias("_block"), bit.alias("_bit")
+    )
+    found = (
+        rows.select(*partition, F.lower(name).alias("_found"))
+        .join(F.broadcast(numbered), F.col("_found").eqNullSafe(F.col("_lname")))
+        .groupBy(*partition, "_block").agg(F.bit_or("_bit").alias("_bits"))
+    )
+    blocks = numbered.groupBy("_block").agg(F.collect_list(F.struct("_bit", "_lname")).alias("_names"))
+    present = F.filter("_names", lambda n: F.col("_bits").bitwiseAND(n["_bit"]) != 0)
+    return found.join(F.broadcast(blocks), "_block").select(*partition, F.explode(present["_lname"]).alias(name))
+
+
 def rank_depth_slots(
     df: DataFrame, partition: Sequence[str], name: str = "chemical_name", out: str = "slot", names: DataFrame | None = None
 ) -> DataFrame:
@@ -35,8 +56,12 @@ def rank_depth_slots(
     The ranking runs over the distinct names of each partition (at most the
     number of analytes), then joins back, so a location with very many
     results never lands in one task. ``names`` may give the same names from
-    an earlier step of ``df``, which spares the later steps a second run.
+    an earlier step of ``df``, which spares the later steps a second run. If
+    they are ``df`` itself, its rows are few and are ranked as they are.
     """
+    if names is df:
+        by_name = Window.partitionBy(*partition).orderBy(F.lower(F.col(name)).asc_nulls_first())
+        return df.withColumn(out, F.dense_rank().over(by_name).cast("int"))
     names = (df if names is None else names).select(*partition, F.lower(F.col(name)).alias("_lname")).distinct()
     w = Window.partitionBy(*partition).orderBy(F.col("_lname").asc_nulls_first())
     ranked = names.withColumn(out, F.dense_rank().over(w).cast("int"))

@@ -35,7 +35,7 @@ from sitelabels.operators.screening import attach_screening_levels as attach_lev
 from sitelabels.operators.screening import detected, exceeds
 from sitelabels.operators.screening import screening_levels as levels_of
 from sitelabels.operators.slots import number_slots as number
-from sitelabels.operators.slots import collect_cells, place_cells, top_width
+from sitelabels.operators.slots import collect_cells, distinct_names, place_cells, top_width
 from sitelabels.operators.slots import rank_depth_slots as dense_slots
 from sitelabels.operators.slots import slot_count as count_slots
 from sitelabels.operators.slots import unpivot_slots
@@ -355,8 +355,8 @@ def rank_depth_slots(spark: SparkSession, source: str) -> DataFrame:
     t = _tables(spark, source)
     rows = J.join_sample_results(t).filter(F.col("result_type_code") == "TRG")
     keys = ["facility_id", "sys_loc_code", "sample_type_code", "start_depth"]
-    names = rows.select(*keys, F.lower("chemical_name").alias("chemical_name")).distinct()
-    return dense_slots(names, keys).select(*keys, "chemical_name", "slot")
+    names = distinct_names(rows, keys, t.lookup("analyte"))
+    return dense_slots(names, keys, names=names).select(*keys, "chemical_name", "slot")
 
 
 SLOT_GROUP = ["facility_id", "sys_sample_code", "sys_loc_code", "task_code", "sample_type_code"]

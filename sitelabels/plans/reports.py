@@ -31,6 +31,7 @@ from sitelabels.operators.slots import (
     attach_widths,
     collect_cells,
     count_width,
+    distinct_names,
     flatten_slots,
     guard_slots,
     number_slots,
@@ -562,7 +563,8 @@ def depth_long(t: Tables, run: Run) -> DataFrame:
         return base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="starts", detects=None, coords=coords)
 
     v = view_rows(t, run, rows("left")).withColumn("sample_depth", depth_label())
-    return rank_depth_slots(v, [*run.scope, *DEPTH_RANK_KEYS], names=rows(None))
+    keys = [*run.scope, *DEPTH_RANK_KEYS]
+    return rank_depth_slots(v, keys, names=distinct_names(rows(None), keys, t.lookup("analyte")))
 
 
 def depth_cells(t: Tables, run: Run, legacy: bool = False, max_slots: int | None = None) -> Cells:

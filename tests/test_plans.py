@@ -118,3 +118,11 @@ def test_requested_results_gather_by_test_only(spark, data_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     first = next(line for line in above if "Exchange hashpartitioning" in line)
     assert "hashpartitioning(facility_id" in first and "test_id" in first
+
+
+def test_names_of_a_depth_are_gathered_as_bits(spark, data_dir):
+    """Results pass through one aggregation, without their names as keys, before they leave their tests' tasks."""
+    plan = plan_of(jobs.rank_depth_slots(spark, str(data_dir / "sf0.001")))
+    assert plan.count("dt_result.parquet") == 1
+    first = next(line for line in steps_above(plan, "dt_result") if "HashAggregate" in line)
+    assert "bit_or" in first and "chemical_name" not in first
