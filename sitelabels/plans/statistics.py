@@ -6,6 +6,8 @@ anything is ordered, so a location that is sampled very often stays small.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,19 +115,28 @@ def analyte_trends(t: Tables, run: Run, least: int, since: str) -> DataFrame:
     )
 
 
+def duplicated_samples(samples: DataFrame) -> DataFrame:
+    """Samples of the days on which a location has both a primary sample and a field duplicate."""
+    day = Window.partitionBy("facility_id", "sys_loc_code", F.to_date("sample_date"))
+    kinds = {f"_{kind}": F.max(F.col("sample_type_code") == kind).over(day) for kind in ("N", "FD")}
+    located = samples.filter(F.col("sys_loc_code").isNotNull() & F.col("sample_type_code").isin("N", "FD"))
+    return located.withColumns(kinds).filter("_N and _FD").drop(*kinds)
+
+
 def duplicate_agreement(t: Tables, run: Run, limit: float) -> DataFrame:
     """Field duplicates against the primary samples of the same location, day, fraction and analyte.
 
     The highest detection of each side is compared. ``difference_percent`` is
     their distance in percent of their mean size; ``agreement`` is ``close`` up to
-    ``limit``, ``apart`` beyond it, ``one detected`` or ``none detected``.
+    ``limit``, ``apart`` beyond it, ``one detected`` or ``none detected``. Days
+    without a duplicate leave before samples meet their results.
     """
     def side(kind: str, column: Column) -> Column:
         return F.when(F.col("sample_type_code") == kind, column)
 
     hit = F.when(F.col("detect_flag") == "Y", F.col("converted_result"))
     pairs = (
-        _comparable(t, run, ("N", "FD"))
+        _comparable(replace(t, sample=duplicated_samples(t.sample)), run, ("N", "FD"))
         .groupBy("facility_id", "sys_loc_code", F.to_date("sample_date").alias("sample_date"), "cas_rn", "fraction")
         .agg(
             F.max(side("N", hit)).alias("primary_result"), F.max(side("FD", hit)).alias("duplicate_result"),

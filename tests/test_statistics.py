@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from sitelabels.plans import jobs
+from sitelabels.plans.statistics import duplicated_samples
 from sitelabels.spec import ReportSpec
 from tests.fixtures import BENZENE, golden_rows, write_tables
 
@@ -77,6 +78,15 @@ def test_duplicates_are_compared_by_day(spark, scratch):
     }
 
 
+def test_only_duplicated_days_meet_their_results(spark):
+    days = [(1, "A", 1, "N"), (2, "A", 1, "FD"), (3, "A", 2, "N"), (4, "B", 1, "FD"), (5, "B", None, "N"), (6, "B", None, "FD"),
+            (7, None, 1, "N"), (8, None, 1, "FD"), (9, "A", 1, "TB"), (10, "A", 1, None)]
+    rows = [(i, 47, place, day and dt.datetime(2017, 1, day, i), kind) for i, place, day, kind in days]  # made up for the test
+    samples = spark.createDataFrame(rows, "sample_id long, facility_id int, sys_loc_code string, sample_date timestamp_ntz, sample_type_code string")
+    kept = duplicated_samples(samples)
+    assert {r.sample_id for r in kept.collect()} == {1, 2, 5, 6} and kept.columns == samples.columns
+
+
 def test_trends_by_quarter(spark, scratch):
     quarters = [i * 91 + 20 for i in range(8)]
     measured = [("MW-1", day, "N", "Y", i + 1) for i, day in enumerate(quarters)]  # every pair rises
