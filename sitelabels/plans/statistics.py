@@ -73,12 +73,11 @@ def analyte_trends(t: Tables, run: Run, least: int, since: str) -> DataFrame:
     twenty such series, else ``steady``.
     """
     place = ["facility_id", "sys_loc_code", "cas_rn"]
-    hit, limit = F.col("_hit").cast("double"), F.col("_limit").cast("double")
+    hit, limit, value = F.col("_hit"), F.col("_limit"), F.col("converted_result").cast("double")
     quarters = (
         _comparable(t, run, ("N",)).filter(F.col("sample_date") >= F.lit(since).cast("timestamp_ntz"))
         .groupBy(*place, (F.year("sample_date") * 4 + F.quarter("sample_date")).alias("quarter"))
-        .agg(F.max(F.when(F.col("detect_flag") == "Y", F.col("converted_result"))).alias("_hit"),
-             F.max("converted_result").alias("_limit"))
+        .agg(F.max(F.when(F.col("detect_flag") == "Y", value)).alias("_hit"), F.max(value).alias("_limit"))
     )
     point = F.struct("quarter", F.coalesce(hit, F.lit(float("-inf"))).alias("rank"), F.coalesce(hit, limit / 2).alias("value"))
     series = quarters.groupBy(*place).agg(

@@ -126,3 +126,10 @@ def test_names_of_a_depth_are_gathered_as_bits(spark, data_dir):
     assert plan.count("dt_result.parquet") == 1
     first = next(line for line in steps_above(plan, "dt_result") if "HashAggregate" in line)
     assert "bit_or" in first and "chemical_name" not in first
+
+
+def test_trends_keep_short_numbers(spark, data_dir):
+    """A task keeps a row for nearly every result, so their highest values are doubles and not long decimals."""
+    above = steps_above(plan_of(jobs.analyte_trends(spark, str(data_dir / "sf0.001"))), "dt_result")
+    first = next(line for line in above if "HashAggregate" in line)
+    assert first.count("as double") >= 2
