@@ -111,6 +111,13 @@ def number_with_placeholders(
     return numbered.withColumns({c: F.when(~ph, F.col(c)) for c in RESULT_FIELDS}).drop("_once", "_lname")
 
 
+#: What only detections show: a non-detect may just stand for its sample.
+DETECTION_FIELDS = (
+    "test_id", "cas_rn", "chemical_name", "grp_name", "parameter", "converted_result", "converted_result_unit", "result_label",
+    "action_level", "action_level_unit", "exceed_flag", "detected",
+)
+
+
 def detects_pass(
     t: Tables, run: Run, fraction: bool = False, with_alias: bool = False, check_unit: bool = True
 ) -> DataFrame:
@@ -118,12 +125,14 @@ def detects_pass(
 
     ``_in_fraction`` marks rows of the report's fraction (always true
     without a fraction filter); ``_sample_detected`` marks samples with a
-    qualifying detection in it.
+    qualifying detection in it. Non-detects leave :data:`DETECTION_FIELDS` blank,
+    as most rows are non-detects and all are shuffled.
     """
     rows = base_rows(t, run, types=SAMPLE_TYPES, reportable_mode="exact", detects="both", with_alias=with_alias, coords="left",
                      by_sample=True)
     v = view_rows(t, run, rows, check_unit=check_unit)
     v = v.withColumn("_in_fraction", fraction_kept(run.dissolved) if fraction else F.lit(True))
+    v = v.withColumns({c: F.when(F.col("detect_flag") == F.lit("Y"), F.col(c)) for c in DETECTION_FIELDS if c in v.columns})
     detection = (F.col("detect_flag") == F.lit("Y")) & F.col("_in_fraction")
     return sample_pass(v, run, {"_sample_detected": detection})
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sitelabels.plans import jobs
 from sitelabels.plans.batch import request_run, requests, requests_long_labels
-from sitelabels.plans.runs import base_rows
+from sitelabels.plans.reports import detects_pass
+from sitelabels.plans.runs import base_rows, spec_run
 from sitelabels.sources.tables import load_tables
+from sitelabels.spec import GW_VOLATILES
 
 JOBS = ["long_results", "report_details", "depth_long_results", "fraction_long_results", "pivot_slots",
         "detects_report_counts", "order_labels", "requests_long_labels"]
@@ -133,3 +136,13 @@ def test_trends_keep_short_numbers(spark, data_dir):
     above = steps_above(plan_of(jobs.analyte_trends(spark, str(data_dir / "sf0.001"))), "dt_result")
     first = next(line for line in above if "HashAggregate" in line)
     assert first.count("as double") >= 2
+
+
+def test_non_detects_are_shuffled_blank(spark, data_dir):
+    t = load_tables(spark, str(data_dir / "sf0.001"))
+    rows = detects_pass(t, spec_run(t, GW_VOLATILES)).groupBy("detect_flag").agg(
+        F.count("*").alias("rows"), F.count("result_label").alias("labels"), F.count("chemical_name").alias("names")
+    )
+    found = {r.detect_flag: r for r in rows.collect()}
+    assert found["N"].rows > 0 and (found["N"].labels, found["N"].names) == (0, 0)
+    assert found["Y"].names == found["Y"].rows > 0
