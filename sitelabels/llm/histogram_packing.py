@@ -80,7 +80,8 @@ class WordTokens:
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words behind each other, and how many each has."""
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            # Words met again will be met again; most others were in one text only.
+            self.known = {w: self.known[w] for w in words if w in self.known}
         self._learn([w for w in words if w not in self.known])
         found = [self.known[w] for w in words]
         return np.frombuffer(b"".join(found), "<u4"), np.array([len(x) // 4 for x in found], np.int64)

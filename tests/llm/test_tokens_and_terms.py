@@ -14,7 +14,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from sitelabels.llm import importance_resampling, jobs, piece_merges, term_divergence
+from sitelabels.llm import histogram_packing, importance_resampling, jobs, piece_merges, term_divergence
 
 DOCS = "doc_id long, text string, lang string, source string, n long, score string, ids string"
 ODD = [(None, "no id at all"), (90, None), (91, ""), (92, " \n\t"), (93, "¡é漢字🙂! x▁ y"), (94, "a\n" * 3000), (95, "same same"), (95, "same same")]
@@ -137,3 +137,16 @@ def test_no_documents_or_no_words(spark):
         scored = importance_resampling.score_documents(df, importance_resampling.bucket_gains(df, df))
         drawn = importance_resampling.draw_documents(scored)
         assert drawn.where("rank IS NOT NULL OR weight <> 0").count() == 0 and "lang" in drawn.columns
+
+
+def test_words_met_again_are_not_encoded_again(monkeypatch):
+    """When a worker knows too many words, it forgets those that do not come back."""
+    tokens = histogram_packing.WordTokens(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    monkeypatch.setattr(histogram_packing, "KNOWN_WORDS", 3)
+    learned: list[str] = []
+    learn = tokens._learn
+    monkeypatch.setattr(tokens, "_learn", lambda words: (learned.extend(words), learn(words)))
+    texts = ["common rare odd single", "common other", "common rare"]  # made up for the test
+    found = [tokens([text])[0].tolist() for text in texts]
+    assert found == [tokens.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert learned.count("common") == 1 and learned.count("rare") == 2 and set(tokens.known) == {"", "common", "other", "rare"}
