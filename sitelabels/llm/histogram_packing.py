@@ -14,8 +14,10 @@ import heapq
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import batched
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,9 @@ from pyspark.sql.types import BinaryType
 
 from sitelabels.llm.frames import encode_by_word, settled, stored, text_slices
 
+if TYPE_CHECKING:
+    from tokenizers import Encoding
+
 LENGTH = 2048
 
 #: Pieces of one length are ranked in so many parts.
@@ -34,10 +39,22 @@ RANK_PARTS = 64
 #: Each Python worker keeps the ids of about so many words for its next texts.
 KNOWN_WORDS = 150_000
 
+#: New words are encoded in texts of so many.
+JOINED_WORDS = 2_000
+
 #: Texts of about so many bytes are encoded at once.
 GROUP_BYTES = 3_000_000
 
 
+def is_latin(text: str) -> bool:
+    """Whether all characters are below U+0100."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class WordTokens:
     """Token ids of texts, worked out word by word.
 
@@ -58,24 +75,35 @@ class WordTokens:
         self.by_word = ids(trial) == [i for word in re.split("[ \n]", trial) for i in ids(word)]
         # Latin letters have lower-case forms one by one; a comma or stop after a letter or digit is a token of its own.
         self.caseless = self.by_word and ids("ABCÉ") == ids("abcé") and ids("abc, é. 1.") == ids("abc , é . 1 .")
-        self.uneven = re.compile(r"[^\x00-\xff]|[^\sa-zß-öø-ÿ0-9][.,](?:\s|\Z)").search
+        self.uneven = re.compile(r"[.,](?<=[^ \t-\r\x85\xa0a-zß-öø-ÿ0-9][.,])(?:\s|\Z)").search  # a stop or comma after another sign
 
     def _spaced(self, text: str) -> str:
         """The text with a blank between parts that have their ids by themselves; fewer different ones if case and stops allow it."""
-        if self.caseless and not self.uneven(low := text.lower()):
+        if self.caseless and is_latin(low := text.lower()) and not self.uneven(low):
             return f"{low} ".replace("\n", " ").replace(". ", " . ").replace(", ", " , ")
         return text.replace("\n", " ")
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, many in one call."""
-        for i in range(0, len(words), 20_000):
-            lists = [words[j : j + 200] for j in range(i, min(i + 20_000, len(words)), 200)]
-            encoded = self.tokenizer.encode_batch(lists, is_pretokenized=True, add_special_tokens=False)
-            for some, found in zip(lists, encoded):
-                data, at = np.array(found.ids, "<u4").tobytes(), 0
-                ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
-                for word, end in zip(some, ends.tolist()):
-                    self.known[word], at = data[4 * at : 4 * end], end
+        plain, others = [], []
+        for word in words:
+            (plain if word.isalpha() else others).append(word)
+        for some in batched(plain, JOINED_WORDS):
+            # Words joined to one text are encoded faster. Its parts are numbered; as many parts as words means that no word was cut.
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            if found.word_ids and found.word_ids[-1] == len(some) - 1:
+                self._keep(some, found)
+            else:
+                others += some
+        for some in batched(others, 200):
+            self._keep(some, self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False))
+
+    def _keep(self, words: Sequence[str], found: Encoding) -> None:
+        """Remember the ids of words that were encoded together."""
+        data, start = np.array(found.ids, "<u4").tobytes(), 0
+        ends = 4 * np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)))
+        for word, end in zip(words, ends.tolist()):
+            self.known[word], start = data[start:end], end
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words behind each other, and how many each has."""
@@ -84,7 +112,7 @@ class WordTokens:
             self.known = {w: self.known[w] for w in words if w in self.known}
         self._learn([w for w in words if w not in self.known])
         found = [self.known[w] for w in words]
-        return np.frombuffer(b"".join(found), "<u4"), np.array([len(x) // 4 for x in found], np.int64)
+        return np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:

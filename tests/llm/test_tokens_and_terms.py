@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -150,3 +151,34 @@ def test_words_met_again_are_not_encoded_again(monkeypatch):
     found = [tokens([text])[0].tolist() for text in texts]
     assert found == [tokens.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert learned.count("common") == 1 and learned.count("rare") == 2 and set(tokens.known) == {"", "common", "other", "rare"}
+
+
+def test_new_words_are_encoded_as_one_text(monkeypatch):
+    """Many new words of letters take one call of the tokenizer; each word still gets its own ids."""
+    tokens = histogram_packing.WordTokens(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    words = ["".join(w) for w in itertools.product("aeéß", "nrt", "iouü", "lmns")]
+    odd = ["don't", "a1b2", "stop!!", "e\u0301te\u0301", "漢字", "ΣΑΣ", "İx", "ªº", "\u0301", "...", "¡é,", "\x1e, a"]  # made up for the test
+    expected = [tokens.tokenizer.encode(word, add_special_tokens=False).ids for word in words + odd]
+    calls: list = []
+
+    class Recorded:
+        def __getattr__(self, name, of=tokens.tokenizer):
+            return lambda texts, **options: (calls.append(texts), getattr(of, name)(texts, **options))[1]
+
+    monkeypatch.setattr(tokens, "tokenizer", Recorded())
+    assert tokens([" ".join(words)])[0].tolist() == sum(expected[: len(words)], [])
+    assert sorted(calls[0].split()) == sorted(words) and len(calls) == 2  # the other one is for the empty word at the end
+    assert [ids.tolist() for ids in tokens(words + odd)] == expected
+
+
+def test_words_that_the_tokenizer_cuts_keep_their_ids(tmp_path):
+    """Some tokenizers cut words of letters, so the parts of a joined text are not its words."""
+    from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "x": 1, "ab": 2, "c": 3}, unk_token="?"))
+    cut = pre_tokenizers.Split(Regex("x"), "isolated")
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), cut])
+    tokenizer.save(str(tmp_path / "cut.json"))
+    tokens = histogram_packing.WordTokens(str(tmp_path / "cut.json"))
+    assert tokens.by_word
+    assert [ids.tolist() for ids in tokens(["abxc c", "cxx ab", "c"])] == [[2, 1, 3, 3], [3, 1, 1, 2], [3]]
