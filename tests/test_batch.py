@@ -90,9 +90,11 @@ def test_equal_requests_share_one_parameter_set(spark, data_dir):
     assert Counter(labels.collect()) == Counter(rq.unionByName(again).select("request_id", "mth_grp").collect())
 
 
-def test_a_request_has_one_stored_row_for_each_test(spark, data_dir):
+def test_a_request_has_one_stored_row_for_each_test(spark, scratch):
     """Results stay inside their test until labels are made."""
-    t = load_tables(spark, str(data_dir / "sf0.001"))
+    rows = golden_rows()
+    rows["report_requests"] = [(1, 47, "detects", "T1", "G", None, "SP", "ug/l", "SL", None, None, "N", None)]
+    t = load_tables(spark, write_tables(spark, scratch / "one-row-a-test", rows))
     runs = B.kind_runs(t, B.parameter_sets(B.requests(t))[0])
     per_test = runs["detects"].stored.groupBy("request_id", "facility_id", "test_id").count()
     assert per_test.count() > 0 and per_test.filter("count > 1").count() == 0
